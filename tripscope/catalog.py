@@ -31,6 +31,7 @@ from tripscope.sources.readers import (
     table_path,
 )
 from tripscope.sources.sinks import shared_work_dir
+from tripscope.streaming import jobs as stream_jobs
 
 DEFAULT_WINDOW = (datetime(2022, 3, 1), datetime(2022, 4, 1))
 
@@ -349,3 +350,44 @@ def score_with_saved_model(spark, folder, model_dir=None):
     model = LinearRegressionModel.load(model_dir)
     return demand.predict(model, demand.demand_cells(trips))
 
+
+
+# Streams over the trip files of ``folder``; ``work_dir`` holds output and checkpoint.
+
+_TRIP_FILES = f"{TRIPS}.parquet"
+
+
+def stream_trip_profile_by_hour(spark, folder, work_dir=None):
+    return stream_jobs.trip_profile_by_hour(spark, folder, _TRIP_FILES, work_dir)
+
+
+def stream_top_pickup_zones(spark, folder, work_dir=None):
+    return stream_jobs.top_pickup_zones(spark, folder, _TRIP_FILES, work_dir)
+
+
+def stream_tip_by_payment_type(spark, folder, work_dir=None):
+    return stream_jobs.tip_by_payment_type(spark, folder, _TRIP_FILES, work_dir)
+
+
+def stream_fare_by_route(spark, folder, work_dir=None):
+    return stream_jobs.fare_by_route(spark, folder, _TRIP_FILES, work_dir)
+
+
+def stream_hourly_pickup_windows(spark, folder, work_dir=None):
+    return stream_jobs.hourly_pickup_windows(spark, folder, _TRIP_FILES, work_dir)
+
+
+def stream_watermarked_windows(spark, folder, work_dir=None, lateness="2 hours"):
+    return stream_jobs.watermarked_windows(spark, folder, _TRIP_FILES, work_dir, lateness)
+
+
+def stream_demand_cells(spark, folder, work_dir=None):
+    return stream_jobs.demand_cells(spark, folder, _TRIP_FILES, work_dir)
+
+
+def stream_dedup_trips(spark, folder, work_dir=None):
+    return stream_jobs.dedup_trips(spark, folder, _TRIP_FILES, work_dir)
+
+
+def stream_ingest_trips(spark, folder, work_dir=None):
+    return stream_jobs.ingest_trips(spark, folder, _TRIP_FILES, work_dir)
