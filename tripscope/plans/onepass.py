@@ -126,42 +126,32 @@ def base_aggregates(trips: DataFrame, specs: Sequence[ReportSpec]) -> DataFrame:
     return rows.groupingSets(sets, *[F.col(c) for c in _ALL_KEYS]).agg(*aggs)
 
 
-def _rolled_key(name: str) -> Column:
-    """A report key computed from base-set columns."""
+def _rolled_key_sql(name: str) -> str:
+    """SQL of a report key computed from base-set columns."""
     if name == _HOUR:
-        return F.col(_HOUR)
+        return _HOUR
     if name in CALENDAR_KEYS:
-        return CALENDAR_KEYS[name](F.col(_DATE))
-    return F.col(name)
+        return f"{name}({_DATE})"
+    return f"`{name}`"
 
 
-def _entries(spec: ReportSpec) -> list[Column]:
+def _entries_sql(spec: ReportSpec) -> list[str]:
     """Per base row, one struct per measure of ``spec``, NULL when the row is not in its set."""
-    in_set = F.col("gid") == _gid(base_set_of(spec))
-    key1 = _rolled_key(spec.keys[0]).cast("double") if spec.keys else F.lit(None).cast("double")
-    key2 = _rolled_key(spec.keys[1]).cast("double") if len(spec.keys) > 1 else F.lit(None).cast("double")
+    key1 = f"CAST({_rolled_key_sql(spec.keys[0])} AS DOUBLE)" if spec.keys else "CAST(NULL AS DOUBLE)"
+    key2 = f"CAST({_rolled_key_sql(spec.keys[1])} AS DOUBLE)" if len(spec.keys) > 1 else "CAST(NULL AS DOUBLE)"
     out = []
     for name, kind in spec.measures:
         if spec.order == SINGLE_ROW:
-            s, c, what = F.lit(None).cast("double"), F.lit(0).cast("bigint"), "corr"
+            s, c, what, corr = "CAST(NULL AS DOUBLE)", "0L", "corr", "corr"
         elif spec.order == BY_COUNT:
-            s, c, what = F.lit(None).cast("double"), F.lit(0).cast("bigint"), "count"
+            s, c, what, corr = "CAST(NULL AS DOUBLE)", "0L", "count", "CAST(NULL AS DOUBLE)"
         else:
-            s, c, what = F.col(f"s_{kind}"), F.col(f"c_{kind}"), "mean"
-        corr = F.col("corr") if spec.order == SINGLE_ROW else F.lit(None).cast("double")
-        entry = F.struct(
-            F.lit(spec.output).alias("report"),
-            key1.alias("key1"),
-            key2.alias("key2"),
-            F.lit(name).alias("measure"),
-            F.lit(what).alias("kind"),
-            F.lit(spec.limit or 0).alias("top"),
-            s.alias("s"),
-            c.alias("c"),
-            F.col("n").alias("n"),
-            corr.alias("corr"),
+            s, c, what, corr = f"s_{kind}", f"c_{kind}", "mean", "CAST(NULL AS DOUBLE)"
+        out.append(
+            f"CASE WHEN gid = {_gid(base_set_of(spec))} THEN named_struct("
+            f"'report', '{spec.output}', 'key1', {key1}, 'key2', {key2}, 'measure', '{name}', "
+            f"'kind', '{what}', 'top', {spec.limit or 0}, 's', {s}, 'c', {c}, 'n', n, 'corr', {corr}) END"
         )
-        out.append(F.when(in_set, entry))
     return out
 
 
@@ -170,24 +160,19 @@ def long_from_base(base: DataFrame, specs: Sequence[ReportSpec]) -> DataFrame:
 
     Each base row is emitted once into every report that rolls up from its set, the
     emitted rows are summed per (report, key1, key2, measure), and the top-k reports keep
-    their first rows by count, ties broken by key ascending.
+    their first rows by count, ties broken by key ascending. The generator is one SQL
+    expression, so the plan is built with a single call into the JVM.
     """
-    entries = [e for spec in specs for e in _entries(spec)]
-    rows = base.select(F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
+    entries = ", ".join(e for spec in specs for e in _entries_sql(spec))
+    rows = base.selectExpr(f"inline(filter(array({entries}), e -> e IS NOT NULL))")
     if any(s.order == SINGLE_ROW for s in specs):
         # The whole-table set has no row on an empty input; its correlation is then NULL.
         corr_spec = next(s for s in specs if s.order == SINGLE_ROW)
-        empty = base.sparkSession.range(1).select(
-            F.lit(corr_spec.output).alias("report"),
-            F.lit(None).cast("double").alias("key1"),
-            F.lit(None).cast("double").alias("key2"),
-            F.lit(corr_spec.measures[0][0]).alias("measure"),
-            F.lit("corr").alias("kind"),
-            F.lit(0).alias("top"),
-            F.lit(None).cast("double").alias("s"),
-            F.lit(0).cast("bigint").alias("c"),
-            F.lit(0).cast("bigint").alias("n"),
-            F.lit(None).cast("double").alias("corr"),
+        empty = base.sparkSession.range(1).selectExpr(
+            f"'{corr_spec.output}' AS report", "CAST(NULL AS DOUBLE) AS key1",
+            "CAST(NULL AS DOUBLE) AS key2", f"'{corr_spec.measures[0][0]}' AS measure",
+            "'corr' AS kind", "0 AS top", "CAST(NULL AS DOUBLE) AS s", "0L AS c", "0L AS n",
+            "CAST(NULL AS DOUBLE) AS corr",
         )
         rows = rows.unionByName(empty)
     summed = rows.groupBy("report", "key1", "key2", "measure", "kind", "top").agg(
@@ -239,8 +224,9 @@ class ReportRun:
     def __init__(self, trips: DataFrame, specs: Sequence[ReportSpec]):
         self.specs = tuple(specs)
         base = materialize(base_aggregates(trips, self.specs), "report-base")
-        # The base is bounded by calendar days and zone pairs: one partition, no shuffle.
-        self.long = materialize(long_from_base(base.coalesce(1), self.specs), "report-long").coalesce(1)
+        # The long form is bounded by calendar days and zone pairs: each report's file is
+        # then written from one partition, with no shuffle.
+        self.long = materialize(long_from_base(base, self.specs), "report-long").coalesce(1)
 
     def report(self, spec: ReportSpec) -> DataFrame:
         return wide_from_long(self.long, spec).select(*spec.columns)
