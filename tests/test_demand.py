@@ -122,3 +122,14 @@ def test_demand_job_writes_metrics_and_a_reloadable_model(spark, trips, scratch)
     first = demand.predict(fitted.model, cells)
     diff = first.join(again, list(demand.FEATURES)).agg(F.max(F.abs(F.col("prediction") - F.col("p2"))))
     assert diff.first()[0] < 1e-9
+
+
+def test_cells_from_the_shared_report_scan_equal_demand_cells(spark):
+    from tests.conftest import normalized
+    from tripscope.plans.onepass import ReportRun
+    from tripscope.plans.reports import REPORTS
+
+    trips = read_trips(spark, data_dir("odd"))
+    shared = ReportRun(trips, REPORTS, with_cells=True).cells
+    assert normalized(map(tuple, shared.collect())) == normalized(
+        map(tuple, demand.demand_cells(trips).collect()))

@@ -60,3 +60,9 @@ def test_zone_lookup_is_broadcast(spark):
 def test_no_python_in_the_plan(spark, name):
     text = plan(getattr(catalog, name)(spark, data_dir("sf0.001")))
     assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_reports_and_demand_cells_share_one_scan(spark):
+    text = plan(base_aggregates(read_trips(spark, data_dir("sf0.001")), REPORTS, with_cells=True), "simple")
+    assert text.count("FileScan parquet") == 1
+    assert text.count("Exchange hashpartitioning") == 1

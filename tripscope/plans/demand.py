@@ -177,12 +177,21 @@ class DemandRun:
 
 
 def run(trips: DataFrame, seed: int | None = None, repeatable: bool = False) -> DemandRun:
-    """Clean, count cells, split (checkpointed once), and fit on the training cells."""
-    cells = materialize(
-        split_cells(demand_cells(trips), seed=seed, repeatable=repeatable), "demand-cells"
-    )
-    model = fit(cells.where(F.col("split") == TRAIN).drop("split"))
-    return DemandRun(cells, model)
+    """Clean, count cells (stored once), split, and fit on the training cells."""
+    return run_on_cells(materialize(demand_cells(trips), "demand-cells"), seed, repeatable)
+
+
+def run_on_cells(
+    cells: DataFrame, seed: int | None = None, repeatable: bool = False
+) -> DemandRun:
+    """Split stored cells and fit on the training part.
+
+    The split is a pure function of each cell and the seed, so the training and test
+    parts read from the stored cells always agree, however often they are recomputed.
+    """
+    split = split_cells(cells, seed=seed, repeatable=repeatable)
+    model = fit(split.where(F.col("split") == TRAIN).drop("split"))
+    return DemandRun(split, model)
 
 
 # DuckDB statements of the deterministic demand steps, over a view ``trips``.

@@ -53,8 +53,12 @@ def run_demand_job(
 
     Returns the metrics as written, read back with their schema.
     """
-    spark = trips.sparkSession
-    fitted = demand.run(trips, seed=seed)
+    return write_demand_outputs(demand.run(trips, seed=seed), output_dir)
+
+
+def write_demand_outputs(fitted: demand.DemandRun, output_dir: str) -> tuple[DataFrame, dict]:
+    """Write a fitted demand model's held-out metrics and the model itself."""
+    spark = fitted.cells.sparkSession
     metrics_path = f"{output_dir.rstrip('/')}/{METRICS_OUTPUT}"
     write_csv(fitted.metrics().coalesce(1), metrics_path)
     save_model(fitted.model, f"{output_dir.rstrip('/')}/{MODEL_OUTPUT}")
@@ -109,16 +113,16 @@ def run_all(
 ) -> dict:
     """All five jobs in turn on one input, writing all nineteen outputs.
 
-    The four report jobs share one reading of the input; each job's outputs are complete
-    before the next job starts.
+    The input is read once: one aggregate yields the report base sets and the demand
+    cells. Each job's outputs are complete before the next job starts.
     """
     trips = read_table(spark, input_path, format)
     require_trip_columns({input_path: trips})
     written = {}
-    run = ReportRun(trips, REPORTS)
+    run = ReportRun(trips, REPORTS, with_cells=True)
     for job in JOB_NAMES[:4]:
         written.update(run.write(output_path, JOB_REPORTS[job]))
-    written.update(run_demand_job(trips, output_path)[1])
+    written.update(write_demand_outputs(demand.run_on_cells(run.cells), output_path)[1])
     return written
 
 

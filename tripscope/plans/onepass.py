@@ -26,7 +26,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripscope.functions.measures import CALENDAR_KEYS
+from tripscope.functions.measures import CALENDAR_KEYS, day_of_week, hour_of_day, month_of_year
+from tripscope.operators.cleaning import incomplete_expr, paid_expr
+from tripscope.plans.demand import FEATURES, LABEL
 from tripscope.operators.aggregates import correlation_expr, mean_of_sums
 from tripscope.plans.reports import (
     BY_COUNT,
@@ -51,16 +53,21 @@ KEY_TYPES = {
     PASSENGERS: "double",
 }
 
+CELLS = "cells"
 _DATE = "pickup_date"
 _HOUR = "hour"
+# Keys of the demand-cell set: the demand features, NULL on rows the demand model drops.
+_CELL_KEYS = tuple(f"cell_{f}" for f in FEATURES)
 _BASE_KEYS = {
     "calendar": (_DATE, _HOUR),
     "route": (PU_ZONE, DO_ZONE),
     "payment": (PAYMENT,),
     "passengers": (PASSENGERS,),
     "all": (),
+    CELLS: _CELL_KEYS,
 }
-_ALL_KEYS = [_DATE, _HOUR, PU_ZONE, DO_ZONE, PAYMENT, PASSENGERS]
+_REPORT_KEYS = [_DATE, _HOUR, PU_ZONE, DO_ZONE, PAYMENT, PASSENGERS]
+BASE_SET = "base_set"
 
 
 def base_set_of(spec: ReportSpec) -> str:
@@ -79,22 +86,30 @@ def base_set_of(spec: ReportSpec) -> str:
     raise ValueError(f"no base set for key {key!r}")
 
 
-def _gid(base: str) -> int:
-    """``grouping_id()`` of a base set: bit i set when key i is rolled up."""
+def _gid(base: str, keys: Sequence[str]) -> int:
+    """``grouping_id()`` of a base set over grouping ``keys``: bit set when rolled up."""
     used = set(_BASE_KEYS[base])
     gid = 0
-    for i, key in enumerate(_ALL_KEYS):
+    for i, key in enumerate(keys):
         if key not in used:
-            gid |= 1 << (len(_ALL_KEYS) - 1 - i)
+            gid |= 1 << (len(keys) - 1 - i)
     return gid
 
 
-def base_aggregates(trips: DataFrame, specs: Sequence[ReportSpec]) -> DataFrame:
+def base_aggregates(
+    trips: DataFrame, specs: Sequence[ReportSpec], with_cells: bool = False
+) -> DataFrame:
     """The grouping-sets aggregate behind ``specs``: one scan, one shuffle.
 
-    Only the base sets and measures the reports need are computed.
+    Only the base sets and measures the reports need are computed. ``with_cells`` adds
+    the demand cells as one more set, so the demand model needs no second scan: a row the
+    demand cleaning drops gets NULL cell keys, which collapse into one group per task
+    before the shuffle and are discarded afterwards (a kept row has no NULL feature).
+    Each row carries its set's name in ``base_set``.
     """
     bases = sorted({base_set_of(s) for s in specs}, key=list(_BASE_KEYS).index)
+    if with_cells:
+        bases.append(CELLS)
     kinds = sorted(
         {kind for s in specs for _, kind in s.measures if kind in MEASURE_KINDS},
         key=MEASURE_KINDS.index,
@@ -107,6 +122,7 @@ def base_aggregates(trips: DataFrame, specs: Sequence[ReportSpec]) -> DataFrame:
         F.col(DO_ZONE),
         F.col(PAYMENT),
         F.col(PASSENGERS),
+        *(_cell_keys(trips) if with_cells else []),
         *[measure_expr(k).alias(f"m_{k}") for k in kinds],
         *(
             [
@@ -122,8 +138,36 @@ def base_aggregates(trips: DataFrame, specs: Sequence[ReportSpec]) -> DataFrame:
         aggs += [F.sum(f"m_{k}").alias(f"s_{k}"), F.count(f"m_{k}").alias(f"c_{k}")]
     if with_corr:
         aggs.append(correlation_expr(F.col("cx"), F.col("cy")).alias("corr"))
+    keys = _REPORT_KEYS + (list(_CELL_KEYS) if with_cells else [])
     sets = [[F.col(c) for c in _BASE_KEYS[b]] for b in bases]
-    return rows.groupingSets(sets, *[F.col(c) for c in _ALL_KEYS]).agg(*aggs)
+    grouped = rows.groupingSets(sets, *[F.col(c) for c in keys]).agg(*aggs)
+    name = F.lit(None).cast("string")
+    for b in bases:
+        name = F.when(F.col("gid") == _gid(b, keys), F.lit(b)).otherwise(name)
+    return grouped.withColumn(BASE_SET, name)
+
+
+def _cell_keys(trips: DataFrame) -> list[Column]:
+    """The demand features of a row the demand cleaning keeps, else NULLs."""
+    kept = ~incomplete_expr(trips) & paid_expr()
+    features = [
+        hour_of_day(),
+        day_of_week(),
+        month_of_year(),
+        F.col(DISTANCE),
+        F.col(PU_ZONE),
+        F.col(DO_ZONE),
+        F.col(PASSENGERS),
+    ]
+    return [F.when(kept, f).alias(c) for f, c in zip(features, _CELL_KEYS)]
+
+
+def cells_from_base(base: DataFrame) -> DataFrame:
+    """The demand cells stored in a base aggregate built ``with_cells``."""
+    part = base.where((F.col(BASE_SET) == CELLS) & F.col(_CELL_KEYS[0]).isNotNull())
+    return part.select(
+        *[F.col(c).alias(f) for c, f in zip(_CELL_KEYS, FEATURES)], F.col("n").alias(LABEL)
+    )
 
 
 def _rolled_key_sql(name: str) -> str:
@@ -148,7 +192,7 @@ def _entries_sql(spec: ReportSpec) -> list[str]:
         else:
             s, c, what, corr = f"s_{kind}", f"c_{kind}", "mean", "CAST(NULL AS DOUBLE)"
         out.append(
-            f"CASE WHEN gid = {_gid(base_set_of(spec))} THEN named_struct("
+            f"CASE WHEN {BASE_SET} = '{base_set_of(spec)}' THEN named_struct("
             f"'report', '{spec.output}', 'key1', {key1}, 'key2', {key2}, 'measure', '{name}', "
             f"'kind', '{what}', 'top', {spec.limit or 0}, 's', {s}, 'c', {c}, 'n', n, 'corr', {corr}) END"
         )
@@ -221,12 +265,16 @@ class ReportRun:
     from that stored table, so the trips are never read again.
     """
 
-    def __init__(self, trips: DataFrame, specs: Sequence[ReportSpec]):
+    def __init__(self, trips: DataFrame, specs: Sequence[ReportSpec], with_cells: bool = False):
         self.specs = tuple(specs)
-        base = materialize(base_aggregates(trips, self.specs), "report-base")
+        base = materialize(
+            base_aggregates(trips, self.specs, with_cells), "report-base", partition_by=BASE_SET
+        )
+        self.cells = cells_from_base(base) if with_cells else None
+        reports_base = base.where(F.col(BASE_SET) != CELLS)
         # The long form is bounded by calendar days and zone pairs: each report's file is
         # then written from one partition, with no shuffle.
-        self.long = materialize(long_from_base(base, self.specs), "report-long").coalesce(1)
+        self.long = materialize(long_from_base(reports_base, self.specs), "report-long").coalesce(1)
 
     def report(self, spec: ReportSpec) -> DataFrame:
         return wide_from_long(self.long, spec).select(*spec.columns)

@@ -57,7 +57,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def materialize(df: DataFrame, purpose: str = "table") -> DataFrame:
+def materialize(df: DataFrame, purpose: str = "table", partition_by: str | None = None) -> DataFrame:
     """Run ``df`` once, store it as Parquet in the shared folder and read it back.
 
     This cuts the lineage: a lost executor later costs a re-read of the stored table, not
@@ -66,5 +66,7 @@ def materialize(df: DataFrame, purpose: str = "table") -> DataFrame:
     """
     spark = df.sparkSession
     path = shared_work_dir(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(path)
+    # The schema is given, so an empty result (no data files) reads back as empty.
+    return spark.read.schema(df.schema).parquet(path)
