@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tripscope.functions.measures import day_of_week, hour_of_day, month_of_year
 from tripscope.operators.cleaning import PAID_TRIPS_SQL, paid_trips
 from tripscope.schema import DISTANCE, DO_ZONE, PASSENGERS, PU_ZONE
-from tripscope.sources.sinks import materialize
+from tripscope.sources.sinks import materialize_at, shared_work_dir
 
 FEATURES = ("hour", "dayofweek", "month", DISTANCE, PU_ZONE, DO_ZONE, PASSENGERS)
 LABEL = "pickup_count"
@@ -157,6 +157,7 @@ class DemandRun:
 
     cells: DataFrame
     model: LinearRegressionModel
+    stored: str | None = None  # folder of cells this run stored, if any
 
     @property
     def train(self) -> DataFrame:
@@ -178,7 +179,10 @@ class DemandRun:
 
 def run(trips: DataFrame, seed: int | None = None, repeatable: bool = False) -> DemandRun:
     """Clean, count cells (stored once), split, and fit on the training cells."""
-    return run_on_cells(materialize(demand_cells(trips), "demand-cells"), seed, repeatable)
+    path = shared_work_dir(trips.sparkSession, "demand-cells")
+    fitted = run_on_cells(materialize_at(demand_cells(trips), path), seed, repeatable)
+    fitted.stored = path
+    return fitted
 
 
 def run_on_cells(

@@ -20,8 +20,8 @@ from tripscope.plans.onepass import ReportRun
 from tripscope.plans.reports import JOB_REPORTS, REPORTS, long_form_sql
 from tripscope.schema import PICKUP
 from tripscope.sources.checks import require_trip_columns
-from tripscope.sources.readers import READ_TRIP_FILES_SQL, read_table
-from tripscope.sources.sinks import save_model, write_csv
+from tripscope.sources.readers import READ_TRIP_FILES_SQL, read_trip_input
+from tripscope.sources.sinks import remove_stored, save_model, write_csv
 
 METRICS_OUTPUT = "5_metrics.csv"
 MODEL_OUTPUT = "5_lr_model"
@@ -53,7 +53,10 @@ def run_demand_job(
 
     Returns the metrics as written, read back with their schema.
     """
-    return write_demand_outputs(demand.run(trips, seed=seed), output_dir)
+    fitted = demand.run(trips, seed=seed)
+    outputs = write_demand_outputs(fitted, output_dir)
+    remove_stored(trips.sparkSession, fitted.stored)
+    return outputs
 
 
 def write_demand_outputs(fitted: demand.DemandRun, output_dir: str) -> tuple[DataFrame, dict]:
@@ -101,7 +104,7 @@ def run_job(
     """Run one job by name over an input path; returns rows written per output folder."""
     if job not in JOB_NAMES:
         raise ValueError(f"unknown job {job!r}; expected one of {', '.join(JOB_NAMES)}")
-    trips = read_table(spark, input_path, format)
+    trips = read_trip_input(spark, input_path, format)
     require_trip_columns({input_path: trips})
     if job == "demand_prediction":
         return run_demand_job(trips, output_path, seed=seed)[1]
@@ -116,13 +119,14 @@ def run_all(
     The input is read once: one aggregate yields the report base sets and the demand
     cells. Each job's outputs are complete before the next job starts.
     """
-    trips = read_table(spark, input_path, format)
+    trips = read_trip_input(spark, input_path, format)
     require_trip_columns({input_path: trips})
     written = {}
     run = ReportRun(trips, REPORTS, with_cells=True)
     for job in JOB_NAMES[:4]:
         written.update(run.write(output_path, JOB_REPORTS[job]))
     written.update(write_demand_outputs(demand.run_on_cells(run.cells), output_path)[1])
+    run.release()
     return written
 
 

@@ -27,9 +27,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripscope.functions.measures import CALENDAR_KEYS, day_of_week, hour_of_day, month_of_year
+from tripscope.operators.aggregates import correlation_expr, mean_of_sums
 from tripscope.operators.cleaning import incomplete_expr, paid_expr
 from tripscope.plans.demand import FEATURES, LABEL
-from tripscope.operators.aggregates import correlation_expr, mean_of_sums
 from tripscope.plans.reports import (
     BY_COUNT,
     SINGLE_ROW,
@@ -37,7 +37,13 @@ from tripscope.plans.reports import (
     measure_expr,
 )
 from tripscope.schema import DISTANCE, DO_ZONE, FARE, PASSENGERS, PAYMENT, PICKUP, PU_ZONE
-from tripscope.sources.sinks import materialize, write_single_csv
+from tripscope.sources.sinks import (
+    materialize,
+    materialize_at,
+    remove_stored,
+    shared_work_dir,
+    write_single_csv,
+)
 
 MEASURE_KINDS = ("duration_minutes", "distance", "tip_percentage", "fare", "speed")
 LONG_COLUMNS = ["report", "key1", "key2", "measure", "value"]
@@ -267,14 +273,22 @@ class ReportRun:
 
     def __init__(self, trips: DataFrame, specs: Sequence[ReportSpec], with_cells: bool = False):
         self.specs = tuple(specs)
-        base = materialize(
-            base_aggregates(trips, self.specs, with_cells), "report-base", partition_by=BASE_SET
+        spark = trips.sparkSession
+        self.base_path = shared_work_dir(spark, "report-base")
+        base = materialize_at(
+            base_aggregates(trips, self.specs, with_cells), self.base_path, partition_by=BASE_SET
         )
         self.cells = cells_from_base(base) if with_cells else None
         reports_base = base.where(F.col(BASE_SET) != CELLS)
         # The long form is bounded by calendar days and zone pairs: each report's file is
         # then written from one partition, with no shuffle.
         self.long = materialize(long_from_base(reports_base, self.specs), "report-long").coalesce(1)
+        if not with_cells:
+            remove_stored(spark, self.base_path)
+
+    def release(self) -> None:
+        """Delete the stored base once the demand cells in it are no longer needed."""
+        remove_stored(self.long.sparkSession, self.base_path)
 
     def report(self, spec: ReportSpec) -> DataFrame:
         return wide_from_long(self.long, spec).select(*spec.columns)

@@ -43,6 +43,22 @@ def read_table(
     return reader.load(path)
 
 
+def read_trip_input(
+    spark: SparkSession, path: str, format: str = "parquet", options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Trip files in any Spark format.
+
+    Self-describing formats (Parquet, ORC) keep their own schema. Text formats carry no
+    types, so CSV and JSON are read with the trip schema given up front, and CSV with a
+    header line, unless ``options`` say otherwise.
+    """
+    if format in ("csv", "json"):
+        merged = {"header": "true"} if format == "csv" else {}
+        merged.update(options or {})
+        return read_table(spark, path, format, merged, schema=TRIP_SCHEMA)
+    return read_table(spark, path, format, options)
+
+
 class MissingColumnError(ValueError):
     """A trip input lacks a column the jobs need."""
 

@@ -57,6 +57,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def remove_stored(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library stored earlier in the same run, such as a base table.
+
+    Only for paths returned by ``shared_work_dir`` in this run; never for a user's path.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def materialize(df: DataFrame, purpose: str = "table", partition_by: str | None = None) -> DataFrame:
     """Run ``df`` once, store it as Parquet in the shared folder and read it back.
 
@@ -64,8 +74,12 @@ def materialize(df: DataFrame, purpose: str = "table", partition_by: str | None
     a rerun of the scan and aggregation behind it. Unlike an un-persisted ``checkpoint()``,
     the plan runs once.
     """
+    return materialize_at(df, shared_work_dir(df.sparkSession, purpose), partition_by)
+
+
+def materialize_at(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """``materialize`` into a given fresh folder."""
     spark = df.sparkSession
-    path = shared_work_dir(spark, purpose)
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
     writer.parquet(path)
     # The schema is given, so an empty result (no data files) reads back as empty.
