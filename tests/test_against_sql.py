@@ -36,6 +36,8 @@ CASES = {
     "top_pickup_zones_named": (catalog.top_pickup_zones_named, zones.TOP_PICKUP_ZONES_NAMED_SQL),
     "trips_by_borough_pair": (catalog.trips_by_borough_pair, zones.TRIPS_BY_BOROUGH_PAIR_SQL),
     "unmatched_zone_trips": (catalog.unmatched_zone_trips, zones.UNMATCHED_ZONE_TRIPS_SQL),
+    "tip_by_borough_pair": (catalog.tip_by_borough_pair, zones.TIP_BY_BOROUGH_PAIR_SQL),
+    "pickups_by_borough_hour": (catalog.pickups_by_borough_hour, zones.PICKUPS_BY_BOROUGH_HOUR_SQL),
     "trip_analysis": (catalog.trip_analysis, jobs.TRIP_ANALYSIS_SQL),
     "tip_analysis": (catalog.tip_analysis, jobs.TIP_ANALYSIS_SQL),
     "fare_analysis": (catalog.fare_analysis, jobs.FARE_ANALYSIS_SQL),

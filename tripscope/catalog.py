@@ -43,134 +43,134 @@ def _out(spark: SparkSession, output_dir: str | None, purpose: str) -> str:
 # Single reports, each one grouped aggregate over the older-layout trips.
 
 
-def trip_profile_by_hour(spark, folder):
+def trip_profile_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return report(read_trips(spark, folder), "trip_profile_by_hour")
 
 
-def trip_profile_by_weekday(spark, folder):
+def trip_profile_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     return report(read_trips(spark, folder), "trip_profile_by_weekday")
 
 
-def trip_profile_by_month(spark, folder):
+def trip_profile_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return report(read_trips(spark, folder), "trip_profile_by_month")
 
 
-def top_pickup_zones(spark, folder):
+def top_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
     return report(read_trips(spark, folder), "top_pickup_zones")
 
 
-def top_dropoff_zones(spark, folder):
+def top_dropoff_zones(spark: SparkSession, folder: str) -> DataFrame:
     return report(read_trips(spark, folder), "top_dropoff_zones")
 
 
-def tip_by_pickup_zone(spark, folder):
+def tip_by_pickup_zone(spark: SparkSession, folder: str) -> DataFrame:
     return report(read_trips(spark, folder), "tip_by_pickup_zone")
 
 
-def tip_by_hour(spark, folder):
+def tip_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return report(read_trips(spark, folder), "tip_by_hour")
 
 
-def tip_by_weekday(spark, folder):
+def tip_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     return report(read_trips(spark, folder), "tip_by_weekday")
 
 
-def tip_by_month(spark, folder):
+def tip_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return report(read_trips(spark, folder), "tip_by_month")
 
 
-def tip_by_payment_type(spark, folder):
+def tip_by_payment_type(spark: SparkSession, folder: str) -> DataFrame:
     return report(read_trips(spark, folder), "tip_by_payment_type")
 
 
-def fare_by_route(spark, folder):
+def fare_by_route(spark: SparkSession, folder: str) -> DataFrame:
     return report(read_trips(spark, folder), "fare_by_route")
 
 
-def fare_by_passenger_count(spark, folder):
+def fare_by_passenger_count(spark: SparkSession, folder: str) -> DataFrame:
     return report(read_trips(spark, folder), "fare_by_passenger_count")
 
 
-def distance_fare_correlation(spark, folder):
+def distance_fare_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return report(read_trips(spark, folder), "distance_fare_correlation")
 
 
-def distance_fare_correlation_pairwise(spark, folder):
+def distance_fare_correlation_pairwise(spark: SparkSession, folder: str) -> DataFrame:
     return _pairwise(read_trips(spark, folder))
 
 
-def speed_by_route(spark, folder):
+def speed_by_route(spark: SparkSession, folder: str) -> DataFrame:
     return report(read_trips(spark, folder), "speed_by_route")
 
 
-def speed_by_hour(spark, folder):
+def speed_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return report(read_trips(spark, folder), "speed_by_hour")
 
 
-def speed_by_weekday(spark, folder):
+def speed_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     return report(read_trips(spark, folder), "speed_by_weekday")
 
 
-def speed_by_week(spark, folder):
+def speed_by_week(spark: SparkSession, folder: str) -> DataFrame:
     return report(read_trips(spark, folder), "speed_by_week")
 
 
 # Wider profiles.
 
 
-def speed_by_weekday_hour(spark, folder):
+def speed_by_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.speed_by_weekday_hour(read_trips(spark, folder))
 
 
-def tip_by_route(spark, folder):
+def tip_by_route(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.tip_by_route(read_trips(spark, folder))
 
 
-def pickup_zone_profile(spark, folder):
+def pickup_zone_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.pickup_zone_profile(read_trips(spark, folder))
 
 
-def route_profile(spark, folder):
+def route_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.route_profile(read_trips(spark, folder))
 
 
-def pickups_by_zone_hour(spark, folder):
+def pickups_by_zone_hour(spark: SparkSession, folder: str) -> DataFrame:
     return quality.pickups_by_zone_hour(read_trips(spark, folder))
 
 
-def monthly_trip_volume(spark, folder):
+def monthly_trip_volume(spark: SparkSession, folder: str) -> DataFrame:
     return quality.monthly_volume(read_all_trips(spark, folder))
 
 
 # Per-trip rows and cleaning.
 
 
-def trip_measures(spark, folder):
+def trip_measures(spark: SparkSession, folder: str) -> DataFrame:
     return with_trip_measures(read_trips(spark, folder))
 
 
-def complete_trips(spark, folder):
+def complete_trips(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.complete_rows(read_trips(spark, folder))
 
 
-def paid_trips(spark, folder):
+def paid_trips(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.paid_trips(read_trips(spark, folder))
 
 
-def quarantine_trips(spark, folder, output_dir=None):
+def quarantine_trips(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
     """Tag every trip with its quarantine reason; write kept and quarantined rows apart."""
     return profiles.write_quarantine(read_trips(spark, folder), _out(spark, output_dir, "quarantine"))
 
 
-def dedup_trips(spark, folder):
+def dedup_trips(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.dedup_rows(read_trips(spark, folder))
 
 
-def duplicate_trip_groups(spark, folder):
+def duplicate_trip_groups(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.repeated_row_groups(read_trips(spark, folder))
 
 
-def trip_quality_profile(spark, folder):
+def trip_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_profile(
         {TRIPS: read_trips(spark, folder), TRIPS_NEWER: read_table(spark, table_path(folder, TRIPS_NEWER))}
     )
@@ -179,11 +179,11 @@ def trip_quality_profile(spark, folder):
 # Reading and validating inputs.
 
 
-def read_trip_files(spark, folder):
+def read_trip_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_all_trips(spark, folder)
 
 
-def check_trip_columns(spark, folder):
+def check_trip_columns(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_trip_columns(
         spark,
         {
@@ -193,7 +193,7 @@ def check_trip_columns(spark, folder):
     )
 
 
-def ingest_trips_by_month(spark, folder, table_dir=None):
+def ingest_trips_by_month(spark: SparkSession, folder: str, table_dir=None) -> DataFrame:
     return load_by_month(
         spark,
         [table_path(folder, TRIPS), table_path(folder, TRIPS_NEWER)],
@@ -204,74 +204,82 @@ def ingest_trips_by_month(spark, folder, table_dir=None):
 # Zone lookups.
 
 
-def top_pickup_zones_named(spark, folder):
+def top_pickup_zones_named(spark: SparkSession, folder: str) -> DataFrame:
     return zones.top_pickup_zones_named(read_trips(spark, folder), read_zones(spark, folder))
 
 
-def trips_by_borough_pair(spark, folder):
+def trips_by_borough_pair(spark: SparkSession, folder: str) -> DataFrame:
     return zones.trips_by_borough_pair(read_trips(spark, folder), read_zones(spark, folder))
 
 
-def unmatched_zone_trips(spark, folder):
+def unmatched_zone_trips(spark: SparkSession, folder: str) -> DataFrame:
     return zones.unmatched_zone_trips(read_trips(spark, folder), read_zones(spark, folder))
 
 
+def tip_by_borough_pair(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.tip_by_borough_pair(read_trips(spark, folder), read_zones(spark, folder))
+
+
+def pickups_by_borough_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.pickups_by_borough_hour(read_trips(spark, folder), read_zones(spark, folder))
+
+
 # Approximate statistics.
 
 
-def approx_top_pickup_zones(spark, folder):
+def approx_top_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
     return approx.top_pickup_zones(read_trips(spark, folder))
 
 
-def approx_duration_quantiles_by_hour(spark, folder):
+def approx_duration_quantiles_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return approx.duration_quantiles_by_hour(read_trips(spark, folder))
 
 
-def approx_fare_quantiles_by_payment_type(spark, folder):
+def approx_fare_quantiles_by_payment_type(spark: SparkSession, folder: str) -> DataFrame:
     return approx.fare_quantiles_by_payment_type(read_trips(spark, folder))
 
 
-def approx_speed_median_by_route(spark, folder):
+def approx_speed_median_by_route(spark: SparkSession, folder: str) -> DataFrame:
     return approx.speed_median_by_route(read_trips(spark, folder))
 
 
-def approx_distinct_routes(spark, folder):
+def approx_distinct_routes(spark: SparkSession, folder: str) -> DataFrame:
     return approx.distinct_routes(read_trips(spark, folder))
 
 
 # Report jobs, in long form.
 
 
-def _report_job(spark, folder, job, output_dir):
+def _report_job(spark: SparkSession, folder: str, job, output_dir) -> DataFrame:
     long_form, _ = jobs.run_report_job(read_trips(spark, folder), job, _out(spark, output_dir, job))
     return long_form
 
 
-def trip_analysis(spark, folder, output_dir=None):
+def trip_analysis(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
     return _report_job(spark, folder, "trip_analysis", output_dir)
 
 
-def tip_analysis(spark, folder, output_dir=None):
+def tip_analysis(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
     return _report_job(spark, folder, "tip_analysis", output_dir)
 
 
-def fare_analysis(spark, folder, output_dir=None):
+def fare_analysis(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
     return _report_job(spark, folder, "fare_analysis", output_dir)
 
 
-def traffic_analysis(spark, folder, output_dir=None):
+def traffic_analysis(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
     return _report_job(spark, folder, "traffic_analysis", output_dir)
 
 
-def all_reports_one_pass(spark, folder, output_dir=None):
+def all_reports_one_pass(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
     return jobs.run_all_reports(read_trips(spark, folder), _out(spark, output_dir, "reports"))[0]
 
 
-def all_reports_all_layouts(spark, folder, output_dir=None):
+def all_reports_all_layouts(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
     return jobs.run_all_reports(read_all_trips(spark, folder), _out(spark, output_dir, "reports"))[0]
 
 
-def trip_analysis_for_window(spark, folder, start=None, end=None, output_dir=None):
+def trip_analysis_for_window(spark: SparkSession, folder: str, start=None, end=None, output_dir=None) -> DataFrame:
     start = start or DEFAULT_WINDOW[0]
     end = end or DEFAULT_WINDOW[1]
     return jobs.run_trip_analysis_for_window(
@@ -279,7 +287,7 @@ def trip_analysis_for_window(spark, folder, start=None, end=None, output_dir=Non
     )
 
 
-def run_named_job(spark, folder, args=None):
+def run_named_job(spark: SparkSession, folder: str, args=None) -> DataFrame:
     """Run one job from key=value arguments; by default the trip job over ``folder``."""
     if args is None:
         args = [
@@ -291,7 +299,7 @@ def run_named_job(spark, folder, args=None):
     return jobs.run_named_job(spark, args)
 
 
-def run_all_jobs(spark, folder, args=None):
+def run_all_jobs(spark: SparkSession, folder: str, args=None) -> DataFrame:
     """Run all five jobs from key=value arguments; by default over ``folder``'s trips."""
     if args is None:
         args = [f"input={table_path(folder, TRIPS)}", f"output={shared_work_dir(spark, 'all-jobs')}"]
@@ -301,44 +309,44 @@ def run_all_jobs(spark, folder, args=None):
 # Demand model.
 
 
-def demand_cells(spark, folder):
+def demand_cells(spark: SparkSession, folder: str) -> DataFrame:
     return demand.demand_cells(read_trips(spark, folder))
 
 
-def demand_features(spark, folder):
+def demand_features(spark: SparkSession, folder: str) -> DataFrame:
     return demand.with_feature_array(demand.demand_cells(read_trips(spark, folder)))
 
 
-def demand_split(spark, folder, seed=None):
+def demand_split(spark: SparkSession, folder: str, seed=None) -> DataFrame:
     return demand.split_cells(demand.demand_cells(read_trips(spark, folder)), seed=seed)
 
 
-def demand_fit(spark, folder, seed=None):
+def demand_fit(spark: SparkSession, folder: str, seed=None) -> DataFrame:
     return demand.run(read_trips(spark, folder), seed=seed).coefficients()
 
 
-def demand_predictions(spark, folder, seed=None):
+def demand_predictions(spark: SparkSession, folder: str, seed=None) -> DataFrame:
     return demand.run(read_trips(spark, folder), seed=seed).predictions()
 
 
-def demand_metrics(spark, folder, seed=None):
+def demand_metrics(spark: SparkSession, folder: str, seed=None) -> DataFrame:
     return demand.run(read_trips(spark, folder), seed=seed).metrics()
 
 
-def demand_fit_repeatable(spark, folder):
+def demand_fit_repeatable(spark: SparkSession, folder: str) -> DataFrame:
     return demand.run(read_trips(spark, folder), repeatable=True).coefficients()
 
 
-def demand_metrics_repeatable(spark, folder):
+def demand_metrics_repeatable(spark: SparkSession, folder: str) -> DataFrame:
     return demand.run(read_trips(spark, folder), repeatable=True).metrics()
 
 
-def demand_prediction(spark, folder, output_dir=None):
+def demand_prediction(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
     trips = read_trips(spark, folder)
     return jobs.run_demand_job(trips, _out(spark, output_dir, "demand"))[0]
 
 
-def score_with_saved_model(spark, folder, model_dir=None):
+def score_with_saved_model(spark: SparkSession, folder: str, model_dir=None) -> DataFrame:
     """Score every demand cell with a saved model; without one, fit and save it first."""
     from pyspark.ml.regression import LinearRegressionModel
 
@@ -357,37 +365,37 @@ def score_with_saved_model(spark, folder, model_dir=None):
 _TRIP_FILES = f"{TRIPS}.parquet"
 
 
-def stream_trip_profile_by_hour(spark, folder, work_dir=None):
+def stream_trip_profile_by_hour(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
     return stream_jobs.trip_profile_by_hour(spark, folder, _TRIP_FILES, work_dir)
 
 
-def stream_top_pickup_zones(spark, folder, work_dir=None):
+def stream_top_pickup_zones(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
     return stream_jobs.top_pickup_zones(spark, folder, _TRIP_FILES, work_dir)
 
 
-def stream_tip_by_payment_type(spark, folder, work_dir=None):
+def stream_tip_by_payment_type(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
     return stream_jobs.tip_by_payment_type(spark, folder, _TRIP_FILES, work_dir)
 
 
-def stream_fare_by_route(spark, folder, work_dir=None):
+def stream_fare_by_route(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
     return stream_jobs.fare_by_route(spark, folder, _TRIP_FILES, work_dir)
 
 
-def stream_hourly_pickup_windows(spark, folder, work_dir=None):
+def stream_hourly_pickup_windows(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
     return stream_jobs.hourly_pickup_windows(spark, folder, _TRIP_FILES, work_dir)
 
 
-def stream_watermarked_windows(spark, folder, work_dir=None, lateness="2 hours"):
+def stream_watermarked_windows(spark: SparkSession, folder: str, work_dir=None, lateness="2 hours") -> DataFrame:
     return stream_jobs.watermarked_windows(spark, folder, _TRIP_FILES, work_dir, lateness)
 
 
-def stream_demand_cells(spark, folder, work_dir=None):
+def stream_demand_cells(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
     return stream_jobs.demand_cells(spark, folder, _TRIP_FILES, work_dir)
 
 
-def stream_dedup_trips(spark, folder, work_dir=None):
+def stream_dedup_trips(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
     return stream_jobs.dedup_trips(spark, folder, _TRIP_FILES, work_dir)
 
 
-def stream_ingest_trips(spark, folder, work_dir=None):
+def stream_ingest_trips(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
     return stream_jobs.ingest_trips(spark, folder, _TRIP_FILES, work_dir)

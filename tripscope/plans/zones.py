@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripscope.functions.measures import duration_minutes, hour_of_day, tip_percentage
 from tripscope.operators.aggregates import top_k_counts
 from tripscope.operators.lookup import bounded_broadcast
 from tripscope.schema import DO_ZONE, FARE, PU_ZONE
@@ -68,6 +69,48 @@ def unmatched_zone_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return sided.join(usable, sided["LocationID"] == usable["_usable"], "left_anti")
 
 
+
+def _borough_names(zones: DataFrame, id_alias: str, name_alias: str) -> DataFrame:
+    return bounded_broadcast(zones.select("LocationID", "Borough")).select(
+        F.col("LocationID").alias(id_alias), F.col("Borough").alias(name_alias)
+    )
+
+
+def tip_by_borough_pair(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Mean tip percentage and trips per (pickup borough, drop-off borough).
+
+    Sums and counts of the per-trip tip percentage are taken per route first, so the
+    lookup joins at most one row per route.
+    """
+    tip = tip_percentage()
+    routes = trips.groupBy(PU_ZONE, DO_ZONE).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(tip).alias("tip_sum"), F.count(tip).alias("tip_n")
+    )
+    pu = _borough_names(zones, "_pu", "pickup_borough")
+    do = _borough_names(zones, "_do", "dropoff_borough")
+    named = routes.join(pu, routes[PU_ZONE] == pu["_pu"], "left").join(
+        do, routes[DO_ZONE] == do["_do"], "left"
+    )
+    return named.groupBy("pickup_borough", "dropoff_borough").agg(
+        F.try_divide(F.sum("tip_sum"), F.sum("tip_n")).alias("average_tip_percentage"),
+        F.sum("n").alias("trips"),
+    )
+
+
+def pickups_by_borough_hour(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and mean duration in minutes per pickup borough and hour of pickup."""
+    minutes = duration_minutes()
+    per_zone = trips.groupBy(F.col(PU_ZONE), hour_of_day().alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(minutes).alias("min_sum"), F.count(minutes).alias("min_n")
+    )
+    pu = _borough_names(zones, "_pu", "pickup_borough")
+    named = per_zone.join(pu, per_zone[PU_ZONE] == pu["_pu"], "left")
+    return named.groupBy("pickup_borough", "hour").agg(
+        F.sum("n").alias("trips"),
+        F.try_divide(F.sum("min_sum"), F.sum("min_n")).alias("average_trip_time_in_minutes"),
+    )
+
+
 # DuckDB statements of the zone reports, over views ``trips`` and ``zones``.
 TOP_PICKUP_ZONES_NAMED_SQL = """
 WITH top AS (SELECT PULocationID, count(*) AS count FROM trips GROUP BY 1
@@ -89,3 +132,15 @@ sided AS (
 SELECT side, LocationID, count(*) AS trips FROM sided
 WHERE LocationID IS NULL OR LocationID NOT IN (SELECT LocationID FROM usable)
 GROUP BY 1, 2"""
+TIP_BY_BOROUGH_PAIR_SQL = """
+SELECT pz.Borough AS pickup_borough, dz.Borough AS dropoff_borough,
+  avg(t.tip_amount / nullif(t.fare_amount, 0) * 100) AS average_tip_percentage, count(*) AS trips
+FROM trips t LEFT JOIN zones pz ON pz.LocationID = t.PULocationID
+LEFT JOIN zones dz ON dz.LocationID = t.DOLocationID
+GROUP BY 1, 2"""
+PICKUPS_BY_BOROUGH_HOUR_SQL = """
+SELECT z.Borough AS pickup_borough, CAST(hour(t.tpep_pickup_datetime) AS INTEGER) AS hour, count(*) AS trips,
+  avg(CAST(epoch_us(t.tpep_dropoff_datetime) // 1000000 - epoch_us(t.tpep_pickup_datetime) // 1000000 AS DOUBLE) / 60)
+    AS average_trip_time_in_minutes
+FROM trips t LEFT JOIN zones z ON z.LocationID = t.PULocationID
+GROUP BY 1, 2"""
