@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Summary size of percentile_approx: rank error at most count / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10_000
+# Summary size of percentile_approx: rank error at most count / QUANTILE_ACCURACY, a
+# tenth of the 1% the quantile reports promise, with a per-group summary of fixed size.
+QUANTILE_ACCURACY = 1_000
 # Items a top-k sketch tracks; counts are exact while distinct keys stay below it.
 TOP_K_TRACKED = 10_000
 # Relative standard deviation of the distinct-count sketches.
@@ -33,7 +34,7 @@ def approx_quantiles(
 ) -> DataFrame:
     """Estimated quantiles of ``value`` per group, plus an exact count.
 
-    Every estimate is a value of the group whose rank is within count / 10,000 of the
+    Every estimate is a value of the group whose rank is within count / 1,000 of the
     exact rank. NULL values are skipped; a group with none gives NULL estimates.
     """
     q = F.percentile_approx(value, list(quantiles), QUANTILE_ACCURACY)

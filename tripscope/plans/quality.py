@@ -36,26 +36,46 @@ def quality_checks(span_start: str = SPAN_START, span_end: str = SPAN_END) -> di
     }
 
 
+def row_digest(df: DataFrame) -> Column:
+    """A 128-bit digest of every column of a row: two independent 64-bit hashes.
+
+    Identical rows (NULLs included) share a digest; distinct rows collide with probability
+    about n**2 / 2**129, below 1e-13 for ten trillion rows.
+    """
+    columns = [F.col(c) for c in df.columns]
+    return F.struct(
+        F.xxhash64(*columns).alias("h1"),
+        F.xxhash64(F.lit("second digest"), *columns).alias("h2"),
+    )
+
+
 def quality_profile(
     tables: Mapping[str, DataFrame], span_start: str = SPAN_START, span_end: str = SPAN_END
 ) -> DataFrame:
     """One row per (table, check): failing rows and their share of the table.
 
-    Each table is grouped once on all of its columns, which collapses repeated rows inside
-    each task. Every check is a function of the row, so failing rows are the sum of the
-    copies of failing distinct rows, and repeated rows are rows minus distinct rows: one
-    shuffle per table answers every check.
+    Every check is a function of the row, so all copies of a row fail the same checks.
+    Each table is grouped once on a digest of the whole row carrying the row's check
+    flags: failing rows are the summed copies of failing distinct rows, and repeated rows
+    are rows minus distinct rows. The shuffle moves a digest and a few flags per row,
+    not the row.
     """
     checks = quality_checks(span_start, span_end)
     frames = []
     for table, df in tables.items():
-        groups = df.groupBy(*[F.col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+        flags = df.select(
+            row_digest(df).alias("_digest"),
+            *[F.coalesce(test, F.lit(False)).alias(name) for name, test in checks.items()],
+        )
+        groups = flags.groupBy("_digest").agg(
+            F.count(F.lit(1)).alias("_copies"), *[F.max(name).alias(name) for name in checks]
+        )
         totals = groups.agg(
             F.sum("_copies").alias("_rows"),
             F.count(F.lit(1)).alias("_distinct"),
             *[
-                F.coalesce(F.sum(F.when(test, F.col("_copies"))), F.lit(0)).alias(name)
-                for name, test in checks.items()
+                F.coalesce(F.sum(F.when(F.col(name), F.col("_copies"))), F.lit(0)).alias(name)
+                for name in checks
             ],
         )
         pairs = F.array(
