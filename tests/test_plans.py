@@ -41,7 +41,7 @@ def test_one_pass_scans_once_and_shuffles_once(spark):
     text = plan(base_aggregates(read_trips(spark, data_dir("sf0.001")), REPORTS), "simple")
     assert text.count("FileScan parquet") == 1
     assert text.count("Exchange hashpartitioning") == 1
-    assert "Expand" in text
+    assert "Generate inline" in text
 
 
 def test_zone_lookup_is_broadcast(spark):

@@ -1,8 +1,8 @@
 """Many reports from one reading of the trips.
 
 Run separately, the seventeen reports would scan the trip table seventeen times. Here one
-``GROUPING SETS`` aggregate reads it once and produces a few small *base sets*; every report
-is then a cheap roll-up of one base set:
+aggregate reads it once and produces a few small *base sets*; every report is then a
+cheap roll-up of one base set:
 
 * ``calendar``   - (pickup date, pickup hour): hour, weekday, month and ISO week all derive
   from it, and it holds at most 24 rows per calendar day;
@@ -14,8 +14,8 @@ Each base row carries the row count and, per measure, the sum and the count of n
 values, so a mean rolls up exactly as ``sum(sums) / sum(counts)``. The map-side partial
 aggregate shrinks every task's output to the number of distinct base keys, so a hot zone
 never skews the shuffle, and the base table's size is bounded by calendar days and zone
-pairs, not by the number of trips. The base table is checkpointed once; the reports and
-the CSV writes read only it.
+pairs, not by the number of trips. The base table is stored once; the reports and the
+CSV writes read only it.
 """
 
 from __future__ import annotations
@@ -92,70 +92,72 @@ def base_set_of(spec: ReportSpec) -> str:
     raise ValueError(f"no base set for key {key!r}")
 
 
-def _gid(base: str, keys: Sequence[str]) -> int:
-    """``grouping_id()`` of a base set over grouping ``keys``: bit set when rolled up."""
-    used = set(_BASE_KEYS[base])
-    gid = 0
-    for i, key in enumerate(keys):
-        if key not in used:
-            gid |= 1 << (len(keys) - 1 - i)
-    return gid
-
-
 def base_aggregates(
     trips: DataFrame, specs: Sequence[ReportSpec], with_cells: bool = False
 ) -> DataFrame:
-    """The grouping-sets aggregate behind ``specs``: one scan, one shuffle.
-
-    Only the base sets and measures the reports need are computed. ``with_cells`` adds
-    the demand cells as one more set, so the demand model needs no second scan: a row the
-    demand cleaning drops gets NULL cell keys, which collapse into one group per task
-    before the shuffle and are discarded afterwards (a kept row has no NULL feature).
-    Each row carries its set's name in ``base_set``.
+    """The aggregate behind ``specs``: one scan, one shuffle.
+
+    Every trip is emitted once into each base set the reports need, carrying only the
+    keys and measures of that set (NULL elsewhere), and one ``groupBy`` on (set, keys)
+    sums them. Unlike ``GROUPING SETS``, where every set carries every aggregate, a set
+    here pays only for its own measures, and only the whole-table set computes the
+    correlation moments. ``with_cells`` adds the demand cells as one more set, emitted
+    only for rows the demand cleaning keeps, so the demand model needs no second scan.
     """
     bases = sorted({base_set_of(s) for s in specs}, key=list(_BASE_KEYS).index)
-    if with_cells:
-        bases.append(CELLS)
-    kinds = sorted(
-        {kind for s in specs for _, kind in s.measures if kind in MEASURE_KINDS},
-        key=MEASURE_KINDS.index,
-    )
-    with_corr = any(s.order == SINGLE_ROW for s in specs)
-    rows = trips.select(
+    kinds_of = {
+        b: {kind for s in specs if base_set_of(s) == b for _, kind in s.measures if kind in MEASURE_KINDS}
+        for b in bases
+    }
+    kinds = [k for k in MEASURE_KINDS if any(k in v for v in kinds_of.values())]
+    with_corr = "all" in bases
+    keys = _REPORT_KEYS + (list(_CELL_KEYS) if with_cells else [])
+    columns = [
         F.to_date(F.col(PICKUP)).alias(_DATE),
         CALENDAR_KEYS["hour"]().alias(_HOUR),
         F.col(PU_ZONE),
         F.col(DO_ZONE),
         F.col(PAYMENT),
         F.col(PASSENGERS),
-        *(_cell_keys(trips) if with_cells else []),
         *[measure_expr(k).alias(f"m_{k}") for k in kinds],
-        *(
-            [
-                F.coalesce(F.col(DISTANCE).cast("double"), F.lit(0.0)).alias("cx"),
-                F.coalesce(F.col(FARE).cast("double"), F.lit(0.0)).alias("cy"),
-            ]
-            if with_corr
-            else []
-        ),
-    )
-    aggs: list[Column] = [F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("n")]
+    ]
+    if with_corr:
+        columns += [
+            F.coalesce(F.col(DISTANCE).cast("double"), F.lit(0.0)).alias("cx"),
+            F.coalesce(F.col(FARE).cast("double"), F.lit(0.0)).alias("cy"),
+        ]
+    if with_cells:
+        columns += [*_cell_keys(), (~incomplete_expr(trips) & paid_expr()).alias("_kept")]
+        bases.append(CELLS)
+        kinds_of[CELLS] = set()
+    projected = trips.select(*columns)
+    types = {f.name: f.dataType.simpleString() for f in projected.schema.fields}
+    values = [f"m_{k}" for k in kinds] + (["cx", "cy"] if with_corr else [])
+
+    def entry(base: str) -> str:
+        used = set(_BASE_KEYS[base]) | {f"m_{k}" for k in kinds_of[base]}
+        if base == "all" and with_corr:
+            used |= {"cx", "cy"}
+        fields = [f"'{BASE_SET}', '{base}'"] + [
+            f"'{c}', {f'`{c}`' if c in used else f'CAST(NULL AS {types[c]})'}" for c in keys + values
+        ]
+        struct = f"named_struct({', '.join(fields)})"
+        return f"IF(_kept, {struct}, NULL)" if base == CELLS else struct
+
+    array = f"array({', '.join(entry(b) for b in bases)})"
+    if with_cells:
+        array = f"filter({array}, e -> e IS NOT NULL)"
+    rows = projected.selectExpr(f"inline({array})")
+    aggs: list[Column] = [F.count(F.lit(1)).alias("n")]
     for k in kinds:
         aggs += [F.sum(f"m_{k}").alias(f"s_{k}"), F.count(f"m_{k}").alias(f"c_{k}")]
     if with_corr:
         aggs.append(correlation_expr(F.col("cx"), F.col("cy")).alias("corr"))
-    keys = _REPORT_KEYS + (list(_CELL_KEYS) if with_cells else [])
-    sets = [[F.col(c) for c in _BASE_KEYS[b]] for b in bases]
-    grouped = rows.groupingSets(sets, *[F.col(c) for c in keys]).agg(*aggs)
-    name = F.lit(None).cast("string")
-    for b in bases:
-        name = F.when(F.col("gid") == _gid(b, keys), F.lit(b)).otherwise(name)
-    return grouped.withColumn(BASE_SET, name)
+    return rows.groupBy(BASE_SET, *keys).agg(*aggs)
 
 
-def _cell_keys(trips: DataFrame) -> list[Column]:
-    """The demand features of a row the demand cleaning keeps, else NULLs."""
-    kept = ~incomplete_expr(trips) & paid_expr()
+def _cell_keys() -> list[Column]:
+    """The demand features of a row, as the demand-cell set's keys."""
     features = [
         hour_of_day(),
         day_of_week(),
@@ -165,12 +167,12 @@ def _cell_keys(trips: DataFrame) -> list[Column]:
         F.col(DO_ZONE),
         F.col(PASSENGERS),
     ]
-    return [F.when(kept, f).alias(c) for f, c in zip(features, _CELL_KEYS)]
+    return [f.alias(c) for f, c in zip(features, _CELL_KEYS)]
 
 
 def cells_from_base(base: DataFrame) -> DataFrame:
     """The demand cells stored in a base aggregate built ``with_cells``."""
-    part = base.where((F.col(BASE_SET) == CELLS) & F.col(_CELL_KEYS[0]).isNotNull())
+    part = base.where(F.col(BASE_SET) == CELLS)
     return part.select(
         *[F.col(c).alias(f) for c, f in zip(_CELL_KEYS, FEATURES)], F.col("n").alias(LABEL)
     )
