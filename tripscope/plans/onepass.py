@@ -141,13 +141,13 @@ def base_aggregates(
         fields = [f"'{BASE_SET}', '{base}'"] + [
             f"'{c}', {f'`{c}`' if c in used else f'CAST(NULL AS {types[c]})'}" for c in keys + values
         ]
-        struct = f"named_struct({', '.join(fields)})"
-        return f"IF(_kept, {struct}, NULL)" if base == CELLS else struct
+        if with_cells:
+            fields.append(f"'_keep', {'_kept' if base == CELLS else 'true'}")
+        return f"named_struct({', '.join(fields)})"
 
-    array = f"array({', '.join(entry(b) for b in bases)})"
+    rows = projected.selectExpr(f"inline(array({', '.join(entry(b) for b in bases)}))")
     if with_cells:
-        array = f"filter({array}, e -> e IS NOT NULL)"
-    rows = projected.selectExpr(f"inline({array})")
+        rows = rows.where(F.col("_keep")).drop("_keep")
     aggs: list[Column] = [F.count(F.lit(1)).alias("n")]
     for k in kinds:
         aggs += [F.sum(f"m_{k}").alias(f"s_{k}"), F.count(f"m_{k}").alias(f"c_{k}")]
