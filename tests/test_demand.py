@@ -98,6 +98,7 @@ def test_empty_training_set_raises(spark, trips):
 
 
 def test_constant_label_gives_null_r2(spark):
+    # Made-up cells for the test: every cell has the same trip count.
     cells = spark.createDataFrame(
         [(h, 1, 1, 1.0 + h, 1, 2, 1.0, 3) for h in range(24)],
         "hour int, dayofweek int, month int, trip_distance double, PULocationID bigint, "

@@ -29,6 +29,7 @@ def ts(text):
     return datetime.fromisoformat(text) if text else None
 
 
+# Made-up trips for the test; ids 1-8 name the rows in the expectations below.
 ROWS = [
     (1, "2021-01-03 08:00:00", "2021-01-03 08:30:00", 1, 2, 1.0, 10.0, 1, 20.0, 4.0, 0.0),
     (2, "2021-01-03 08:10:00", "2021-01-03 09:10:00", 1, 2, 1.0, 10.0, 1, 40.0, 4.0, 0.0),

@@ -72,3 +72,38 @@ def test_hourly_windows_count_every_row(spark, pieces, scratch):
     os.makedirs(source)
     got = feed(spark, parts, source, os.path.join(scratch, "work"), stream_jobs.hourly_pickup_windows)
     assert got.agg({"pickups": "sum"}).first()[0] == trips.where("tpep_pickup_datetime IS NOT NULL").count()
+
+
+def _trip(spark, pickups):
+    """Made-up trips for the test: only the pickup time and the fare matter here."""
+    from datetime import datetime
+
+    from tripscope.schema import TRIP_SCHEMA
+
+    rows = []
+    for text in pickups:
+        row = {f.name: None for f in TRIP_SCHEMA.fields}
+        row["tpep_pickup_datetime"] = datetime.fromisoformat(text)
+        row["tpep_dropoff_datetime"] = datetime.fromisoformat(text)
+        row["fare_amount"] = 10.0
+        rows.append(tuple(row[f.name] for f in TRIP_SCHEMA.fields))
+    return spark.createDataFrame(rows, TRIP_SCHEMA)
+
+
+def test_watermarked_windows_close_and_drop_rows_later_than_the_bound(spark, scratch):
+    source = os.path.join(scratch, "source")
+    work = os.path.join(scratch, "work")
+    deliveries = [
+        ["2022-03-01 10:05:00", "2022-03-01 11:20:00", "2022-03-01 12:30:00"],
+        # 09:30 is older than the watermark (12:30 minus two hours): dropped.
+        # 11:15 still falls in an open window: counted.
+        ["2022-03-01 09:30:00", "2022-03-01 11:15:00"],
+        # A much later pickup moves the watermark past every earlier window.
+        ["2022-03-01 20:00:00"],
+    ]
+    result = None
+    for pickups in deliveries:
+        _trip(spark, pickups).write.mode("append").parquet(source)
+        result = stream_jobs.watermarked_windows(spark, source, "*.parquet", work, lateness="2 hours")
+    got = {r.window_start.strftime("%H:%M"): r.pickups for r in result.collect()}
+    assert got == {"10:00": 1, "11:00": 2, "12:00": 1}
