@@ -89,3 +89,13 @@ def test_missing_required_column_stops_before_writing(spark, scratch):
     with pytest.raises(ValueError, match="tip_amount"):
         jobs.run_job(spark, "trip_analysis", path, f"{scratch}/out")
     assert not os.path.exists(f"{scratch}/out")
+
+
+def test_command_line(spark, scratch, capsys):
+    from tripscope.__main__ import main
+
+    folder = data_dir("sf0.001")
+    assert main(["job=traffic_analysis", f"input={table_path(folder, 'trips')}", f"output={scratch}"]) == 0
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
+    assert set(printed) == {s.output for s in JOB_REPORTS["traffic_analysis"]}
+    assert printed["4_hour_speed_analysis"] == "24"
