@@ -99,3 +99,15 @@ def test_command_line(spark, scratch, capsys):
     printed = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
     assert set(printed) == {s.output for s in JOB_REPORTS["traffic_analysis"]}
     assert printed["4_hour_speed_analysis"] == "24"
+
+
+def test_csv_input_gives_the_same_reports(spark, scratch):
+    folder = data_dir("sf0.001")
+    csv_dir = f"{scratch}/trips-csv"
+    read_trips(spark, folder).write.option("header", "true").csv(csv_dir)
+    from_csv = jobs.run_job(spark, "tip_analysis", csv_dir, f"{scratch}/a", format="csv")
+    from_parquet = jobs.run_job(spark, "tip_analysis", table_path(folder, "trips"), f"{scratch}/b")
+    assert from_csv == from_parquet
+    for spec in JOB_REPORTS["tip_analysis"]:
+        with open(csv_parts(f"{scratch}/a/{spec.output}")[0]) as a, open(csv_parts(f"{scratch}/b/{spec.output}")[0]) as b:
+            assert a.read() == b.read()
