@@ -8,11 +8,10 @@ the same ``work_dir`` it resumes from the checkpoint and picks up only new files
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from tripscope.plans.ingest import partition_counts
 from tripscope.schema import DO_ZONE, PU_ZONE
-from tripscope.sources.sinks import shared_work_dir
+from tripscope.sources.sinks import path_exists, shared_work_dir
 from tripscope.streaming import streams
 
 
@@ -27,21 +26,18 @@ class StreamFolders:
 
 def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
     """The stored result, or an empty one with ``schema`` when no batch has written yet."""
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        # A sink that has not written yet has no folder.
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _snapshot(spark, trips, name, work_dir, build, shape=None):
     folders = StreamFolders(spark, name, work_dir)
     result = build(trips)
     streams.run_snapshot(result, folders.output, folders.checkpoint, shape=shape).awaitTermination()
-    schema = (shape(result) if shape else result).schema
-    return _stored(spark, folders.output, schema)
+    if not path_exists(spark, folders.output):
+        return spark.createDataFrame([], (shape(result) if shape else result).schema)
+    return streams.latest_snapshot(spark, folders.output)
 
 
 def _changelog(spark, trips, name, work_dir, build, keys):
@@ -49,8 +45,7 @@ def _changelog(spark, trips, name, work_dir, build, keys):
     result = build(trips)
     streams.run_changelog(result, folders.output, folders.checkpoint).awaitTermination()
     values = [c for c in result.columns if c not in keys]
-    changes = _stored(spark, folders.output, T.StructType(result.schema.fields + [T.StructField(streams.BATCH_ID, T.LongType())]))
-    if changes.isEmpty():
+    if not path_exists(spark, folders.output):
         return spark.createDataFrame([], result.schema)
     return streams.latest(spark, folders.output, keys, values)
 

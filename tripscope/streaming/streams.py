@@ -5,7 +5,8 @@ and keeps its progress and state in a checkpoint folder, so a restart resumes af
 last committed batch without reading a file twice or skipping one. Results go to sinks
 that stay correct when a batch is replayed after a failure:
 
-* snapshot sinks (complete mode) overwrite the whole, small report with each batch;
+* snapshot sinks (complete mode) write the whole, small report of each batch under its
+  batch id, committed atomically; the current report is the latest batch;
 * changelog sinks (update mode) write the rows that changed, partitioned by batch id with
   dynamic overwrite, so a replayed batch replaces its own rows; the current report is
   the latest row per key;
@@ -61,16 +62,34 @@ def run_snapshot(
     shape: Callable[[DataFrame], DataFrame] | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Complete mode: after each batch overwrite ``output_dir`` with the whole report."""
+    """Complete mode: store each batch's whole report under its batch id.
+
+    Dynamic partition overwrite publishes a batch's folder only when its write commits,
+    and a replayed batch replaces its own folder.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = shape(batch) if shape else batch
-        out.coalesce(1).write.mode("overwrite").parquet(output_dir)
+        (
+            out.coalesce(1)
+            .withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH_ID)
+            .parquet(output_dir)
+        )
 
     writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
     return _trigger(writer.foreachBatch(write), available_now).start()
 
 
+def latest_snapshot(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The report of the latest committed batch of a snapshot sink."""
+    stored = spark.read.parquet(output_dir)
+    newest = stored.agg(F.max(BATCH_ID)).first()[0]
+    return stored.where(F.col(BATCH_ID) == newest).drop(BATCH_ID)
+
+
 def run_changelog(
     result: DataFrame, changes_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
