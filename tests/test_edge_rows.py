@@ -171,3 +171,8 @@ def test_empty_input_gives_empty_reports(spark, trips):
     run = ReportRun(empty, REPORTS)
     corr = run.report(next(s for s in REPORTS if s.name == "distance_fare_correlation")).collect()
     assert [tuple(r) for r in corr] == [(None,)]
+
+
+def test_completeness_on_a_column_subset(trips_with_id):
+    kept = complete_rows(trips_with_id, ["trip_distance", "passenger_count"])
+    assert sorted(r.id for r in kept.collect()) == [1, 2, 3, 5, 7, 8]

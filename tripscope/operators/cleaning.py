@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -30,17 +31,21 @@ def paid_expr() -> Column:
     return (F.col(FARE) > 0) & (F.col(PASSENGERS) > 0)
 
 
-def complete_rows(df: DataFrame) -> DataFrame:
-    """Rows with no NULL and no NaN in any column, used or not; repeated rows kept."""
-    return df.na.drop(how="any")
+def complete_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Rows with no NULL and no NaN in any column, used or not; repeated rows kept.
+
+    ``columns`` limits the test to those columns, which lets the scan skip the others;
+    by default every column counts, as the demand model's cleaning requires.
+    """
+    return df.na.drop(how="any", subset=list(columns) if columns else None)
 
 
-def paid_trips(df: DataFrame) -> DataFrame:
+def paid_trips(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Complete rows with a positive fare and at least one passenger.
 
-    Completeness is tested on the whole row first, so a NaN fare cannot pass ``> 0``.
+    Completeness is tested first, so a NaN fare cannot pass ``> 0``.
     """
-    return complete_rows(df).where(paid_expr())
+    return complete_rows(df, columns).where(paid_expr())
 
 
 def quarantine(df: DataFrame, reason: str = "reason") -> DataFrame:
