@@ -55,6 +55,7 @@ CASES = {
     "stream_demand_cells": (catalog.stream_demand_cells, demand.DEMAND_CELLS_SQL),
     "stream_dedup_trips": (catalog.stream_dedup_trips, cleaning.DEDUP_TRIPS_SQL),
     "stream_ingest_trips": (catalog.stream_ingest_trips, streams.STREAM_INGEST_TRIPS_SQL),
+    "stream_ingest_all_layouts": (catalog.stream_ingest_all_layouts, ingest.INGEST_TRIPS_BY_MONTH_SQL),
 }
 
 

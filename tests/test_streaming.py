@@ -107,3 +107,23 @@ def test_watermarked_windows_close_and_drop_rows_later_than_the_bound(spark, scr
         result = stream_jobs.watermarked_windows(spark, source, "*.parquet", work, lateness="2 hours")
     got = {r.window_start.strftime("%H:%M"): r.pickups for r in result.collect()}
     assert got == {"10:00": 1, "11:00": 2, "12:00": 1}
+
+
+def test_both_layouts_stream_into_one_table(spark, scratch):
+    from tripscope.schema import NEWER_TRIP_SCHEMA, TRIP_SCHEMA
+    from tripscope.sources.readers import read_all_trips, read_table, table_path
+
+    folder = data_dir("sf0.001")
+    older = read_table(spark, table_path(folder, "trips"))
+    newer = read_table(spark, table_path(folder, "trips_newfmt"))
+    old_dir, new_dir = os.path.join(scratch, "older"), os.path.join(scratch, "newer")
+    work = os.path.join(scratch, "work")
+    sources = [(old_dir, "*.parquet", TRIP_SCHEMA), (new_dir, "*.parquet", NEWER_TRIP_SCHEMA)]
+    result = None
+    for i, (a, b) in enumerate(zip(older.randomSplit([0.5, 0.5], seed=1), newer.randomSplit([0.5, 0.5], seed=2))):
+        a.write.mode("append").parquet(old_dir)
+        b.write.mode("append").parquet(new_dir)
+        result = stream_jobs.ingest_layouts(spark, sources, work)
+    expected = ingest.with_partition_columns(read_all_trips(spark, folder)).groupBy(
+        "pickup_year", "pickup_month").count()
+    assert same(result, expected)

@@ -20,6 +20,7 @@ from tripscope.plans.ingest import load_by_month
 from tripscope.plans import profiles
 from tripscope.plans.reports import distance_fare_correlation_pairwise as _pairwise
 from tripscope.plans.reports import report
+from tripscope.schema import NEWER_TRIP_SCHEMA, TRIP_SCHEMA
 from tripscope.sources import checks
 from tripscope.sources.readers import (
     TRIPS,
@@ -399,3 +400,12 @@ def stream_dedup_trips(spark: SparkSession, folder: str, work_dir=None) -> DataF
 
 def stream_ingest_trips(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
     return stream_jobs.ingest_trips(spark, folder, _TRIP_FILES, work_dir)
+
+
+def stream_ingest_all_layouts(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
+    """Stream both trip layouts of ``folder`` into the month-partitioned trip table."""
+    return stream_jobs.ingest_layouts(
+        spark,
+        [(folder, _TRIP_FILES, TRIP_SCHEMA), (folder, f"{TRIPS_NEWER}.parquet", NEWER_TRIP_SCHEMA)],
+        work_dir,
+    )

@@ -42,6 +42,31 @@ TRIP_SCHEMA = T.StructType(
 )
 TRIP_COLUMNS = [f.name for f in TRIP_SCHEMA.fields]
 
+# The newer file layout as delivered: narrower integers, integer counts, ``Airport_fee``.
+NEWER_TRIP_SCHEMA = T.StructType(
+    [
+        T.StructField("VendorID", T.IntegerType()),
+        T.StructField(PICKUP, T.TimestampNTZType()),
+        T.StructField(DROPOFF, T.TimestampNTZType()),
+        T.StructField(PASSENGERS, T.LongType()),
+        T.StructField(DISTANCE, T.DoubleType()),
+        T.StructField("RatecodeID", T.LongType()),
+        T.StructField("store_and_fwd_flag", T.StringType()),
+        T.StructField(PU_ZONE, T.IntegerType()),
+        T.StructField(DO_ZONE, T.IntegerType()),
+        T.StructField(PAYMENT, T.LongType()),
+        T.StructField(FARE, T.DoubleType()),
+        T.StructField("extra", T.DoubleType()),
+        T.StructField("mta_tax", T.DoubleType()),
+        T.StructField(TIP, T.DoubleType()),
+        T.StructField("tolls_amount", T.DoubleType()),
+        T.StructField("improvement_surcharge", T.DoubleType()),
+        T.StructField(TOTAL, T.DoubleType()),
+        T.StructField("congestion_surcharge", T.DoubleType()),
+        T.StructField("Airport_fee", T.DoubleType()),
+    ]
+)
+
 # Columns the jobs name, and the kind of type each must have to be usable.
 REQUIRED_COLUMNS = {
     PICKUP: "timestamp",

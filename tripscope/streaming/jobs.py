@@ -113,3 +113,15 @@ def ingest_trips(spark, source_dir, file_glob=None, work_dir=None):
     )
     return partition_counts(spark, folders.output)
 
+
+
+def ingest_layouts(spark, sources, work_dir=None):
+    """Load arriving files of several layouts into the month-partitioned trip table.
+
+    ``sources`` lists (folder, file glob, layout schema) for each layout.
+    """
+    trips = streams.layouts_stream(spark, sources)
+    folders, _ = _files(
+        spark, trips, "ingest-layouts", work_dir, streams.for_ingest, streams.INGEST_PARTITIONS
+    )
+    return partition_counts(spark, folders.output)

@@ -24,6 +24,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripscope.functions.measures import duration_minutes, hour_of_day, tip_percentage
@@ -32,6 +33,7 @@ from tripscope.plans.demand import FEATURES, LABEL
 from tripscope.plans.ingest import PARTITION_COLUMNS, with_partition_columns
 from tripscope.functions.measures import day_of_week, month_of_year
 from tripscope.schema import DISTANCE, DO_ZONE, FARE, PAYMENT, PICKUP, PU_ZONE, TRIP_SCHEMA
+from tripscope.sources.readers import conform_trips
 
 BATCH_ID = "batch_id"
 
@@ -41,9 +43,10 @@ def trip_stream(
     source_dir: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    schema: T.StructType = TRIP_SCHEMA,
 ) -> DataFrame:
-    """Trip rows from Parquet files arriving in ``source_dir``, read with the trip schema."""
-    reader = spark.readStream.schema(TRIP_SCHEMA)
+    """Trip rows from Parquet files arriving in ``source_dir``, read with ``schema``."""
+    reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -51,6 +54,25 @@ def trip_stream(
     return reader.parquet(source_dir)
 
 
+def layouts_stream(
+    spark: SparkSession, sources: Sequence[tuple[str, str | None, T.StructType]]
+) -> DataFrame:
+    """One stream of trips in the common schema from several file layouts.
+
+    Each (folder, file glob, layout schema) is streamed with its own schema, conformed to
+    the common schema and the streams are unioned, so files of both layouts may keep
+    arriving, each in its own place.
+    """
+    frames = [
+        conform_trips(trip_stream(spark, folder, glob, schema=schema), source=folder)
+        for folder, glob, schema in sources
+    ]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
