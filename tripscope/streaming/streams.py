@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tripscope.functions.measures import duration_minutes, hour_of_day, tip_percentage
-from tripscope.operators.cleaning import complete_rows, paid_expr
-from tripscope.plans.demand import FEATURES, LABEL
+from tripscope.operators.cleaning import dedup_rows
+from tripscope.plans.demand import FEATURES
+from tripscope.plans.demand import demand_cells as cells_of
 from tripscope.plans.ingest import PARTITION_COLUMNS, with_partition_columns
-from tripscope.functions.measures import day_of_week, month_of_year
-from tripscope.schema import DISTANCE, DO_ZONE, FARE, PAYMENT, PICKUP, PU_ZONE, TRIP_SCHEMA
+from tripscope.plans.reports import report
+from tripscope.schema import FARE, PICKUP, PU_ZONE, TRIP_SCHEMA
 from tripscope.sources.readers import conform_trips
 
 BATCH_ID = "batch_id"
@@ -157,14 +157,12 @@ def run_append_files(
     return _trigger(writer, available_now).start(output_dir)
 
 
-# The streamed results. Each takes a trip stream and returns the streaming DataFrame.
+# The streamed results. Each takes a trip stream and returns the streaming DataFrame;
+# where a batch report exists, the stream runs the very same plan.
 
 
 def trip_profile_by_hour(trips: DataFrame) -> DataFrame:
-    return trips.groupBy(hour_of_day().alias("hour")).agg(
-        F.avg(duration_minutes()).alias("average_trip_time_in_minutes"),
-        F.avg(DISTANCE).alias("average_trip_distance"),
-    )
+    return report(trips, "trip_profile_by_hour")
 
 
 def pickup_zone_counts(trips: DataFrame) -> DataFrame:
@@ -177,11 +175,11 @@ def top_ten(counts: DataFrame) -> DataFrame:
 
 
 def tip_by_payment_type(trips: DataFrame) -> DataFrame:
-    return trips.groupBy(PAYMENT).agg(F.avg(tip_percentage()).alias("average_tip_percentage"))
+    return report(trips, "tip_by_payment_type")
 
 
 def fare_by_route(trips: DataFrame) -> DataFrame:
-    return trips.groupBy(PU_ZONE, DO_ZONE).agg(F.avg(FARE).alias("average_fare"))
+    return report(trips, "fare_by_route")
 
 
 def hourly_pickup_windows(trips: DataFrame, lateness: str | None = None) -> DataFrame:
@@ -211,22 +209,13 @@ def hourly_pickup_windows(trips: DataFrame, lateness: str | None = None) -> Data
 
 
 def demand_cells(trips: DataFrame) -> DataFrame:
-    """Demand cell counts with the demand job's cleaning applied row by row."""
-    clean = complete_rows(trips).where(paid_expr())
-    return clean.groupBy(
-        hour_of_day().alias("hour"),
-        day_of_week().alias("dayofweek"),
-        month_of_year().alias("month"),
-        F.col(DISTANCE),
-        F.col(PU_ZONE),
-        F.col(DO_ZONE),
-        F.col("passenger_count"),
-    ).agg(F.count(F.lit(1)).alias(LABEL))
+    """Demand cell counts, the demand job's cleaning applied row by row."""
+    return cells_of(trips)
 
 
 def first_seen_rows(trips: DataFrame) -> DataFrame:
     """Each distinct row once, at its first arrival; state keeps every distinct row seen."""
-    return trips.dropDuplicates()
+    return dedup_rows(trips)
 
 
 def for_ingest(trips: DataFrame) -> DataFrame:
