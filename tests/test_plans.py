@@ -49,14 +49,25 @@ def test_zone_lookup_is_broadcast(spark):
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "trip_measures", "pickup_zone_profile", "route_profile", "quarantine_trips",
-        "approx_speed_median_by_route", "approx_top_pickup_zones", "demand_features",
-        "trip_quality_profile", "unmatched_zone_trips", "pickups_by_zone_hour",
-    ],
-)
+# Every query that builds a lazy plan without writing files first.
+LAZY_QUERIES = [
+    "trip_profile_by_hour", "trip_profile_by_weekday", "trip_profile_by_month",
+    "top_pickup_zones", "top_dropoff_zones", "tip_by_pickup_zone", "tip_by_hour",
+    "tip_by_weekday", "tip_by_month", "tip_by_payment_type", "fare_by_route",
+    "fare_by_passenger_count", "distance_fare_correlation", "distance_fare_correlation_pairwise",
+    "speed_by_route", "speed_by_hour", "speed_by_weekday", "speed_by_week",
+    "speed_by_weekday_hour", "tip_by_route", "pickup_zone_profile", "route_profile",
+    "pickups_by_zone_hour", "monthly_trip_volume", "trip_measures", "complete_trips",
+    "paid_trips", "dedup_trips", "duplicate_trip_groups", "trip_quality_profile",
+    "read_trip_files", "top_pickup_zones_named", "trips_by_borough_pair",
+    "unmatched_zone_trips", "tip_by_borough_pair", "pickups_by_borough_hour",
+    "approx_top_pickup_zones", "approx_duration_quantiles_by_hour",
+    "approx_fare_quantiles_by_payment_type", "approx_speed_median_by_route",
+    "approx_distinct_routes", "demand_cells", "demand_features", "demand_split",
+]
+
+
+@pytest.mark.parametrize("name", LAZY_QUERIES)
 def test_no_python_in_the_plan(spark, name):
     text = plan(getattr(catalog, name)(spark, data_dir("sf0.001")))
     assert "EvalPython" not in text and "PythonUDF" not in text
