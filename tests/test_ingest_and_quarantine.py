@@ -36,3 +36,13 @@ def test_quarantine_folders(spark, scratch):
     reasons = {r.reason for r in tagged.select("reason").distinct().collect()}
     assert reasons <= {None, "incomplete", "unpaid_or_empty"}
     assert os.path.isdir(os.path.join(scratch, "quality=incomplete"))
+
+
+def test_report_run_removes_only_its_own_base_table(spark):
+    from tripscope.plans.onepass import ReportRun
+    from tripscope.plans.reports import JOB_REPORTS
+    from tripscope.sources.sinks import path_exists
+
+    run = ReportRun(read_trips(spark, data_dir("sf0.001")), JOB_REPORTS["trip_analysis"])
+    assert not path_exists(spark, run.base_path)
+    assert run.long_form().count() > 0

@@ -77,3 +77,16 @@ def test_reports_and_demand_cells_share_one_scan(spark):
     text = plan(base_aggregates(read_trips(spark, data_dir("sf0.001")), REPORTS, with_cells=True), "simple")
     assert text.count("FileScan parquet") == 1
     assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_broadcast_only_below_the_row_bound(spark):
+    from tripscope.operators.lookup import bounded_broadcast
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumnRenamed("id", "k")
+        small = spark.range(10).withColumnRenamed("id", "k")
+        assert "BroadcastHashJoin" in plan(big.join(bounded_broadcast(small, max_rows=10), "k"))
+        assert "BroadcastHashJoin" not in plan(big.join(bounded_broadcast(small, max_rows=9), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
