@@ -111,3 +111,8 @@ def test_csv_input_gives_the_same_reports(spark, scratch):
     for spec in JOB_REPORTS["tip_analysis"]:
         with open(csv_parts(f"{scratch}/a/{spec.output}")[0]) as a, open(csv_parts(f"{scratch}/b/{spec.output}")[0]) as b:
             assert a.read() == b.read()
+
+
+def test_argument_parsing():
+    assert jobs.parse_job_args(["job=x", "input_path=/a=b", "output=/c"]) == {
+        "job": "x", "input": "/a=b", "output": "/c"}

@@ -135,14 +135,22 @@ def written_frame(spark: SparkSession, written: Mapping[str, int | None]) -> Dat
     return spark.createDataFrame(list(written.items()), WRITTEN_SCHEMA)
 
 
+# Accepted spellings of the path arguments.
+_ALIASES = {"input_path": "input", "output_path": "output"}
+
+
 def parse_job_args(args: Sequence[str]) -> dict[str, str]:
-    """``key=value`` arguments; each splits at its first '=', so values may hold '='."""
+    """``key=value`` arguments; each splits at its first '=', so values may hold '='.
+
+    ``input_path`` and ``output_path`` are accepted for ``input`` and ``output``.
+    """
     parsed = {}
     for arg in args:
         key, sep, value = arg.partition("=")
         if not sep or not key:
             raise ValueError(f"argument {arg!r} is not of the form key=value")
-        parsed[key.strip()] = value
+        key = key.strip()
+        parsed[_ALIASES.get(key, key)] = value
     return parsed
 
 
