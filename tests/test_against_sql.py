@@ -45,6 +45,8 @@ CASES = {
     "all_reports_one_pass": (catalog.all_reports_one_pass, jobs.ALL_REPORTS_SQL),
     "all_reports_all_layouts": (catalog.all_reports_all_layouts, jobs.ALL_REPORTS_ALL_LAYOUTS_SQL),
     "trip_analysis_for_window": (catalog.trip_analysis_for_window, jobs.TRIP_ANALYSIS_FOR_DEFAULT_WINDOW_SQL),
+    "run_named_job": (catalog.run_named_job, jobs.RUN_NAMED_TRIP_JOB_SQL),
+    "run_all_jobs": (catalog.run_all_jobs, jobs.RUN_ALL_JOBS_SQL),
     "demand_cells": (catalog.demand_cells, demand.DEMAND_CELLS_SQL),
     "demand_features": (catalog.demand_features, demand.DEMAND_FEATURES_SQL),
     "stream_trip_profile_by_hour": (catalog.stream_trip_profile_by_hour, reports.TRIP_PROFILE_BY_HOUR_SQL),

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tripscope.plans import demand
 from tripscope.plans.onepass import ReportRun
-from tripscope.plans.reports import JOB_REPORTS, REPORTS, long_form_sql
+from tripscope.plans.reports import JOB_REPORTS, REPORT_SQL, REPORTS, long_form_sql
 from tripscope.schema import PICKUP
 from tripscope.sources.checks import require_trip_columns
 from tripscope.sources.readers import READ_TRIP_FILES_SQL, read_trip_input
@@ -193,3 +193,23 @@ TRIP_ANALYSIS_FOR_DEFAULT_WINDOW_SQL = long_form_sql(
     "(SELECT * FROM trips WHERE tpep_pickup_datetime >= TIMESTAMP '2022-03-01 00:00:00'"
     " AND tpep_pickup_datetime < TIMESTAMP '2022-04-01 00:00:00')",
 )
+
+
+
+def written_rows_sql(specs, with_demand: bool = False) -> str:
+    """DuckDB statement of the rows a run writes per output folder."""
+    parts = [
+        f"SELECT '{spec.output}' AS output, CAST(count(*) AS BIGINT) AS rows FROM ({REPORT_SQL[spec.name]})"
+        for spec in specs
+    ]
+    if with_demand:
+        parts += [
+            f"SELECT '{METRICS_OUTPUT}' AS output, CAST(1 AS BIGINT) AS rows",
+            f"SELECT '{MODEL_OUTPUT}' AS output, CAST(NULL AS BIGINT) AS rows",
+        ]
+    return "\nUNION ALL\n".join(parts)
+
+
+# What the entry points write by default: the trip job, and all five jobs.
+RUN_NAMED_TRIP_JOB_SQL = written_rows_sql(JOB_REPORTS["trip_analysis"])
+RUN_ALL_JOBS_SQL = written_rows_sql(REPORTS, with_demand=True)
