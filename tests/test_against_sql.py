@@ -49,6 +49,8 @@ CASES = {
     "run_all_jobs": (catalog.run_all_jobs, jobs.RUN_ALL_JOBS_SQL),
     "demand_cells": (catalog.demand_cells, demand.DEMAND_CELLS_SQL),
     "demand_features": (catalog.demand_features, demand.DEMAND_FEATURES_SQL),
+    "demand_fit_repeatable": (catalog.demand_fit_repeatable, demand.DEMAND_FIT_REPEATABLE_SQL),
+    "demand_metrics_repeatable": (catalog.demand_metrics_repeatable, demand.DEMAND_METRICS_REPEATABLE_SQL),
     "stream_trip_profile_by_hour": (catalog.stream_trip_profile_by_hour, reports.TRIP_PROFILE_BY_HOUR_SQL),
     "stream_top_pickup_zones": (catalog.stream_top_pickup_zones, reports.TOP_PICKUP_ZONES_SQL),
     "stream_tip_by_payment_type": (catalog.stream_tip_by_payment_type, reports.TIP_BY_PAYMENT_TYPE_SQL),

@@ -210,3 +210,64 @@ DEMAND_FEATURES_SQL = f"""
 SELECT *, [CAST(hour AS DOUBLE), CAST(dayofweek AS DOUBLE), CAST(month AS DOUBLE), trip_distance,
   CAST(PULocationID AS DOUBLE), CAST(DOLocationID AS DOUBLE), passenger_count] AS features
 FROM ({DEMAND_CELLS_SQL})"""
+
+
+def _repeatable_fit_ctes() -> str:
+    """DuckDB CTEs solving the repeatable ridge fit: ``beta`` (list) and ``aug`` (means).
+
+    The training cells' population moments form the augmented system
+    (Cxx + (0.1 / sd(y)) diag(Cxx)) b = Cxy, solved by Gauss-Jordan elimination in a
+    recursive CTE (no pivoting: the matrix is positive definite when no feature is constant).
+    """
+    n = len(FEATURES)
+    xs = [f"x{i}" for i in range(1, n + 1)]
+    rows = []
+    for i, xi in enumerate(xs):
+        cells = [
+            f"covar_pop({xi}, {xj})" + (f" + {REG_PARAM} / stddev_pop(y) * var_pop({xi})" if i == j else "")
+            for j, xj in enumerate(xs)
+        ]
+        rows.append("[" + ", ".join(cells + [f"covar_pop({xi}, y)"]) + "]")
+    casts = ", ".join(f"CAST({f} AS DOUBLE) AS {x}" for f, x in zip(FEATURES, xs))
+    return f"""RECURSIVE cells AS ({DEMAND_CELLS_SQL}),
+tagged AS (
+  SELECT *, md5(concat_ws('|', hour, dayofweek, month, CAST(round(trip_distance * 100) AS BIGINT),
+    PULocationID, DOLocationID, CAST(passenger_count AS BIGINT))) < '{REPEATABLE_TRAIN_BELOW}' AS train,
+    {casts}, CAST(pickup_count AS DOUBLE) AS y
+  FROM cells
+),
+aug AS (
+  SELECT [{", ".join(rows)}] AS a, [{", ".join(f"avg({x})" for x in xs)}] AS mx, avg(y) AS my
+  FROM tagged WHERE train
+),
+ge(k, a) AS (
+  SELECT 0, a FROM aug
+  UNION ALL
+  SELECT k + 1, list_transform(range(1, {n + 1}), lambda i: CASE WHEN i = k + 1
+      THEN list_transform(a[i], lambda v: v / a[i][i])
+      ELSE list_transform(range(1, {n + 2}), lambda j: a[i][j] - a[i][k + 1] / a[k + 1][k + 1] * a[k + 1][j]) END)
+  FROM ge WHERE k < {n}
+),
+fit AS (
+  SELECT list_transform(ge.a, lambda r: r[{n + 1}]) AS b, aug.mx, aug.my
+  FROM ge, aug WHERE ge.k = {n}
+),
+model AS (
+  SELECT b, my - list_sum(list_transform(range(1, {n + 1}), lambda i: b[i] * mx[i])) AS intercept FROM fit
+)"""
+
+
+DEMAND_FIT_REPEATABLE_SQL = f"""WITH {_repeatable_fit_ctes()}
+SELECT 'intercept' AS term, intercept AS coefficient FROM model
+UNION ALL
+SELECT t.term, model.b[t.i] AS coefficient
+FROM model, (VALUES {", ".join(f"({i}, '{f}')" for i, f in enumerate(FEATURES, 1))}) AS t(i, term)"""
+
+DEMAND_METRICS_REPEATABLE_SQL = f"""WITH {_repeatable_fit_ctes()},
+errors AS (
+  SELECT y, y - (model.intercept + {" + ".join(f"model.b[{i}] * x{i}" for i in range(1, len(FEATURES) + 1))}) AS e
+  FROM tagged, model WHERE NOT tagged.train
+)
+SELECT sqrt(avg(e * e)) AS rmse, 1 - avg(e * e) / nullif(var_pop(y), 0) AS r2,
+  avg(abs(e)) AS mae, avg(e * e) AS mse
+FROM errors"""
