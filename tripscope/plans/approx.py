@@ -67,7 +67,13 @@ def distinct_routes(trips: DataFrame) -> DataFrame:
     per_zone = sets.where((F.col("_gid") == 0) & F.col(PU_ZONE).isNotNull()).select(
         PU_ZONE, F.col("_per_zone").alias("routes")
     )
-    overall = sets.where(F.col("_gid") == 1).select(
-        F.lit(None).cast("bigint").alias(PU_ZONE), F.col("_all").alias("routes")
+    # The whole-table set has no row on an empty input; its count is then 0.
+    zero = trips.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("_all"))
+    overall = (
+        sets.where(F.col("_gid") == 1)
+        .select("_all")
+        .unionByName(zero)
+        .agg(F.max("_all").alias("routes"))
+        .select(F.lit(None).cast("bigint").alias(PU_ZONE), "routes")
     )
     return per_zone.unionByName(overall)

@@ -15,8 +15,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tripscope.schema import PICKUP
+from tripscope.schema import PICKUP, TRIP_SCHEMA
 from tripscope.sources.readers import READ_TRIP_FILES_SQL, read_trip_files
 
 PARTITION_COLUMNS = ("pickup_year", "pickup_month")
@@ -55,9 +56,14 @@ def record_loaded_files(spark: SparkSession, files: Sequence[str], table_dir: st
     ).parquet(f"{table_dir.rstrip('/')}/{LOADED_FILES}")
 
 
+STORED_SCHEMA = T.StructType(
+    TRIP_SCHEMA.fields + [T.StructField(c, T.IntegerType()) for c in PARTITION_COLUMNS]
+)
+
+
 def partition_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rows stored per (pickup_year, pickup_month) partition of a loaded table."""
-    stored = spark.read.parquet(table_dir)
+    stored = spark.read.schema(STORED_SCHEMA).parquet(table_dir)
     return stored.groupBy(
         F.col("pickup_year").cast("int").alias("pickup_year"),
         F.col("pickup_month").cast("int").alias("pickup_month"),

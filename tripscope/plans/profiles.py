@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripscope.functions.measures import (
     day_of_week,
@@ -76,7 +77,8 @@ def write_quarantine(trips: DataFrame, output_dir: str) -> DataFrame:
         .partitionBy(QUALITY)
         .parquet(output_dir)
     )
-    stored = trips.sparkSession.read.parquet(output_dir)
+    schema = T.StructType(trips.schema.fields + [T.StructField(QUALITY, T.StringType())])
+    stored = trips.sparkSession.read.schema(schema).parquet(output_dir)
     reason = F.when(F.col(QUALITY) != KEPT, F.col(QUALITY)).cast("string").alias("reason")
     return stored.select(*trips.columns, reason)
 
