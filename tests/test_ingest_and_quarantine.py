@@ -43,6 +43,8 @@ def test_report_run_removes_only_its_own_base_table(spark):
     from tripscope.plans.reports import JOB_REPORTS
     from tripscope.sources.sinks import path_exists
 
-    run = ReportRun(read_trips(spark, data_dir("sf0.001")), JOB_REPORTS["trip_analysis"])
+    run = ReportRun(read_trips(spark, data_dir("sf0.001")), JOB_REPORTS["trip_analysis"], with_cells=True)
+    assert path_exists(spark, run.base_path)
+    run.release()
     assert not path_exists(spark, run.base_path)
     assert run.long_form().count() > 0

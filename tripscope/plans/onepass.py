@@ -276,21 +276,26 @@ class ReportRun:
     def __init__(self, trips: DataFrame, specs: Sequence[ReportSpec], with_cells: bool = False):
         self.specs = tuple(specs)
         spark = trips.sparkSession
-        self.base_path = shared_work_dir(spark, "report-base")
-        base = materialize_at(
-            base_aggregates(trips, self.specs, with_cells), self.base_path, partition_by=BASE_SET
-        )
-        self.cells = cells_from_base(base) if with_cells else None
-        reports_base = base.where(F.col(BASE_SET) != CELLS)
+        self.base_path = None
+        self.cells = None
+        if with_cells:
+            # The demand cells are large and read several times: store the base first.
+            self.base_path = shared_work_dir(spark, "report-base")
+            base = materialize_at(
+                base_aggregates(trips, self.specs, with_cells), self.base_path, partition_by=BASE_SET
+            )
+            self.cells = cells_from_base(base)
+            base = base.where(F.col(BASE_SET) != CELLS)
+        else:
+            base = base_aggregates(trips, self.specs)
         # The long form is bounded by calendar days and zone pairs: each report's file is
         # then written from one partition, with no shuffle.
-        self.long = materialize(long_from_base(reports_base, self.specs), "report-long").coalesce(1)
-        if not with_cells:
-            remove_stored(spark, self.base_path)
+        self.long = materialize(long_from_base(base, self.specs), "report-long").coalesce(1)
 
     def release(self) -> None:
         """Delete the stored base once the demand cells in it are no longer needed."""
-        remove_stored(self.long.sparkSession, self.base_path)
+        if self.base_path:
+            remove_stored(self.long.sparkSession, self.base_path)
 
     def report(self, spec: ReportSpec) -> DataFrame:
         return wide_from_long(self.long, spec).select(*spec.columns)
