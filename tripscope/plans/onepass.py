@@ -26,7 +26,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripscope.functions.measures import CALENDAR_KEYS, day_of_week, hour_of_day, month_of_year
+from tripscope.functions.measures import CALENDAR_KEYS, day_of_week, month_of_year
 from tripscope.operators.aggregates import correlation_expr, mean_of_sums
 from tripscope.operators.cleaning import incomplete_expr, paid_expr
 from tripscope.plans.demand import FEATURES, LABEL
@@ -63,7 +63,10 @@ CELLS = "cells"
 _DATE = "pickup_date"
 _HOUR = "hour"
 # Keys of the demand-cell set: the demand features, NULL on rows the demand model drops.
-_CELL_KEYS = tuple(f"cell_{f}" for f in FEATURES)
+# Keys of the demand-cell set, in feature order. The set reuses the report keys it shares
+# (hour, both zones, party size) and adds three of its own, keeping its rows narrow.
+_CELL_ONLY = {"dayofweek": "cell_dayofweek", "month": "cell_month", DISTANCE: "cell_trip_distance"}
+_CELL_KEYS = tuple(_CELL_ONLY.get(f, f) for f in FEATURES)
 _BASE_KEYS = {
     "calendar": (_DATE, _HOUR),
     "route": (PU_ZONE, DO_ZONE),
@@ -111,7 +114,7 @@ def base_aggregates(
     }
     kinds = [k for k in MEASURE_KINDS if any(k in v for v in kinds_of.values())]
     with_corr = "all" in bases
-    keys = _REPORT_KEYS + (list(_CELL_KEYS) if with_cells else [])
+    keys = _REPORT_KEYS + (list(_CELL_ONLY.values()) if with_cells else [])
     columns = [
         F.to_date(F.col(PICKUP)).alias(_DATE),
         CALENDAR_KEYS["hour"]().alias(_HOUR),
@@ -127,7 +130,12 @@ def base_aggregates(
             F.coalesce(F.col(FARE).cast("double"), F.lit(0.0)).alias("cy"),
         ]
     if with_cells:
-        columns += [*_cell_keys(), (~incomplete_expr(trips) & paid_expr()).alias("_kept")]
+        columns += [
+            day_of_week().alias(_CELL_ONLY["dayofweek"]),
+            month_of_year().alias(_CELL_ONLY["month"]),
+            F.col(DISTANCE).alias(_CELL_ONLY[DISTANCE]),
+            (~incomplete_expr(trips) & paid_expr()).alias("_kept"),
+        ]
         bases.append(CELLS)
         kinds_of[CELLS] = set()
     projected = trips.select(*columns)
@@ -156,20 +164,6 @@ def base_aggregates(
     return rows.groupBy(BASE_SET, *keys).agg(*aggs)
 
 
-def _cell_keys() -> list[Column]:
-    """The demand features of a row, as the demand-cell set's keys."""
-    features = [
-        hour_of_day(),
-        day_of_week(),
-        month_of_year(),
-        F.col(DISTANCE),
-        F.col(PU_ZONE),
-        F.col(DO_ZONE),
-        F.col(PASSENGERS),
-    ]
-    return [f.alias(c) for f, c in zip(features, _CELL_KEYS)]
-
-
 def cells_from_base(base: DataFrame) -> DataFrame:
     """The demand cells stored in a base aggregate built ``with_cells``."""
     part = base.where(F.col(BASE_SET) == CELLS)
