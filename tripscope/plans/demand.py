@@ -3,9 +3,9 @@
 The model counts cleaned trips per *cell*, a distinct combination of seven raw features,
 and regresses that count on the features with MLlib's ``LinearRegression``
 (``regParam=0.1``; intercept, standardization and squared error as defaulted). The cell
-table is as large as the distinct feature combinations, so it is checkpointed once and
-every later step (split, fit, scoring, metrics) reads the checkpoint instead of rescanning
-the trips.
+table is as large as the distinct feature combinations, so it is stored once in the shared
+checkpoint folder and every later step (split, fit, scoring, metrics) reads that table
+instead of rescanning the trips.
 """
 
 from __future__ import annotations
