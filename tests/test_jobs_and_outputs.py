@@ -116,3 +116,22 @@ def test_csv_input_gives_the_same_reports(spark, scratch):
 def test_argument_parsing():
     assert jobs.parse_job_args(["job=x", "input_path=/a=b", "output=/c"]) == {
         "job": "x", "input": "/a=b", "output": "/c"}
+
+
+def test_window_arguments_match_the_window_query(spark, scratch):
+    from tripscope import catalog
+
+    folder = data_dir("sf0.01")
+    written = jobs.run_named_job(spark, [
+        "job=trip_analysis", f"input={table_path(folder, 'trips')}", f"output={scratch}",
+        "start=2022-03-01T00:00:00", "end=2022-04-01T00:00:00",
+    ])
+    window_dir = f"{scratch}/window_20220301T000000_20220401T000000"
+    assert os.path.isdir(f"{window_dir}/1_hour_analysis")
+    long_form = catalog.trip_analysis_for_window(spark, folder, output_dir=f"{scratch}/q")
+    per_report = {}
+    for r in long_form.collect():
+        per_report.setdefault(r.report, set()).add((r.key1, r.key2))
+    assert {r.output: r.rows for r in written.collect()} == {k: len(v) for k, v in per_report.items()}
+    with pytest.raises(ValueError):
+        jobs.run_named_job(spark, ["job=trip_analysis", "input=/x", "output=/y", "start=2022-03-01"])

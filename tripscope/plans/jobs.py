@@ -100,12 +100,20 @@ def run_job(
     output_path: str,
     format: str = "parquet",
     seed: int | None = None,
+    window: tuple[datetime, datetime] | None = None,
 ) -> dict:
-    """Run one job by name over an input path; returns rows written per output folder."""
+    """Run one job by name over an input path; returns rows written per output folder.
+
+    With ``window`` = (start, end) only pickups in ``[start, end)`` count, and the outputs
+    go under a folder named for the window, as when rerunning one month.
+    """
     if job not in JOB_NAMES:
         raise ValueError(f"unknown job {job!r}; expected one of {', '.join(JOB_NAMES)}")
     trips = read_trip_input(spark, input_path, format)
     require_trip_columns({input_path: trips})
+    if window:
+        trips = trips.where(in_window(*window))
+        output_path = f"{output_path.rstrip('/')}/{window_folder(*window)}"
     if job == "demand_prediction":
         return run_demand_job(trips, output_path, seed=seed)[1]
     return run_report_job(trips, job, output_path)[1]
@@ -157,7 +165,8 @@ def parse_job_args(args: Sequence[str]) -> dict[str, str]:
 def run_named_job(spark: SparkSession, args: Sequence[str]) -> DataFrame:
     """Run the job named by ``job=...`` with ``input=``, ``output=`` and ``format=``.
 
-    A missing or unknown job name, or a missing path, fails before anything is read.
+    Optional ``start=`` and ``end=`` restrict the job to a pickup window. A missing or
+    unknown job name, a missing path or a bad window fails before anything is read.
     """
     options = parse_job_args(args)
     job = options.get("job")
@@ -166,10 +175,25 @@ def run_named_job(spark: SparkSession, args: Sequence[str]) -> DataFrame:
     for key in ("input", "output"):
         if not options.get(key):
             raise ValueError(f"missing {key}=<path> argument")
-    written = run_job(spark, job, options["input"], options["output"], options.get("format", "parquet"))
+    written = run_job(
+        spark, job, options["input"], options["output"], options.get("format", "parquet"),
+        window=parse_window(options),
+    )
     return written_frame(spark, written)
 
 
+def parse_window(options: Mapping[str, str]) -> tuple[datetime, datetime] | None:
+    """The pickup window of ``start=`` and ``end=`` arguments (ISO wall-clock times), if any."""
+    if "start" not in options and "end" not in options:
+        return None
+    if not options.get("start") or not options.get("end"):
+        raise ValueError("a window needs both start=<time> and end=<time>")
+    start, end = datetime.fromisoformat(options["start"]), datetime.fromisoformat(options["end"])
+    if end <= start:
+        raise ValueError("the window's end must be after its start")
+    return start, end
+
+
 def run_all_jobs(spark: SparkSession, args: Sequence[str]) -> DataFrame:
     """Run all five jobs with ``input=``, ``output=`` and ``format=`` arguments."""
     options = parse_job_args(args)
