@@ -134,3 +134,15 @@ def test_cells_from_the_shared_report_scan_equal_demand_cells(spark):
     shared = ReportRun(trips, REPORTS, with_cells=True).cells
     assert normalized(map(tuple, shared.collect())) == normalized(
         map(tuple, demand.demand_cells(trips).collect()))
+
+
+def test_other_features(spark, trips):
+    features = ("weekofyear", "PULocationID", "trip_distance")
+    fitted = demand.run(trips, seed=5, features=features)
+    terms = [r.term for r in fitted.coefficients().collect()]
+    assert terms == ["intercept", *features]
+    assert fitted.predictions().columns == [*features, "pickup_count", "prediction"]
+    total = demand.demand_cells(trips, features).agg(F.sum("pickup_count")).first()[0]
+    assert total == paid_trips(trips).count()
+    with pytest.raises(ValueError):
+        demand.split_cells(demand.demand_cells(trips, features), repeatable=True, features=features)

@@ -19,7 +19,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.functions.measures import day_of_week, hour_of_day, month_of_year
+from tripscope.functions.measures import CALENDAR_KEYS
 from tripscope.operators.cleaning import PAID_TRIPS_SQL, paid_trips
 from tripscope.schema import DISTANCE, DO_ZONE, PASSENGERS, PU_ZONE
 from tripscope.sources.sinks import materialize_at, shared_work_dir
@@ -40,23 +40,24 @@ class EmptyTrainingSetError(ValueError):
     """The training split holds no cell, so no model can be fitted."""
 
 
-def demand_cells(trips: DataFrame) -> DataFrame:
-    """Trips per distinct cell of the seven features, after the demand job's cleaning.
+def feature_expr(name: str) -> Column:
+    """A feature by name: a calendar key of the pickup, or a trip column as recorded."""
+    if name in CALENDAR_KEYS:
+        return CALENDAR_KEYS[name]().alias(name)
+    return F.col(name)
+
+
+def demand_cells(trips: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Trips per distinct cell of the features, after the demand job's cleaning.
 
     Cleaning drops a row with a NULL or NaN in any column, used or not, and keeps positive
-    fares with at least one passenger. Distance and duration are not checked.
+    fares with at least one passenger. Distance and duration are not checked. The default
+    features are the seven of the demand job, in order; ``hour``, ``dayofweek``,
+    ``month`` and ``weekofyear`` are taken from the pickup, other names are trip columns.
     """
     return (
         paid_trips(trips)
-        .groupBy(
-            hour_of_day().alias("hour"),
-            day_of_week().alias("dayofweek"),
-            month_of_year().alias("month"),
-            F.col(DISTANCE),
-            F.col(PU_ZONE),
-            F.col(DO_ZONE),
-            F.col(PASSENGERS),
-        )
+        .groupBy(*[feature_expr(f) for f in features])
         .agg(F.count(F.lit(1)).alias(LABEL))
     )
 
@@ -66,8 +67,10 @@ def feature_array(features: Sequence[str] = FEATURES) -> Column:
     return F.array(*[F.col(f).cast("double") for f in features])
 
 
-def with_feature_array(cells: DataFrame, name: str = "features") -> DataFrame:
-    return cells.withColumn(name, feature_array())
+def with_feature_array(
+    cells: DataFrame, name: str = "features", features: Sequence[str] = FEATURES
+) -> DataFrame:
+    return cells.withColumn(name, feature_array(features))
 
 
 def assemble(cells: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -75,13 +78,15 @@ def assemble(cells: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(cells)
 
 
-def random_split_expr(seed: int, train_share: float = TRAIN_SHARE) -> Column:
+def random_split_expr(
+    seed: int, train_share: float = TRAIN_SHARE, features: Sequence[str] = FEATURES
+) -> Column:
     """'train' or 'test' for a cell from a seeded hash of its features.
 
     Unlike ``randomSplit``, the outcome depends only on the cell and the seed, not on the
     partitioning or row order, so recomputing a lost partition cannot move a cell.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(f) for f in FEATURES], F.lit(seed)), F.lit(1_000_000))
+    bucket = F.pmod(F.xxhash64(*[F.col(f) for f in features], F.lit(seed)), F.lit(1_000_000))
     return F.when(bucket < int(train_share * 1_000_000), F.lit(TRAIN)).otherwise(F.lit(TEST))
 
 
@@ -100,43 +105,56 @@ def repeatable_split_expr() -> Column:
     return F.when(F.md5(text) < F.lit(REPEATABLE_TRAIN_BELOW), F.lit(TRAIN)).otherwise(F.lit(TEST))
 
 
-def split_cells(cells: DataFrame, seed: int | None = None, repeatable: bool = False) -> DataFrame:
+def split_cells(
+    cells: DataFrame,
+    seed: int | None = None,
+    repeatable: bool = False,
+    features: Sequence[str] = FEATURES,
+) -> DataFrame:
     """Cells with a ``split`` column, 'train' for about 80% and 'test' for the rest.
 
-    ``repeatable`` uses the MD5 rule; otherwise a seeded hash, with a fresh random seed
-    when none is given.
+    ``repeatable`` uses the MD5 rule, defined for the default features; otherwise a
+    seeded hash, with a fresh random seed when none is given.
     """
     if repeatable:
+        if tuple(features) != FEATURES:
+            raise ValueError("the repeatable split is defined for the default demand features")
         return cells.withColumn("split", repeatable_split_expr())
     if seed is None:
         seed = random.randrange(1 << 31)
-    return cells.withColumn("split", random_split_expr(seed))
+    return cells.withColumn("split", random_split_expr(seed, features=features))
 
 
-def fit(train: DataFrame, reg_param: float = REG_PARAM) -> LinearRegressionModel:
-    """Ridge regression of ``pickup_count`` on the seven features over training cells."""
+def fit(
+    train: DataFrame, reg_param: float = REG_PARAM, features: Sequence[str] = FEATURES
+) -> LinearRegressionModel:
+    """Ridge regression of ``pickup_count`` on the features over training cells."""
     if train.limit(1).count() == 0:
         raise EmptyTrainingSetError("the demand training set is empty: no cell to fit on")
     regression = LinearRegression(
         featuresCol="features", labelCol=LABEL, predictionCol="prediction", regParam=reg_param
     )
-    return regression.fit(assemble(train))
+    return regression.fit(assemble(train, features))
 
 
-def coefficients(model: LinearRegressionModel, spark: SparkSession) -> DataFrame:
+def coefficients(
+    model: LinearRegressionModel, spark: SparkSession, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """The fitted terms as rows of (term, coefficient), intercept first.
 
     Eight numbers from the fitted model; no trip data passes through the Spark driver.
     """
     rows = [("intercept", float(model.intercept))]
-    rows += [(name, float(v)) for name, v in zip(FEATURES, model.coefficients.toArray())]
+    rows += [(name, float(v)) for name, v in zip(features, model.coefficients.toArray())]
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
-def predict(model: LinearRegressionModel, cells: DataFrame) -> DataFrame:
+def predict(
+    model: LinearRegressionModel, cells: DataFrame, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Cells with the model's unclamped, unrounded ``prediction``."""
-    scored = model.transform(assemble(cells))
-    return scored.select(*FEATURES, LABEL, "prediction")
+    scored = model.transform(assemble(cells, features))
+    return scored.select(*features, LABEL, "prediction")
 
 
 def metrics(predictions: DataFrame) -> DataFrame:
@@ -157,6 +175,7 @@ class DemandRun:
 
     cells: DataFrame
     model: LinearRegressionModel
+    features: tuple[str, ...] = FEATURES
     stored: str | None = None  # folder of cells this run stored, if any
 
     @property
@@ -168,34 +187,43 @@ class DemandRun:
         return self.cells.where(F.col("split") == TEST).drop("split")
 
     def predictions(self) -> DataFrame:
-        return predict(self.model, self.test)
+        return predict(self.model, self.test, self.features)
 
     def metrics(self) -> DataFrame:
         return metrics(self.predictions())
 
     def coefficients(self) -> DataFrame:
-        return coefficients(self.model, self.cells.sparkSession)
+        return coefficients(self.model, self.cells.sparkSession, self.features)
 
 
-def run(trips: DataFrame, seed: int | None = None, repeatable: bool = False) -> DemandRun:
+def run(
+    trips: DataFrame,
+    seed: int | None = None,
+    repeatable: bool = False,
+    features: Sequence[str] = FEATURES,
+) -> DemandRun:
     """Clean, count cells (stored once), split, and fit on the training cells."""
     path = shared_work_dir(trips.sparkSession, "demand-cells")
-    fitted = run_on_cells(materialize_at(demand_cells(trips), path), seed, repeatable)
+    cells = materialize_at(demand_cells(trips, features), path)
+    fitted = run_on_cells(cells, seed, repeatable, features)
     fitted.stored = path
     return fitted
 
 
 def run_on_cells(
-    cells: DataFrame, seed: int | None = None, repeatable: bool = False
+    cells: DataFrame,
+    seed: int | None = None,
+    repeatable: bool = False,
+    features: Sequence[str] = FEATURES,
 ) -> DemandRun:
     """Split stored cells and fit on the training part.
 
     The split is a pure function of each cell and the seed, so the training and test
     parts read from the stored cells always agree, however often they are recomputed.
     """
-    split = split_cells(cells, seed=seed, repeatable=repeatable)
-    model = fit(split.where(F.col("split") == TRAIN).drop("split"))
-    return DemandRun(split, model)
+    split = split_cells(cells, seed=seed, repeatable=repeatable, features=features)
+    model = fit(split.where(F.col("split") == TRAIN).drop("split"), features=features)
+    return DemandRun(split, model, tuple(features))
 
 
 # DuckDB statements of the deterministic demand steps, over a view ``trips``.
