@@ -14,7 +14,11 @@ from tripscope.plans.jobs import parse_job_args, run_all_jobs, run_named_job
 
 def main(argv: list[str]) -> int:
     options = parse_job_args(argv)
-    spark = SparkSession.builder.appName(f"tripscope-{options.get('job', 'job')}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"tripscope-{options.get('job', 'job')}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     if options.get("job") == "all":
         written = run_all_jobs(spark, [a for a in argv if not a.startswith("job=")])
     else:
