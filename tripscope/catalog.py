@@ -45,74 +45,92 @@ def _out(spark: SparkSession, output_dir: str | None, purpose: str) -> str:
 
 
 def trip_profile_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean duration (minutes) and distance per pickup hour, over every trip."""
     return report(read_trips(spark, folder), "trip_profile_by_hour")
 
 
 def trip_profile_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean duration (minutes) and distance per pickup weekday (1 is Sunday)."""
     return report(read_trips(spark, folder), "trip_profile_by_weekday")
 
 
 def trip_profile_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean duration (minutes) and distance per pickup month, years pooled."""
     return report(read_trips(spark, folder), "trip_profile_by_month")
 
 
 def top_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten pickup zones with the most trips; ties broken by zone."""
     return report(read_trips(spark, folder), "top_pickup_zones")
 
 
 def top_dropoff_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten drop-off zones with the most trips; ties broken by zone."""
     return report(read_trips(spark, folder), "top_dropoff_zones")
 
 
 def tip_by_pickup_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean per-trip tip percentage of the fare per pickup zone."""
     return report(read_trips(spark, folder), "tip_by_pickup_zone")
 
 
 def tip_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean per-trip tip percentage of the fare per pickup hour."""
     return report(read_trips(spark, folder), "tip_by_hour")
 
 
 def tip_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean per-trip tip percentage of the fare per pickup weekday."""
     return report(read_trips(spark, folder), "tip_by_weekday")
 
 
 def tip_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean per-trip tip percentage of the fare per pickup month."""
     return report(read_trips(spark, folder), "tip_by_month")
 
 
 def tip_by_payment_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean per-trip tip percentage of the fare per payment type code."""
     return report(read_trips(spark, folder), "tip_by_payment_type")
 
 
 def fare_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean fare per directed (pickup zone, drop-off zone) route."""
     return report(read_trips(spark, folder), "fare_by_route")
 
 
 def fare_by_passenger_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean fare per recorded party size (per trip, not per head)."""
     return report(read_trips(spark, folder), "fare_by_passenger_count")
 
 
 def distance_fare_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of distance and fare, a NULL read as 0."""
     return report(read_trips(spark, folder), "distance_fare_correlation")
 
 
 def distance_fare_correlation_pairwise(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of distance and fare over complete pairs."""
     return _pairwise(read_trips(spark, folder))
 
 
 def speed_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean per-trip speed (mph) per directed route."""
     return report(read_trips(spark, folder), "speed_by_route")
 
 
 def speed_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean per-trip speed (mph) per pickup hour."""
     return report(read_trips(spark, folder), "speed_by_hour")
 
 
 def speed_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean per-trip speed (mph) per pickup weekday."""
     return report(read_trips(spark, folder), "speed_by_weekday")
 
 
 def speed_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean per-trip speed (mph) per ISO week of pickup."""
     return report(read_trips(spark, folder), "speed_by_week")
 
 
@@ -120,26 +138,32 @@ def speed_by_week(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def speed_by_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean per-trip speed and trips per (weekday, hour) of pickup."""
     return profiles.speed_by_weekday_hour(read_trips(spark, folder))
 
 
 def tip_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean tip percentage and trips per directed route."""
     return profiles.tip_by_route(read_trips(spark, folder))
 
 
 def pickup_zone_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and mean duration, distance, fare, tip percentage and speed per pickup zone."""
     return profiles.pickup_zone_profile(read_trips(spark, folder))
 
 
 def route_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and mean distance, fare and speed per directed route."""
     return profiles.route_profile(read_trips(spark, folder))
 
 
 def pickups_by_zone_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickups, distinct pickup days and pickups per day per (zone, hour)."""
     return quality.pickups_by_zone_hour(read_trips(spark, folder))
 
 
 def monthly_trip_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, mean fare and revenue per pickup (year, month), both layouts."""
     return quality.monthly_volume(read_all_trips(spark, folder))
 
 
@@ -147,14 +171,17 @@ def monthly_trip_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trip with its duration, speed, tip percentage and calendar keys."""
     return with_trip_measures(read_trips(spark, folder))
 
 
 def complete_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips with no NULL and no NaN in any column."""
     return cleaning.complete_rows(read_trips(spark, folder))
 
 
 def paid_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete trips with a positive fare and at least one passenger."""
     return cleaning.paid_trips(read_trips(spark, folder))
 
 
@@ -164,14 +191,17 @@ def quarantine_trips(spark: SparkSession, folder: str, output_dir=None) -> DataF
 
 
 def dedup_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct trip row once."""
     return cleaning.dedup_rows(read_trips(spark, folder))
 
 
 def duplicate_trip_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip rows delivered more than once, with their number of copies."""
     return cleaning.repeated_row_groups(read_trips(spark, folder))
 
 
 def trip_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Failing rows and share per data-quality check, for both layouts."""
     return quality.quality_profile(
         {TRIPS: read_trips(spark, folder), TRIPS_NEWER: read_table(spark, table_path(folder, TRIPS_NEWER))}
     )
@@ -181,10 +211,12 @@ def trip_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_trip_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Both trip layouts in the common schema."""
     return read_all_trips(spark, folder)
 
 
 def check_trip_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Found type and usability of each required column, for both layouts."""
     return checks.check_trip_columns(
         spark,
         {
@@ -195,6 +227,7 @@ def check_trip_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_trips_by_month(spark: SparkSession, folder: str, table_dir=None) -> DataFrame:
+    """Load both layouts into a table partitioned by pickup (year, month); rows per partition."""
     return load_by_month(
         spark,
         [table_path(folder, TRIPS), table_path(folder, TRIPS_NEWER)],
@@ -206,22 +239,27 @@ def ingest_trips_by_month(spark: SparkSession, folder: str, table_dir=None) -> D
 
 
 def top_pickup_zones_named(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest pickup zones with borough and zone names."""
     return zones.top_pickup_zones_named(read_trips(spark, folder), read_zones(spark, folder))
 
 
 def trips_by_borough_pair(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and mean fare per (pickup borough, drop-off borough)."""
     return zones.trips_by_borough_pair(read_trips(spark, folder), read_zones(spark, folder))
 
 
 def unmatched_zone_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per side and zone code without a usable borough."""
     return zones.unmatched_zone_trips(read_trips(spark, folder), read_zones(spark, folder))
 
 
 def tip_by_borough_pair(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean tip percentage and trips per (pickup borough, drop-off borough)."""
     return zones.tip_by_borough_pair(read_trips(spark, folder), read_zones(spark, folder))
 
 
 def pickups_by_borough_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and mean duration per (pickup borough, hour)."""
     return zones.pickups_by_borough_hour(read_trips(spark, folder), read_zones(spark, folder))
 
 
@@ -229,22 +267,27 @@ def pickups_by_borough_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated ten busiest pickup zones, in bounded memory."""
     return approx.top_pickup_zones(read_trips(spark, folder))
 
 
 def approx_duration_quantiles_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated 50th, 90th and 99th percentile duration per pickup hour."""
     return approx.duration_quantiles_by_hour(read_trips(spark, folder))
 
 
 def approx_fare_quantiles_by_payment_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated fare quartiles and 95th percentile per payment type."""
     return approx.fare_quantiles_by_payment_type(read_trips(spark, folder))
 
 
 def approx_speed_median_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median per-trip speed per directed route."""
     return approx.speed_median_by_route(read_trips(spark, folder))
 
 
 def approx_distinct_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct drop-off zones per pickup zone, and routes overall."""
     return approx.distinct_routes(read_trips(spark, folder))
 
 
@@ -257,30 +300,37 @@ def _report_job(spark: SparkSession, folder: str, job, output_dir) -> DataFrame:
 
 
 def trip_analysis(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
+    """The trip-profile job: five reports written as CSV; returns them in long form."""
     return _report_job(spark, folder, "trip_analysis", output_dir)
 
 
 def tip_analysis(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
+    """The tip job: five reports written as CSV; returns them in long form."""
     return _report_job(spark, folder, "tip_analysis", output_dir)
 
 
 def fare_analysis(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
+    """The fare job: three reports written as CSV; returns them in long form."""
     return _report_job(spark, folder, "fare_analysis", output_dir)
 
 
 def traffic_analysis(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
+    """The traffic job: four reports written as CSV; returns them in long form."""
     return _report_job(spark, folder, "traffic_analysis", output_dir)
 
 
 def all_reports_one_pass(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
+    """All seventeen reports from one reading of the trips, written and in long form."""
     return jobs.run_all_reports(read_trips(spark, folder), _out(spark, output_dir, "reports"))[0]
 
 
 def all_reports_all_layouts(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
+    """All seventeen reports over both layouts combined."""
     return jobs.run_all_reports(read_all_trips(spark, folder), _out(spark, output_dir, "reports"))[0]
 
 
 def trip_analysis_for_window(spark: SparkSession, folder: str, start=None, end=None, output_dir=None) -> DataFrame:
+    """The trip-profile job over pickups in [start, end), by default March 2022."""
     start = start or DEFAULT_WINDOW[0]
     end = end or DEFAULT_WINDOW[1]
     return jobs.run_trip_analysis_for_window(
@@ -311,38 +361,47 @@ def run_all_jobs(spark: SparkSession, folder: str, args=None) -> DataFrame:
 
 
 def demand_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned trips counted per cell of the seven demand features."""
     return demand.demand_cells(read_trips(spark, folder))
 
 
 def demand_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand cells with their features packed into one numeric array."""
     return demand.with_feature_array(demand.demand_cells(read_trips(spark, folder)))
 
 
 def demand_split(spark: SparkSession, folder: str, seed=None) -> DataFrame:
+    """Demand cells tagged 'train' (about 80%) or 'test' by a seeded hash."""
     return demand.split_cells(demand.demand_cells(read_trips(spark, folder)), seed=seed)
 
 
 def demand_fit(spark: SparkSession, folder: str, seed=None) -> DataFrame:
+    """Ridge coefficients (term, coefficient) fitted on a random 80% of cells."""
     return demand.run(read_trips(spark, folder), seed=seed).coefficients()
 
 
 def demand_predictions(spark: SparkSession, folder: str, seed=None) -> DataFrame:
+    """Held-out cells scored by the fitted regression."""
     return demand.run(read_trips(spark, folder), seed=seed).predictions()
 
 
 def demand_metrics(spark: SparkSession, folder: str, seed=None) -> DataFrame:
+    """Held-out rmse, r2, mae and mse of the regression."""
     return demand.run(read_trips(spark, folder), seed=seed).metrics()
 
 
 def demand_fit_repeatable(spark: SparkSession, folder: str) -> DataFrame:
+    """Ridge coefficients on the MD5-defined split, identical across reruns."""
     return demand.run(read_trips(spark, folder), repeatable=True).coefficients()
 
 
 def demand_metrics_repeatable(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out error of the repeatable fit."""
     return demand.run(read_trips(spark, folder), repeatable=True).metrics()
 
 
 def demand_prediction(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
+    """The demand job: fit, write metrics and model; returns the metrics."""
     trips = read_trips(spark, folder)
     return jobs.run_demand_job(trips, _out(spark, output_dir, "demand"))[0]
 
@@ -367,38 +426,47 @@ _TRIP_FILES = f"{TRIPS}.parquet"
 
 
 def stream_trip_profile_by_hour(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
+    """Streamed hourly duration and distance profile; current report."""
     return stream_jobs.trip_profile_by_hour(spark, folder, _TRIP_FILES, work_dir)
 
 
 def stream_top_pickup_zones(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
+    """Streamed ten busiest pickup zones; current top ten."""
     return stream_jobs.top_pickup_zones(spark, folder, _TRIP_FILES, work_dir)
 
 
 def stream_tip_by_payment_type(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
+    """Streamed mean tip percentage per payment type; current report."""
     return stream_jobs.tip_by_payment_type(spark, folder, _TRIP_FILES, work_dir)
 
 
 def stream_fare_by_route(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
+    """Streamed mean fare per route, changed routes per batch; current report."""
     return stream_jobs.fare_by_route(spark, folder, _TRIP_FILES, work_dir)
 
 
 def stream_hourly_pickup_windows(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
+    """Streamed pickups and mean fare per hour window, late rows counted."""
     return stream_jobs.hourly_pickup_windows(spark, folder, _TRIP_FILES, work_dir)
 
 
 def stream_watermarked_windows(spark: SparkSession, folder: str, work_dir=None, lateness="2 hours") -> DataFrame:
+    """Streamed hour windows closed after a lateness bound; later rows dropped."""
     return stream_jobs.watermarked_windows(spark, folder, _TRIP_FILES, work_dir, lateness)
 
 
 def stream_demand_cells(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
+    """Streamed demand cell counts with row-by-row cleaning."""
     return stream_jobs.demand_cells(spark, folder, _TRIP_FILES, work_dir)
 
 
 def stream_dedup_trips(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
+    """Streamed trips passed on once per distinct row."""
     return stream_jobs.dedup_trips(spark, folder, _TRIP_FILES, work_dir)
 
 
 def stream_ingest_trips(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
+    """Streamed load into the month-partitioned trip table; rows per partition."""
     return stream_jobs.ingest_trips(spark, folder, _TRIP_FILES, work_dir)
 
 
