@@ -135,3 +135,17 @@ def test_window_arguments_match_the_window_query(spark, scratch):
     assert {r.output: r.rows for r in written.collect()} == {k: len(v) for k, v in per_report.items()}
     with pytest.raises(ValueError):
         jobs.run_named_job(spark, ["job=trip_analysis", "input=/x", "output=/y", "start=2022-03-01"])
+
+
+def test_single_csv_from_many_partitions(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tripscope.sources.sinks import write_single_csv
+
+    df = spark.range(0, 1000, 1, 7).select((F.col("id") * 7919 % 1000).alias("k"))
+    write_single_csv(df, f"{scratch}/out", [F.col("k").desc()])
+    parts = csv_parts(f"{scratch}/out")
+    assert len(parts) == 1
+    with open(parts[0]) as fh:
+        values = [int(v) for v in fh.read().splitlines()[1:]]
+    assert values == sorted(values, reverse=True) and len(values) == 1000
