@@ -90,3 +90,19 @@ def test_broadcast_only_below_the_row_bound(spark):
         assert "BroadcastHashJoin" not in plan(big.join(bounded_broadcast(small, max_rows=9), "k"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_window_prunes_month_partitions(spark, scratch):
+    from tripscope.plans.ingest import load_by_month
+    from tripscope.plans.jobs import restrict_to_window
+    from tripscope.sources.readers import table_path
+
+    folder = data_dir("sf0.001")
+    load_by_month(spark, [table_path(folder, "trips")], scratch)
+    stored = spark.read.parquet(scratch)
+    window = (datetime(2022, 3, 1), datetime(2022, 4, 1))
+    restricted = restrict_to_window(stored, *window)
+    text = plan(restricted, "simple")
+    assert "PartitionFilters: [isnotnull(pickup_year" in text
+    direct = restrict_to_window(read_trips(spark, folder), *window)
+    assert restricted.count() == direct.count() > 0

@@ -9,13 +9,14 @@ mode, so a rerun after a stop leaves one complete copy of each.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripscope.plans import demand
+from tripscope.plans.ingest import PARTITION_COLUMNS
 from tripscope.plans.onepass import ReportRun
 from tripscope.plans.reports import JOB_REPORTS, REPORT_SQL, REPORTS, long_form_sql
 from tripscope.schema import PICKUP
@@ -76,17 +77,33 @@ def window_folder(start: datetime, end: datetime) -> str:
 
 def in_window(start: datetime, end: datetime):
     """``start <= pickup < end`` as wall-clock literals, so Parquet can skip row groups."""
-    lo = F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    hi = F.lit(end.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    lo = F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
+    hi = F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")
     return (F.col(PICKUP) >= lo) & (F.col(PICKUP) < hi)
 
 
+def restrict_to_window(trips: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Trips with ``start <= pickup < end``.
+
+    On a table partitioned by pickup year and month (as the ingest writes it) the window
+    also bounds those columns, so only the partitions it covers are listed and read.
+    """
+    condition = in_window(start, end)
+    if set(PARTITION_COLUMNS) <= set(trips.columns):
+        last = end - timedelta(microseconds=1)
+        year_month = F.col(PARTITION_COLUMNS[0]) * 100 + F.col(PARTITION_COLUMNS[1])
+        condition = condition & year_month.between(
+            start.year * 100 + start.month, last.year * 100 + last.month
+        )
+    return trips.where(condition)
+
+
 def run_trip_analysis_for_window(
     trips: DataFrame, start: datetime, end: datetime, output_dir: str
 ) -> DataFrame:
     """The trip-profile job over pickups in ``[start, end)``, written under a window folder."""
     long_form, _ = run_report_job(
-        trips.where(in_window(start, end)),
+        restrict_to_window(trips, start, end),
         "trip_analysis",
         f"{output_dir.rstrip('/')}/{window_folder(start, end)}",
     )
@@ -112,7 +129,7 @@ def run_job(
     trips = read_trip_input(spark, input_path, format)
     require_trip_columns({input_path: trips})
     if window:
-        trips = trips.where(in_window(*window))
+        trips = restrict_to_window(trips, *window)
         output_path = f"{output_path.rstrip('/')}/{window_folder(*window)}"
     if job == "demand_prediction":
         return run_demand_job(trips, output_path, seed=seed)[1]
