@@ -55,48 +55,46 @@ def quality_profile(
     """One row per (table, check): failing rows and their share of the table.
 
     Every check is a function of the row, so all copies of a row fail the same checks.
-    Each table is grouped once on a digest of the whole row carrying the row's check
-    flags: failing rows are the summed copies of failing distinct rows, and repeated rows
-    are rows minus distinct rows. The shuffle moves a digest and a few flags per row,
-    not the row.
+    Each row is reduced to its table name, a digest of the whole row and its check flags;
+    one ``groupBy`` on (table, digest) over all tables then counts copies. Failing rows are
+    the summed copies of failing distinct rows, and repeated rows are rows minus distinct
+    rows. The single shuffle moves a digest and a few flags per row, not the row.
     """
     checks = quality_checks(span_start, span_end)
-    frames = []
+    flagged = None
     for table, df in tables.items():
         flags = df.select(
+            F.lit(table).alias("table"),
             row_digest(df).alias("_digest"),
             *[F.coalesce(test, F.lit(False)).alias(name) for name, test in checks.items()],
         )
-        groups = flags.groupBy("_digest").agg(
-            F.count(F.lit(1)).alias("_copies"), *[F.max(name).alias(name) for name in checks]
-        )
-        totals = groups.agg(
-            F.sum("_copies").alias("_rows"),
-            F.count(F.lit(1)).alias("_distinct"),
-            *[
-                F.coalesce(F.sum(F.when(F.col(name), F.col("_copies"))), F.lit(0)).alias(name)
-                for name in checks
-            ],
-        )
-        pairs = F.array(
-            *[F.struct(F.lit(name).alias("check"), F.col(name).cast("bigint").alias("rows")) for name in checks],
-            F.struct(
-                F.lit("repeated_row").alias("check"),
-                (F.coalesce(F.col("_rows"), F.lit(0)) - F.col("_distinct")).cast("bigint").alias("rows"),
-            ),
-        )
-        frames.append(
-            totals.select(F.lit(table).alias("table"), F.col("_rows"), F.inline(pairs)).select(
-                "table",
-                "check",
-                "rows",
-                F.try_divide(F.col("rows"), F.col("_rows")).alias("share"),
-            )
-        )
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+        flagged = flags if flagged is None else flagged.unionByName(flags)
+    groups = flagged.groupBy("table", "_digest").agg(
+        F.count(F.lit(1)).alias("_copies"), *[F.max(name).alias(name) for name in checks]
+    )
+    totals = groups.groupBy("table").agg(
+        F.sum("_copies").alias("_rows"),
+        F.count(F.lit(1)).alias("_distinct"),
+        *[F.coalesce(F.sum(F.when(F.col(name), F.col("_copies"))), F.lit(0)).alias(name) for name in checks],
+    )
+    # An empty table has no group; it still reports every check with zero rows.
+    present = flagged.sparkSession.createDataFrame([(t,) for t in tables], "table string")
+    totals = present.join(totals, "table", "left")
+    pairs = F.array(
+        *[
+            F.struct(F.lit(name).alias("check"), F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias("rows"))
+            for name in checks
+        ],
+        F.struct(
+            F.lit("repeated_row").alias("check"),
+            (F.coalesce(F.col("_rows"), F.lit(0)) - F.coalesce(F.col("_distinct"), F.lit(0)))
+            .cast("bigint")
+            .alias("rows"),
+        ),
+    )
+    return totals.select("table", "_rows", F.inline(pairs)).select(
+        "table", "check", "rows", F.try_divide(F.col("rows"), F.col("_rows")).alias("share")
+    )
 
 
 def monthly_volume(trips: DataFrame) -> DataFrame:
