@@ -271,8 +271,11 @@ class ReportRun:
         self.specs = tuple(specs)
         spark = trips.sparkSession
         self.base_path = shared_work_dir(spark, "report-base")
+        # One file per task with report-set rows first: readers of either part skip the
+        # other's row groups by their statistics, and no task writes one file per set.
+        grouped = base_aggregates(trips, self.specs, with_cells)
         base = materialize_at(
-            base_aggregates(trips, self.specs, with_cells), self.base_path, partition_by=BASE_SET
+            grouped.sortWithinPartitions(F.col(BASE_SET) == CELLS, BASE_SET), self.base_path
         )
         self.cells = cells_from_base(base) if with_cells else None
         reports_base = base.where(F.col(BASE_SET) != CELLS)

@@ -74,20 +74,19 @@ def remove_stored(spark: SparkSession, path: str) -> None:
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
-def materialize(df: DataFrame, purpose: str = "table", partition_by: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, purpose: str = "table") -> DataFrame:
     """Run ``df`` once, store it as Parquet in the shared folder and read it back.
 
     This cuts the lineage: a lost executor later costs a re-read of the stored table, not
     a rerun of the scan and aggregation behind it. Unlike an un-persisted ``checkpoint()``,
     the plan runs once.
     """
-    return materialize_at(df, shared_work_dir(df.sparkSession, purpose), partition_by)
+    return materialize_at(df, shared_work_dir(df.sparkSession, purpose))
 
 
-def materialize_at(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def materialize_at(df: DataFrame, path: str) -> DataFrame:
     """``materialize`` into a given fresh folder."""
     spark = df.sparkSession
-    writer = df.write.partitionBy(partition_by) if partition_by else df.write
-    writer.parquet(path)
+    df.write.parquet(path)
     # The schema is given, so an empty result (no data files) reads back as empty.
     return spark.read.schema(df.schema).parquet(path)
