@@ -40,10 +40,10 @@ def _snapshot(spark, trips, name, work_dir, build, shape=None):
     return streams.latest_snapshot(spark, folders.output)
 
 
-def _changelog(spark, trips, name, work_dir, build, keys):
+def _changelog(spark, trips, name, work_dir, build, keys, bounded=False):
     folders = StreamFolders(spark, name, work_dir)
     result = build(trips)
-    streams.run_changelog(result, folders.output, folders.checkpoint).awaitTermination()
+    streams.run_changelog(result, folders.output, folders.checkpoint, bounded=bounded).awaitTermination()
     values = [c for c in result.columns if c not in keys]
     if not path_exists(spark, folders.output):
         return spark.createDataFrame([], result.schema)
@@ -76,13 +76,16 @@ def tip_by_payment_type(spark, source_dir, file_glob=None, work_dir=None):
 
 def fare_by_route(spark, source_dir, file_glob=None, work_dir=None):
     trips = streams.trip_stream(spark, source_dir, file_glob)
-    return _changelog(spark, trips, "route-fares", work_dir, streams.fare_by_route, [PU_ZONE, DO_ZONE])
+    return _changelog(
+        spark, trips, "route-fares", work_dir, streams.fare_by_route, [PU_ZONE, DO_ZONE], bounded=True
+    )
 
 
 def hourly_pickup_windows(spark, source_dir, file_glob=None, work_dir=None):
     trips = streams.trip_stream(spark, source_dir, file_glob)
     return _changelog(
-        spark, trips, "hourly-windows", work_dir, streams.hourly_pickup_windows, ["window_start", "window_end"]
+        spark, trips, "hourly-windows", work_dir, streams.hourly_pickup_windows,
+        ["window_start", "window_end"], bounded=True,
     )
 
 

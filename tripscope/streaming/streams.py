@@ -113,13 +113,22 @@ def latest_snapshot(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def run_changelog(
-    result: DataFrame, changes_dir: str, checkpoint_dir: str, available_now: bool = True
+    result: DataFrame,
+    changes_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    bounded: bool = False,
 ) -> StreamingQuery:
-    """Update mode: write each batch's changed rows under its batch id."""
+    """Update mode: write each batch's changed rows under its batch id.
+
+    ``bounded`` marks a result whose size has a fixed bound (routes, hours): each batch is
+    then written as one file instead of one per state partition.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        out = batch.coalesce(1) if bounded else batch
         (
-            batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+            out.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_ID)
