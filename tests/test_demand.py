@@ -146,3 +146,14 @@ def test_other_features(spark, trips):
     assert total == paid_trips(trips).count()
     with pytest.raises(ValueError):
         demand.split_cells(demand.demand_cells(trips, features), repeatable=True, features=features)
+
+
+def test_score_with_saved_model_scores_every_cell(spark):
+    from tripscope import catalog
+
+    folder = data_dir("sf0.001")
+    scored = catalog.score_with_saved_model(spark, folder)
+    cells = demand.demand_cells(read_trips(spark, folder))
+    assert scored.count() == cells.count()
+    assert scored.join(cells, [*demand.FEATURES, "pickup_count"], "left_anti").count() == 0
+    assert scored.where(F.col("prediction").isNull()).count() == 0

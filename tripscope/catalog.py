@@ -407,16 +407,23 @@ def demand_prediction(spark: SparkSession, folder: str, output_dir=None) -> Data
 
 
 def score_with_saved_model(spark: SparkSession, folder: str, model_dir=None) -> DataFrame:
-    """Score every demand cell with a saved model; without one, fit and save it first."""
+    """Every demand cell scored by a saved model; without one, the demand job saves it first.
+
+    The model is always loaded back from its folder. When this call runs the demand job, it
+    scores the cells the job stored rather than counting them from the trips again.
+    """
     from pyspark.ml.regression import LinearRegressionModel
 
     trips = read_trips(spark, folder)
     if model_dir is None:
         out = shared_work_dir(spark, "demand")
-        jobs.run_demand_job(trips, out)
+        fitted = demand.run(trips)
+        jobs.write_demand_outputs(fitted, out)
         model_dir = f"{out}/{jobs.MODEL_OUTPUT}"
-    model = LinearRegressionModel.load(model_dir)
-    return demand.predict(model, demand.demand_cells(trips))
+        cells = fitted.cells.drop("split")
+    else:
+        cells = demand.demand_cells(trips)
+    return demand.predict(LinearRegressionModel.load(model_dir), cells)
 
 
 
