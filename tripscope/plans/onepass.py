@@ -62,7 +62,6 @@ KEY_TYPES = {
 CELLS = "cells"
 _DATE = "pickup_date"
 _HOUR = "hour"
-# Keys of the demand-cell set: the demand features, NULL on rows the demand model drops.
 # Keys of the demand-cell set, in feature order. The set reuses the report keys it shares
 # (hour, both zones, party size) and adds three of its own, keeping its rows narrow.
 _CELL_ONLY = {"dayofweek": "cell_dayofweek", "month": "cell_month", DISTANCE: "cell_trip_distance"}
