@@ -64,16 +64,14 @@ def distinct_routes(trips: DataFrame) -> DataFrame:
         approx_distinct(F.col(DO_ZONE)).alias("_per_zone"),
         approx_distinct(route).alias("_all"),
     )
-    per_zone = sets.where((F.col("_gid") == 0) & F.col(PU_ZONE).isNotNull()).select(
-        PU_ZONE, F.col("_per_zone").alias("routes")
+    overall = F.col("_gid") == 1
+    rows = sets.where(((F.col("_gid") == 0) & F.col(PU_ZONE).isNotNull()) | overall).select(
+        F.when(overall, F.lit(None)).otherwise(F.col(PU_ZONE)).cast("bigint").alias(PU_ZONE),
+        F.when(overall, F.col("_all")).otherwise(F.col("_per_zone")).alias("routes"),
     )
-    # The whole-table set has no row on an empty input; its count is then 0.
-    zero = trips.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("_all"))
-    overall = (
-        sets.where(F.col("_gid") == 1)
-        .select("_all")
-        .unionByName(zero)
-        .agg(F.max("_all").alias("routes"))
-        .select(F.lit(None).cast("bigint").alias(PU_ZONE), "routes")
+    # The whole-table set has no row on an empty input; its count is then 0. Every key is
+    # unique, so the final max only merges that zero with the real overall count.
+    zero = trips.sparkSession.range(1).select(
+        F.lit(None).cast("bigint").alias(PU_ZONE), F.lit(0).cast("bigint").alias("routes")
     )
-    return per_zone.unionByName(overall)
+    return rows.unionByName(zero).groupBy(PU_ZONE).agg(F.max("routes").alias("routes"))
