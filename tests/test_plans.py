@@ -106,3 +106,16 @@ def test_window_prunes_month_partitions(spark, scratch):
     assert "PartitionFilters: [isnotnull(pickup_year" in text
     direct = restrict_to_window(read_trips(spark, folder), *window)
     assert restricted.count() == direct.count() > 0
+
+
+@pytest.mark.parametrize("name", LAZY_QUERIES)
+def test_the_trip_file_is_scanned_once(spark, name):
+    text = plan(getattr(catalog, name)(spark, data_dir("sf0.001")), "simple")
+    assert text.count("/trips.parquet]") == 1
+
+
+def test_approx_top_counts_keeps_null_keys(spark):
+    from tripscope.operators.sketches import approx_top_counts
+
+    df = spark.createDataFrame([(None,), (None,), (1,), (2,), (2,)], "k bigint")
+    assert [tuple(r) for r in approx_top_counts(df, "k", k=10).collect()] == [(None, 2), (2, 2), (1, 1)]

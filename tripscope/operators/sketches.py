@@ -52,25 +52,14 @@ def approx_quantiles(
 def approx_top_counts(df: DataFrame, key: str, k: int = 10, name: str = "count") -> DataFrame:
     """Estimated ``k`` most frequent values of ``key`` with their counts.
 
-    One global aggregate: a frequent-items sketch of the non-NULL keys plus an exact count
-    of NULL keys, which form a group of their own.
+    One global aggregate over a frequent-items sketch; NULL is tracked as a key of its own.
     """
     key_type = df.schema[key].dataType.simpleString()
-    summary = df.agg(
-        F.expr(f"approx_top_k(`{key}`, {k}, {TOP_K_TRACKED})").alias("_top"),
-        F.count_if(F.col(key).isNull()).alias("_nulls"),
-    )
+    summary = df.agg(F.expr(f"approx_top_k(`{key}`, {k}, {TOP_K_TRACKED})").alias("_top"))
     items = summary.select(F.explode("_top").alias("_t")).select(
         F.col("_t.item").cast(key_type).alias(key), F.col("_t.count").cast("bigint").alias(name)
     )
-    nulls = summary.where(F.col("_nulls") > 0).select(
-        F.lit(None).cast(key_type).alias(key), F.col("_nulls").cast("bigint").alias(name)
-    )
-    return (
-        items.unionByName(nulls)
-        .orderBy(F.col(name).desc(), F.col(key).asc_nulls_first())
-        .limit(k)
-    )
+    return items.orderBy(F.col(name).desc(), F.col(key).asc_nulls_first()).limit(k)
 
 
 def approx_distinct(column: Column) -> Column:
