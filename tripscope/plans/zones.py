@@ -70,10 +70,9 @@ def unmatched_zone_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 
-def _borough_names(zones: DataFrame, id_alias: str, name_alias: str) -> DataFrame:
-    return bounded_broadcast(zones.select("LocationID", "Borough")).select(
-        F.col("LocationID").alias(id_alias), F.col("Borough").alias(name_alias)
-    )
+def _borough_names(boroughs: DataFrame, id_alias: str, name_alias: str) -> DataFrame:
+    """One side of the (size-checked, broadcast) borough lookup under its own names."""
+    return boroughs.select(F.col("LocationID").alias(id_alias), F.col("Borough").alias(name_alias))
 
 
 def tip_by_borough_pair(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -86,8 +85,9 @@ def tip_by_borough_pair(trips: DataFrame, zones: DataFrame) -> DataFrame:
     routes = trips.groupBy(PU_ZONE, DO_ZONE).agg(
         F.count(F.lit(1)).alias("n"), F.sum(tip).alias("tip_sum"), F.count(tip).alias("tip_n")
     )
-    pu = _borough_names(zones, "_pu", "pickup_borough")
-    do = _borough_names(zones, "_do", "dropoff_borough")
+    boroughs = bounded_broadcast(zones.select("LocationID", "Borough"))
+    pu = _borough_names(boroughs, "_pu", "pickup_borough")
+    do = _borough_names(boroughs, "_do", "dropoff_borough")
     named = routes.join(pu, routes[PU_ZONE] == pu["_pu"], "left").join(
         do, routes[DO_ZONE] == do["_do"], "left"
     )
@@ -103,7 +103,7 @@ def pickups_by_borough_hour(trips: DataFrame, zones: DataFrame) -> DataFrame:
     per_zone = trips.groupBy(F.col(PU_ZONE), hour_of_day().alias("hour")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(minutes).alias("min_sum"), F.count(minutes).alias("min_n")
     )
-    pu = _borough_names(zones, "_pu", "pickup_borough")
+    pu = _borough_names(bounded_broadcast(zones.select("LocationID", "Borough")), "_pu", "pickup_borough")
     named = per_zone.join(pu, per_zone[PU_ZONE] == pu["_pu"], "left")
     return named.groupBy("pickup_borough", "hour").agg(
         F.sum("n").alias("trips"),
