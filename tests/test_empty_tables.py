@@ -47,3 +47,32 @@ def test_empty_tables(spark, empty_folder, name):
         assert [(r.report, r.value) for r in rows] == [("3_distance_fare_correlation", None)]
     else:
         assert rows == []
+
+
+def test_failed_demand_job_leaves_finished_reports(spark, empty_folder, tmp_path):
+    from tripscope.plans import jobs
+    from tripscope.plans.reports import REPORTS
+
+    out = str(tmp_path / "out")
+    with pytest.raises(EmptyTrainingSetError):
+        jobs.run_all_jobs(spark, [f"input={table_path(empty_folder, 'trips')}", f"output={out}"])
+    for spec in REPORTS:
+        written = spark.read.option("header", "true").csv(f"{out}/{spec.output}")
+        assert written.columns == spec.columns
+
+
+def test_failed_run_releases_its_stored_base(spark, empty_folder, tmp_path, monkeypatch):
+    from tripscope.plans import jobs, onepass
+    from tripscope.sources.sinks import path_exists
+
+    runs = []
+    original = onepass.ReportRun.__init__
+
+    def remember(self, *args, **kwargs):
+        original(self, *args, **kwargs)
+        runs.append(self)
+
+    monkeypatch.setattr(onepass.ReportRun, "__init__", remember)
+    with pytest.raises(EmptyTrainingSetError):
+        jobs.run_all_jobs(spark, [f"input={table_path(empty_folder, 'trips')}", f"output={tmp_path}/o"])
+    assert runs and not path_exists(spark, runs[0].base_path)

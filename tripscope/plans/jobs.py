@@ -148,10 +148,12 @@ def run_all(
     require_trip_columns({input_path: trips})
     written = {}
     run = ReportRun(trips, REPORTS, with_cells=True)
-    for job in JOB_NAMES[:4]:
-        written.update(run.write(output_path, JOB_REPORTS[job]))
-    written.update(write_demand_outputs(demand.run_on_cells(run.cells), output_path)[1])
-    run.release()
+    try:
+        for job in JOB_NAMES[:4]:
+            written.update(run.write(output_path, JOB_REPORTS[job]))
+        written.update(write_demand_outputs(demand.run_on_cells(run.cells), output_path)[1])
+    finally:
+        run.release()
     return written
 
 
