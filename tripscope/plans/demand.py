@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tripscope.functions.measures import CALENDAR_KEYS
 from tripscope.operators.cleaning import PAID_TRIPS_SQL, paid_trips
 from tripscope.schema import DISTANCE, DO_ZONE, PASSENGERS, PU_ZONE
-from tripscope.sources.sinks import materialize_at, shared_work_dir
+from tripscope.sources.sinks import materialize_at, remove_stored, shared_work_dir
 
 FEATURES = ("hour", "dayofweek", "month", DISTANCE, PU_ZONE, DO_ZONE, PASSENGERS)
 LABEL = "pickup_count"
@@ -203,9 +203,14 @@ def run(
     features: Sequence[str] = FEATURES,
 ) -> DemandRun:
     """Clean, count cells (stored once), split, and fit on the training cells."""
-    path = shared_work_dir(trips.sparkSession, "demand-cells")
+    spark = trips.sparkSession
+    path = shared_work_dir(spark, "demand-cells")
     cells = materialize_at(demand_cells(trips, features), path)
-    fitted = run_on_cells(cells, seed, repeatable, features)
+    try:
+        fitted = run_on_cells(cells, seed, repeatable, features)
+    except Exception:
+        remove_stored(spark, path)
+        raise
     fitted.stored = path
     return fitted
 
