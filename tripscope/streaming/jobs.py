@@ -15,6 +15,11 @@ from tripscope.sources.sinks import path_exists, shared_work_dir
 from tripscope.streaming import streams
 
 
+# Most files one micro-batch takes: a large backlog is worked off in bounded batches, so a
+# failure replays at most one batch.
+FILES_PER_BATCH = 1000
+
+
 class StreamFolders:
     """Output and checkpoint folders of one streamed result."""
 
@@ -58,31 +63,31 @@ def _files(spark, trips, name, work_dir, build, partition_by=()):
 
 
 def trip_profile_by_hour(spark, source_dir, file_glob=None, work_dir=None):
-    trips = streams.trip_stream(spark, source_dir, file_glob)
+    trips = streams.trip_stream(spark, source_dir, file_glob, FILES_PER_BATCH)
     return _snapshot(spark, trips, "hour-profile", work_dir, streams.trip_profile_by_hour)
 
 
 def top_pickup_zones(spark, source_dir, file_glob=None, work_dir=None):
-    trips = streams.trip_stream(spark, source_dir, file_glob)
+    trips = streams.trip_stream(spark, source_dir, file_glob, FILES_PER_BATCH)
     return _snapshot(
         spark, trips, "top-pickups", work_dir, streams.pickup_zone_counts, shape=streams.top_ten
     )
 
 
 def tip_by_payment_type(spark, source_dir, file_glob=None, work_dir=None):
-    trips = streams.trip_stream(spark, source_dir, file_glob)
+    trips = streams.trip_stream(spark, source_dir, file_glob, FILES_PER_BATCH)
     return _snapshot(spark, trips, "payment-tips", work_dir, streams.tip_by_payment_type)
 
 
 def fare_by_route(spark, source_dir, file_glob=None, work_dir=None):
-    trips = streams.trip_stream(spark, source_dir, file_glob)
+    trips = streams.trip_stream(spark, source_dir, file_glob, FILES_PER_BATCH)
     return _changelog(
         spark, trips, "route-fares", work_dir, streams.fare_by_route, [PU_ZONE, DO_ZONE], bounded=True
     )
 
 
 def hourly_pickup_windows(spark, source_dir, file_glob=None, work_dir=None):
-    trips = streams.trip_stream(spark, source_dir, file_glob)
+    trips = streams.trip_stream(spark, source_dir, file_glob, FILES_PER_BATCH)
     return _changelog(
         spark, trips, "hourly-windows", work_dir, streams.hourly_pickup_windows,
         ["window_start", "window_end"], bounded=True,
@@ -90,7 +95,7 @@ def hourly_pickup_windows(spark, source_dir, file_glob=None, work_dir=None):
 
 
 def watermarked_windows(spark, source_dir, file_glob=None, work_dir=None, lateness="2 hours"):
-    trips = streams.trip_stream(spark, source_dir, file_glob)
+    trips = streams.trip_stream(spark, source_dir, file_glob, FILES_PER_BATCH)
     _, stored = _files(
         spark, trips, "watermarked-windows", work_dir,
         lambda t: streams.hourly_pickup_windows(t, lateness=lateness),
@@ -99,18 +104,18 @@ def watermarked_windows(spark, source_dir, file_glob=None, work_dir=None, latene
 
 
 def demand_cells(spark, source_dir, file_glob=None, work_dir=None):
-    trips = streams.trip_stream(spark, source_dir, file_glob)
+    trips = streams.trip_stream(spark, source_dir, file_glob, FILES_PER_BATCH)
     return _changelog(spark, trips, "demand-cells", work_dir, streams.demand_cells, streams.DEMAND_KEYS)
 
 
 def dedup_trips(spark, source_dir, file_glob=None, work_dir=None):
-    trips = streams.trip_stream(spark, source_dir, file_glob)
+    trips = streams.trip_stream(spark, source_dir, file_glob, FILES_PER_BATCH)
     _, stored = _files(spark, trips, "dedup", work_dir, streams.first_seen_rows)
     return stored
 
 
 def ingest_trips(spark, source_dir, file_glob=None, work_dir=None):
-    trips = streams.trip_stream(spark, source_dir, file_glob)
+    trips = streams.trip_stream(spark, source_dir, file_glob, FILES_PER_BATCH)
     folders, _ = _files(
         spark, trips, "ingest", work_dir, streams.for_ingest, streams.INGEST_PARTITIONS
     )
@@ -123,7 +128,7 @@ def ingest_layouts(spark, sources, work_dir=None):
 
     ``sources`` lists (folder, file glob, layout schema) for each layout.
     """
-    trips = streams.layouts_stream(spark, sources)
+    trips = streams.layouts_stream(spark, sources, FILES_PER_BATCH)
     folders, _ = _files(
         spark, trips, "ingest-layouts", work_dir, streams.for_ingest, streams.INGEST_PARTITIONS
     )

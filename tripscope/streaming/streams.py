@@ -55,7 +55,9 @@ def trip_stream(
 
 
 def layouts_stream(
-    spark: SparkSession, sources: Sequence[tuple[str, str | None, T.StructType]]
+    spark: SparkSession,
+    sources: Sequence[tuple[str, str | None, T.StructType]],
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """One stream of trips in the common schema from several file layouts.
 
@@ -64,7 +66,9 @@ def layouts_stream(
     arriving, each in its own place.
     """
     frames = [
-        conform_trips(trip_stream(spark, folder, glob, schema=schema), source=folder)
+        conform_trips(
+            trip_stream(spark, folder, glob, max_files_per_trigger, schema=schema), source=folder
+        )
         for folder, glob, schema in sources
     ]
     out = frames[0]
