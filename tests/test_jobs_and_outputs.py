@@ -149,3 +149,14 @@ def test_single_csv_from_many_partitions(spark, scratch):
     with open(parts[0]) as fh:
         values = [int(v) for v in fh.read().splitlines()[1:]]
     assert values == sorted(values, reverse=True) and len(values) == 1000
+
+
+def test_empty_window_gives_no_rows(spark, scratch):
+    from datetime import datetime
+
+    from tripscope import catalog
+
+    rows = catalog.trip_analysis_for_window(
+        spark, data_dir("sf0.001"), datetime(1990, 1, 1), datetime(1990, 2, 1), output_dir=scratch
+    ).collect()
+    assert rows == []
