@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripscope.sources.readers import read_table, table_path
 
@@ -41,6 +42,11 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def row_key(column: str) -> Column:
+    """An id to join on: NULL becomes a number of its own instead of matching nothing."""
+    return F.coalesce(F.col(column).cast("long"), F.lit(-(1 << 63)))
+
+
 def per_batch(
     rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
