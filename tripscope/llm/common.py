@@ -19,7 +19,12 @@ WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
     for b in range(256)
 )
-LOWER_BYTES = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+# Bytes that end a token (0), belong to words (1) or to runs of punctuation (2).
+TOKEN_KINDS = np.array(
+    [0 if b <= 32 else 1 if chr(b).isalnum() or b >= 128 else 2 for b in range(256)], np.uint8
+)
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(FACTOR), -1, 1 << 64))
 
 
 def read_documents(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -42,6 +47,28 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def token_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words and runs of punctuation of some texts, and the text of each.
+
+    A token's hash is the difference of two prefix sums of a polynomial in the texts' bytes,
+    so all tokens are hashed at once.
+    """
+    kinds = TOKEN_KINDS[data]
+    starts_text = np.zeros(len(data) + 1, bool)
+    starts_text[offsets] = True
+    change = np.flatnonzero((np.diff(kinds, prepend=0) != 0) | starts_text[:-1])
+    first = change[kinds[change] > 0]
+    if not len(first):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    last = np.append(change, len(data))[np.searchsorted(change, first) + 1]
+    powers = np.cumprod(np.full(len(data), FACTOR))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers)])
+    tokens = (sums[last] - sums[first]) * np.cumprod(np.full(len(data), INVERSE))[first]
+    tokens ^= tokens >> np.uint64(29)
+    tokens *= FACTOR
+    return tokens, np.searchsorted(offsets, first, side="right") - 1
+
+
 def row_key(column: str) -> Column:
     """An id to join on: NULL becomes a number of its own instead of matching nothing."""
     return F.coalesce(F.col(column).cast("long"), F.lit(-(1 << 63)))

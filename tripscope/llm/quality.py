@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.llm.common import per_batch, read_documents, row_key, text_bytes
+from tripscope.llm.common import FACTOR, INVERSE, per_batch, read_documents, row_key, text_bytes, token_hashes
 from tripscope.operators.lookup import bounded_broadcast
 from tripscope.sources.sinks import materialize
 
@@ -34,35 +34,15 @@ LEAST_CHANCE = 0.02
 DOCUMENTS_AT_ONCE = 256
 SEED = "quality"
 
-# Bytes that end a token (0), belong to words (1) or to runs of punctuation (2).
-KINDS = np.array(
-    [0 if b <= 32 else 1 if chr(b).isalnum() or b >= 128 else 2 for b in range(256)], np.uint8
-)
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
-INVERSE = np.uint64(pow(int(FACTOR), -1, 1 << 64))
-
-
 def gram_buckets(data: np.ndarray, offsets: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Buckets of all tokens and token pairs of some texts in two tables, and the text of each.
 
-    A token's hash is the difference of two prefix sums of a polynomial in the text's bytes,
-    so all tokens are hashed at once. A pair that comes again at once, one or two tokens on,
-    counts as the n-gram "repetition", whatever its tokens are.
+    A pair that comes again at once, one or two tokens on, counts as the n-gram "repetition",
+    whatever its tokens are.
     """
-    kinds = KINDS[data]
-    starts_text = np.zeros(len(data) + 1, bool)
-    starts_text[offsets] = True
-    change = np.flatnonzero((np.diff(kinds, prepend=0) != 0) | starts_text[:-1])
-    first = change[kinds[change] > 0]
-    if not len(first):
+    tokens, text = token_hashes(data, offsets)
+    if not len(tokens):
         return (np.zeros(0, np.int64),) * 3
-    last = np.append(change, len(data))[np.searchsorted(change, first) + 1]
-    powers = np.cumprod(np.full(len(data), FACTOR))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers)])
-    tokens = (sums[last] - sums[first]) * np.cumprod(np.full(len(data), INVERSE))[first]
-    tokens ^= tokens >> np.uint64(29)
-    tokens *= FACTOR
-    text = np.searchsorted(offsets, first, side="right") - 1
     pairs = (tokens[:-1] * np.uint64(31) + tokens[1:]) * FACTOR
     again = np.zeros(len(pairs), bool)
     for period in (1, 2):
