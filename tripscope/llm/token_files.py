@@ -27,9 +27,10 @@ BLOCK = 1024
 END_ID = 2
 # Ids per word by selector; each id gets 60 // count bits. The last one is the escape.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
-CACHED_WORDS = 400_000
-# A run of blanks can be one token, so texts that have one are encoded in one piece.
-BLANK_RUN = re.compile(r" (?:\s|\Z)")
+CACHED_PIECES = 300_000
+DOCUMENTS_AT_ONCE = 256
+# White space that may share a token; texts that have it are encoded in one piece.
+BLANK_RUN = re.compile(r"\s\s(?:\s|\Z)")
 
 FILE_SCHEMA = (
     "doc_id BIGINT, shard INT, start_in_shard BIGINT, n_tokens BIGINT, "
@@ -91,14 +92,15 @@ def unpack(words: np.ndarray) -> np.ndarray:
     return ids
 
 
-class WordEncoder:
+class PieceEncoder:
     """Encodes texts with a byte-level tokenizer, remembering the ids of frequent pieces.
 
-    Such a tokenizer never joins a blank before a visible character to what precedes it, so
-    the pieces between those blanks encode independently.
+    Such a tokenizer starts a token at a blank or line break that stands alone, and another
+    after a line break, so the pieces between those places encode independently.
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy.
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -108,35 +110,39 @@ class WordEncoder:
         for token, number in vocabulary.items():
             self.n_bytes[number] = len(token)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        pieces = [text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text] for text in texts]
-        for k, text in enumerate(texts):
-            if BLANK_RUN.search(text):
-                pieces[k] = [text]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = {piece for each in pieces for piece in each} - self.known.keys()
-        plain = [p for p in new if len(p) > 1 and p[0] == " " and not p[1].isspace() and not p[-1].isspace()]
-        self._learn_joined(plain)
+        pieces = [
+            [text] if "\0" in text or BLANK_RUN.search(text)
+            else text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+            for text in texts
+        ]
+        if len(self.known) > CACHED_PIECES:
+            self.known, self.older = {}, self.known
+        new = set().union(*pieces) - self.known.keys()
+        for piece in new & self.older.keys():
+            self.known[piece] = self.older[piece]
+        new -= self.older.keys()
+        lines = [piece for piece in new if len(piece.split()) == 1 and piece.lstrip(" ") == piece.strip()]
+        self._learn_lines([piece for piece in lines if piece[:2] != "  "])
         rest = list(new - self.known.keys())
         for piece, coded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self.known[piece] = np.array(coded.ids, "<u4").tobytes()
         return [b"".join(map(self.known.__getitem__, each)) for each in pieces]
 
-    def _learn_joined(self, pieces: list[str], at_once: int = 500) -> None:
-        """Encode many pieces as one text and cut the ids where each piece ends."""
-        groups = [pieces[k : k + at_once] for k in range(0, len(pieces), at_once)]
-        coded = self.tokenizer.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False)
-        for group, one in zip(groups, coded):
-            ids = np.array(one.ids, "<u4")
-            ends = np.cumsum([len(piece.encode()) for piece in group])
-            cuts = (np.searchsorted(np.cumsum(self.n_bytes[ids]), ends) + 1) * 4
-            data, start = ids.tobytes(), 0
-            for piece, cut in zip(group, cuts.tolist()):
-                self.known[piece] = data[start:cut]
-                start = cut
+    def _learn_lines(self, pieces: list[str], at_once: int = 500) -> None:
+        """Encode many single words as the lines of one text and cut its ids at the lines."""
+        for k in range(0, len(pieces), at_once):
+            group = pieces[k : k + at_once]
+            coded = self.tokenizer.encode_batch_fast(["\n".join(group)], add_special_tokens=False)[0]
+            ids = np.array(coded.ids, "<u4")
+            ends = np.cumsum([len(piece.encode()) + 1 for piece in group]) - 1
+            cuts = ((np.searchsorted(np.cumsum(self.n_bytes[ids]), ends) + 1) * 4).tolist()
+            data = ids.tobytes()
+            starts = [0, *(cut + 4 for cut in cuts)]  # The line break is one id.
+            self.known.update((piece, data[a:b]) for piece, a, b in zip(group, starts, cuts))
 
 
 def encode_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int = END_ID) -> DataFrame:
@@ -151,10 +157,10 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, start = WordEncoder(definition), TaskContext.get().partitionId(), 0
+        encoder, shard, start = PieceEncoder(definition), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for k in range(0, batch.num_rows, 2_000):
-                part = batch.slice(k, 2_000)
+            for k in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+                part = batch.slice(k, DOCUMENTS_AT_ONCE)
                 coded = [ids + end for ids in encoder.encode([t or "" for t in part["text"].to_pylist()])]
                 sizes = np.array([len(ids) // 4 for ids in coded])
                 firsts = np.cumsum(sizes) - sizes
@@ -195,8 +201,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(0, batch.num_rows, 2_000):
-                part = batch.slice(k, 2_000)
+            for k in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+                part = batch.slice(k, DOCUMENTS_AT_ONCE)
                 ids = unpack(np.frombuffer(b"".join(part["words"].to_pylist()), "<u8")).astype("<u4")
                 bounds = np.append(0, np.cumsum(part["n_tokens"].to_numpy())) * 4
                 data, bounds = ids.tobytes(), bounds.tolist()
