@@ -10,7 +10,7 @@ from tests.conftest import data_dir
 from tripscope import catalog
 from tripscope.plans.jobs import in_window
 from tripscope.plans.onepass import base_aggregates
-from tripscope.plans.reports import REPORTS
+from tripscope.plans.reports import REPORTS, report
 from tripscope.sources.readers import read_trips
 
 
@@ -21,14 +21,14 @@ def plan(df, mode: str = "formatted") -> str:
 
 
 def test_single_report_reads_only_its_columns(spark):
-    text = plan(catalog.trip_profile_by_hour(spark, data_dir("sf0.001")))
+    text = plan(report(read_trips(spark, data_dir("sf0.001")), "trip_profile_by_hour"))
     schema = next(line for line in text.splitlines() if line.startswith("ReadSchema"))
     assert "tpep_pickup_datetime" in schema and "trip_distance" in schema
     assert "fare_amount" not in schema and "VendorID" not in schema
 
 
 def test_top_k_keeps_only_k_rows_per_task(spark):
-    assert "TakeOrderedAndProject" in plan(catalog.top_pickup_zones(spark, data_dir("sf0.001")))
+    assert "TakeOrderedAndProject" in plan(report(read_trips(spark, data_dir("sf0.001")), "top_pickup_zones"))
 
 
 def test_window_filter_reaches_the_scan(spark):
@@ -51,11 +51,7 @@ def test_zone_lookup_is_broadcast(spark):
 
 # Every query that builds a lazy plan without writing files first.
 LAZY_QUERIES = [
-    "trip_profile_by_hour", "trip_profile_by_weekday", "trip_profile_by_month",
-    "top_pickup_zones", "top_dropoff_zones", "tip_by_pickup_zone", "tip_by_hour",
-    "tip_by_weekday", "tip_by_month", "tip_by_payment_type", "fare_by_route",
-    "fare_by_passenger_count", "distance_fare_correlation", "distance_fare_correlation_pairwise",
-    "speed_by_route", "speed_by_hour", "speed_by_weekday", "speed_by_week",
+    "distance_fare_correlation_pairwise",
     "speed_by_weekday_hour", "tip_by_route", "pickup_zone_profile", "route_profile",
     "pickups_by_zone_hour", "monthly_trip_volume", "trip_measures", "complete_trips",
     "paid_trips", "dedup_trips", "duplicate_trip_groups", "trip_quality_profile",
@@ -63,13 +59,23 @@ LAZY_QUERIES = [
     "unmatched_zone_trips", "tip_by_borough_pair", "pickups_by_borough_hour",
     "approx_top_pickup_zones", "approx_duration_quantiles_by_hour",
     "approx_fare_quantiles_by_payment_type", "approx_speed_median_by_route",
-    "approx_distinct_routes", "demand_cells", "demand_features", "demand_split",
+    "approx_distinct_routes", "demand_cells", "demand_features",
 ]
 
 
-@pytest.mark.parametrize("name", LAZY_QUERIES)
+def lazy_plans(spark, folder, name, mode="formatted"):
+    """The plan of a lazy query, or of a report before it is written."""
+    if name in REPORT_NAMES:
+        return plan(report(read_trips(spark, folder), name), mode)
+    return plan(getattr(catalog, name)(spark, folder), mode)
+
+
+REPORT_NAMES = [spec.name for spec in REPORTS]
+
+
+@pytest.mark.parametrize("name", LAZY_QUERIES + REPORT_NAMES)
 def test_no_python_in_the_plan(spark, name):
-    text = plan(getattr(catalog, name)(spark, data_dir("sf0.001")))
+    text = lazy_plans(spark, data_dir("sf0.001"), name)
     assert "EvalPython" not in text and "PythonUDF" not in text
 
 
@@ -108,9 +114,9 @@ def test_window_prunes_month_partitions(spark, scratch):
     assert restricted.count() == direct.count() > 0
 
 
-@pytest.mark.parametrize("name", LAZY_QUERIES)
+@pytest.mark.parametrize("name", LAZY_QUERIES + REPORT_NAMES)
 def test_the_trip_file_is_scanned_once(spark, name):
-    text = plan(getattr(catalog, name)(spark, data_dir("sf0.001")), "simple")
+    text = lazy_plans(spark, data_dir("sf0.001"), name, "simple")
     assert text.count("/trips.parquet]") == 1
 
 

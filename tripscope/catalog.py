@@ -19,7 +19,6 @@ from tripscope.plans import approx, demand, jobs, quality, zones
 from tripscope.plans.ingest import load_by_month
 from tripscope.plans import profiles
 from tripscope.plans.reports import distance_fare_correlation_pairwise as _pairwise
-from tripscope.plans.reports import report
 from tripscope.schema import NEWER_TRIP_SCHEMA, TRIP_SCHEMA
 from tripscope.sources import checks
 from tripscope.sources.readers import (
@@ -31,7 +30,7 @@ from tripscope.sources.readers import (
     read_zones,
     table_path,
 )
-from tripscope.sources.sinks import shared_work_dir
+from tripscope.sources.sinks import is_folder, materialize, shared_work_dir
 from tripscope.streaming import jobs as stream_jobs
 
 DEFAULT_WINDOW = (datetime(2022, 3, 1), datetime(2022, 4, 1))
@@ -41,72 +40,77 @@ def _out(spark: SparkSession, output_dir: str | None, purpose: str) -> str:
     return output_dir or shared_work_dir(spark, purpose)
 
 
-# Single reports, each one grouped aggregate over the older-layout trips.
+# Single reports, each one grouped aggregate over the older-layout trips. Each is written to
+# its folder under ``output_dir`` as one CSV part with a header, and returned as written.
 
 
-def trip_profile_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+def _written_report(spark: SparkSession, folder: str, name: str, output_dir: str | None) -> DataFrame:
+    return jobs.write_report(read_trips(spark, folder), name, _out(spark, output_dir, name.replace("_", "-")))
+
+
+def trip_profile_by_hour(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
     """Mean duration (minutes) and distance per pickup hour, over every trip."""
-    return report(read_trips(spark, folder), "trip_profile_by_hour")
+    return _written_report(spark, folder, "trip_profile_by_hour", output_dir)
 
 
-def trip_profile_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+def trip_profile_by_weekday(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
     """Mean duration (minutes) and distance per pickup weekday (1 is Sunday)."""
-    return report(read_trips(spark, folder), "trip_profile_by_weekday")
+    return _written_report(spark, folder, "trip_profile_by_weekday", output_dir)
 
 
-def trip_profile_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def trip_profile_by_month(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
     """Mean duration (minutes) and distance per pickup month, years pooled."""
-    return report(read_trips(spark, folder), "trip_profile_by_month")
+    return _written_report(spark, folder, "trip_profile_by_month", output_dir)
 
 
-def top_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
+def top_pickup_zones(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
     """The ten pickup zones with the most trips; ties broken by zone."""
-    return report(read_trips(spark, folder), "top_pickup_zones")
+    return _written_report(spark, folder, "top_pickup_zones", output_dir)
 
 
-def top_dropoff_zones(spark: SparkSession, folder: str) -> DataFrame:
+def top_dropoff_zones(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
     """The ten drop-off zones with the most trips; ties broken by zone."""
-    return report(read_trips(spark, folder), "top_dropoff_zones")
+    return _written_report(spark, folder, "top_dropoff_zones", output_dir)
 
 
-def tip_by_pickup_zone(spark: SparkSession, folder: str) -> DataFrame:
+def tip_by_pickup_zone(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
     """Mean per-trip tip percentage of the fare per pickup zone."""
-    return report(read_trips(spark, folder), "tip_by_pickup_zone")
+    return _written_report(spark, folder, "tip_by_pickup_zone", output_dir)
 
 
-def tip_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+def tip_by_hour(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
     """Mean per-trip tip percentage of the fare per pickup hour."""
-    return report(read_trips(spark, folder), "tip_by_hour")
+    return _written_report(spark, folder, "tip_by_hour", output_dir)
 
 
-def tip_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+def tip_by_weekday(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
     """Mean per-trip tip percentage of the fare per pickup weekday."""
-    return report(read_trips(spark, folder), "tip_by_weekday")
+    return _written_report(spark, folder, "tip_by_weekday", output_dir)
 
 
-def tip_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def tip_by_month(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
     """Mean per-trip tip percentage of the fare per pickup month."""
-    return report(read_trips(spark, folder), "tip_by_month")
+    return _written_report(spark, folder, "tip_by_month", output_dir)
 
 
-def tip_by_payment_type(spark: SparkSession, folder: str) -> DataFrame:
+def tip_by_payment_type(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
     """Mean per-trip tip percentage of the fare per payment type code."""
-    return report(read_trips(spark, folder), "tip_by_payment_type")
+    return _written_report(spark, folder, "tip_by_payment_type", output_dir)
 
 
-def fare_by_route(spark: SparkSession, folder: str) -> DataFrame:
+def fare_by_route(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
     """Mean fare per directed (pickup zone, drop-off zone) route."""
-    return report(read_trips(spark, folder), "fare_by_route")
+    return _written_report(spark, folder, "fare_by_route", output_dir)
 
 
-def fare_by_passenger_count(spark: SparkSession, folder: str) -> DataFrame:
+def fare_by_passenger_count(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
     """Mean fare per recorded party size (per trip, not per head)."""
-    return report(read_trips(spark, folder), "fare_by_passenger_count")
+    return _written_report(spark, folder, "fare_by_passenger_count", output_dir)
 
 
-def distance_fare_correlation(spark: SparkSession, folder: str) -> DataFrame:
+def distance_fare_correlation(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
     """Pearson correlation of distance and fare, a NULL read as 0."""
-    return report(read_trips(spark, folder), "distance_fare_correlation")
+    return _written_report(spark, folder, "distance_fare_correlation", output_dir)
 
 
 def distance_fare_correlation_pairwise(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,24 +118,24 @@ def distance_fare_correlation_pairwise(spark: SparkSession, folder: str) -> Data
     return _pairwise(read_trips(spark, folder))
 
 
-def speed_by_route(spark: SparkSession, folder: str) -> DataFrame:
+def speed_by_route(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
     """Mean per-trip speed (mph) per directed route."""
-    return report(read_trips(spark, folder), "speed_by_route")
+    return _written_report(spark, folder, "speed_by_route", output_dir)
 
 
-def speed_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+def speed_by_hour(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
     """Mean per-trip speed (mph) per pickup hour."""
-    return report(read_trips(spark, folder), "speed_by_hour")
+    return _written_report(spark, folder, "speed_by_hour", output_dir)
 
 
-def speed_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+def speed_by_weekday(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
     """Mean per-trip speed (mph) per pickup weekday."""
-    return report(read_trips(spark, folder), "speed_by_weekday")
+    return _written_report(spark, folder, "speed_by_weekday", output_dir)
 
 
-def speed_by_week(spark: SparkSession, folder: str) -> DataFrame:
+def speed_by_week(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
     """Mean per-trip speed (mph) per ISO week of pickup."""
-    return report(read_trips(spark, folder), "speed_by_week")
+    return _written_report(spark, folder, "speed_by_week", output_dir)
 
 
 # Wider profiles.
@@ -372,12 +376,13 @@ def demand_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def demand_split(spark: SparkSession, folder: str, seed=None) -> DataFrame:
     """Demand cells tagged 'train' (about 80%) or 'test' by a seeded hash."""
-    return demand.split_cells(demand.demand_cells(read_trips(spark, folder)), seed=seed)
+    cells = materialize(demand.demand_cells(read_trips(spark, folder)), "demand-cells")
+    return demand.split_cells(cells, seed=demand.filling_seed(cells, seed))
 
 
 def demand_fit(spark: SparkSession, folder: str, seed=None) -> DataFrame:
     """Ridge coefficients (term, coefficient) fitted on a random 80% of cells."""
-    return demand.run(read_trips(spark, folder), seed=seed).coefficients()
+    return demand.fitted_once(read_trips(spark, folder), demand.DemandRun.coefficients, seed=seed)
 
 
 def demand_predictions(spark: SparkSession, folder: str, seed=None) -> DataFrame:
@@ -387,17 +392,17 @@ def demand_predictions(spark: SparkSession, folder: str, seed=None) -> DataFrame
 
 def demand_metrics(spark: SparkSession, folder: str, seed=None) -> DataFrame:
     """Held-out rmse, r2, mae and mse of the regression."""
-    return demand.run(read_trips(spark, folder), seed=seed).metrics()
+    return demand.fitted_once(read_trips(spark, folder), demand.DemandRun.metrics, seed=seed)
 
 
 def demand_fit_repeatable(spark: SparkSession, folder: str) -> DataFrame:
     """Ridge coefficients on the MD5-defined split, identical across reruns."""
-    return demand.run(read_trips(spark, folder), repeatable=True).coefficients()
+    return demand.fitted_once(read_trips(spark, folder), demand.DemandRun.coefficients, repeatable=True)
 
 
 def demand_metrics_repeatable(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out error of the repeatable fit."""
-    return demand.run(read_trips(spark, folder), repeatable=True).metrics()
+    return demand.fitted_once(read_trips(spark, folder), demand.DemandRun.metrics, repeatable=True)
 
 
 def demand_prediction(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
@@ -429,58 +434,75 @@ def score_with_saved_model(spark: SparkSession, folder: str, model_dir=None) ->
 
 # Streams over the trip files of ``folder``; ``work_dir`` holds output and checkpoint.
 
-_TRIP_FILES = f"{TRIPS}.parquet"
+
+def _arriving(spark: SparkSession, folder: str, table: str = TRIPS) -> tuple[str, str | None]:
+    """Where a table's files arrive, and the name to look for if it is a single file.
+
+    Spark streams folders only, so the file of a one-file table is picked from its parent.
+    """
+    path = table_path(folder, table)
+    return (path, None) if is_folder(spark, path) else (folder, f"{table}.parquet")
 
 
 def stream_trip_profile_by_hour(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
     """Streamed hourly duration and distance profile; current report."""
-    return stream_jobs.trip_profile_by_hour(spark, folder, _TRIP_FILES, work_dir)
+    return stream_jobs.trip_profile_by_hour(spark, *_arriving(spark, folder), work_dir)
 
 
 def stream_top_pickup_zones(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
     """Streamed ten busiest pickup zones; current top ten."""
-    return stream_jobs.top_pickup_zones(spark, folder, _TRIP_FILES, work_dir)
+    return stream_jobs.top_pickup_zones(spark, *_arriving(spark, folder), work_dir)
 
 
 def stream_tip_by_payment_type(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
     """Streamed mean tip percentage per payment type; current report."""
-    return stream_jobs.tip_by_payment_type(spark, folder, _TRIP_FILES, work_dir)
+    return stream_jobs.tip_by_payment_type(spark, *_arriving(spark, folder), work_dir)
 
 
 def stream_fare_by_route(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
     """Streamed mean fare per route, changed routes per batch; current report."""
-    return stream_jobs.fare_by_route(spark, folder, _TRIP_FILES, work_dir)
+    return stream_jobs.fare_by_route(spark, *_arriving(spark, folder), work_dir)
 
 
 def stream_hourly_pickup_windows(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
     """Streamed pickups and mean fare per hour window, late rows counted."""
-    return stream_jobs.hourly_pickup_windows(spark, folder, _TRIP_FILES, work_dir)
+    return stream_jobs.hourly_pickup_windows(spark, *_arriving(spark, folder), work_dir)
+
 
+def stream_watermarked_windows(
+    spark: SparkSession, folder: str, work_dir=None, lateness="2 hours", latest_pickup=quality.SPAN_END
+) -> DataFrame:
+    """Streamed hour windows closed after a lateness bound; later rows dropped.
 
-def stream_watermarked_windows(spark: SparkSession, folder: str, work_dir=None, lateness="2 hours") -> DataFrame:
-    """Streamed hour windows closed after a lateness bound; later rows dropped."""
-    return stream_jobs.watermarked_windows(spark, folder, _TRIP_FILES, work_dir, lateness)
+    Pickups from ``latest_pickup`` on are stray clock values and go to a folder of their own.
+    """
+    return stream_jobs.watermarked_windows(
+        spark, *_arriving(spark, folder), work_dir, lateness, latest_pickup
+    )
 
 
 def stream_demand_cells(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
     """Streamed demand cell counts with row-by-row cleaning."""
-    return stream_jobs.demand_cells(spark, folder, _TRIP_FILES, work_dir)
+    return stream_jobs.demand_cells(spark, *_arriving(spark, folder), work_dir)
 
 
 def stream_dedup_trips(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
     """Streamed trips passed on once per distinct row."""
-    return stream_jobs.dedup_trips(spark, folder, _TRIP_FILES, work_dir)
+    return stream_jobs.dedup_trips(spark, *_arriving(spark, folder), work_dir)
 
 
 def stream_ingest_trips(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
     """Streamed load into the month-partitioned trip table; rows per partition."""
-    return stream_jobs.ingest_trips(spark, folder, _TRIP_FILES, work_dir)
+    return stream_jobs.ingest_trips(spark, *_arriving(spark, folder), work_dir)
 
 
 def stream_ingest_all_layouts(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
     """Stream both trip layouts of ``folder`` into the month-partitioned trip table."""
     return stream_jobs.ingest_layouts(
         spark,
-        [(folder, _TRIP_FILES, TRIP_SCHEMA), (folder, f"{TRIPS_NEWER}.parquet", NEWER_TRIP_SCHEMA)],
+        [
+            (*_arriving(spark, folder), TRIP_SCHEMA),
+            (*_arriving(spark, folder, TRIPS_NEWER), NEWER_TRIP_SCHEMA),
+        ],
         work_dir,
     )

@@ -11,7 +11,7 @@ instead of rescanning the trips.
 from __future__ import annotations
 
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -125,6 +125,20 @@ def split_cells(
     return cells.withColumn("split", random_split_expr(seed, features=features))
 
 
+def filling_seed(cells: DataFrame, seed: int | None = None, features: Sequence[str] = FEATURES) -> int:
+    """The first seed, counting up from ``seed``, whose split leaves neither part empty.
+
+    ``cells`` should be stored, as they are counted once per seed tried. With a single cell,
+    or none, one part must stay empty and the first seed serves.
+    """
+    seed = random.randrange(1 << 31) if seed is None else seed
+    if cells.limit(2).count() < 2:
+        return seed
+    while split_cells(cells, seed, features=features).select("split").distinct().count() < 2:
+        seed += 1
+    return seed
+
+
 def fit(
     train: DataFrame, reg_param: float = REG_PARAM, features: Sequence[str] = FEATURES
 ) -> LinearRegressionModel:
@@ -215,6 +229,17 @@ def run(
     return fitted
 
 
+def fitted_once(trips: DataFrame, result: Callable[[DemandRun], DataFrame], **options) -> DataFrame:
+    """A small result of one fit, such as its metrics, without leaving the cells stored."""
+    spark = trips.sparkSession
+    fitted = run(trips, **options)
+    try:
+        rows = result(fitted)
+        return spark.createDataFrame(rows.collect(), rows.schema)
+    finally:
+        remove_stored(spark, fitted.stored)
+
+
 def run_on_cells(
     cells: DataFrame,
     seed: int | None = None,
@@ -226,6 +251,7 @@ def run_on_cells(
     The split is a pure function of each cell and the seed, so the training and test
     parts read from the stored cells always agree, however often they are recomputed.
     """
+    seed = None if repeatable else filling_seed(cells, seed, features)
     split = split_cells(cells, seed=seed, repeatable=repeatable, features=features)
     model = fit(split.where(F.col("split") == TRAIN).drop("split"), features=features)
     return DemandRun(split, model, tuple(features))

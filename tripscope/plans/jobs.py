@@ -18,11 +18,11 @@ from pyspark.sql import types as T
 from tripscope.plans import demand
 from tripscope.plans.ingest import PARTITION_COLUMNS
 from tripscope.plans.onepass import ReportRun
-from tripscope.plans.reports import JOB_REPORTS, REPORT_SQL, REPORTS, long_form_sql
+from tripscope.plans.reports import JOB_REPORTS, REPORT_SQL, REPORTS, long_form_sql, report
 from tripscope.schema import PICKUP
 from tripscope.sources.checks import require_trip_columns
 from tripscope.sources.readers import READ_TRIP_FILES_SQL, read_trip_input
-from tripscope.sources.sinks import remove_stored, save_model, write_csv
+from tripscope.sources.sinks import remove_stored, save_model, write_csv, write_single_csv
 
 METRICS_OUTPUT = "5_metrics.csv"
 MODEL_OUTPUT = "5_lr_model"
@@ -33,6 +33,15 @@ WRITTEN_SCHEMA = T.StructType(
 )
 
 
+def write_report(trips: DataFrame, name: str, output_dir: str) -> DataFrame:
+    """Compute one report, write it to its folder as one ordered CSV part, and read that back."""
+    spec = next(spec for spec in REPORTS if spec.name == name)
+    rows = report(trips, name)
+    path = f"{output_dir.rstrip('/')}/{spec.output}"
+    write_single_csv(rows, path, spec.order_columns())
+    return trips.sparkSession.read.schema(rows.schema).option("header", "true").csv(path)
+
+
 def run_report_job(trips: DataFrame, job: str, output_dir: str) -> tuple[DataFrame, dict]:
     """Write one report job's reports; returns them in long form and rows per folder."""
     run = ReportRun(trips, JOB_REPORTS[job])
@@ -55,9 +64,10 @@ def run_demand_job(
     Returns the metrics as written, read back with their schema.
     """
     fitted = demand.run(trips, seed=seed)
-    outputs = write_demand_outputs(fitted, output_dir)
-    remove_stored(trips.sparkSession, fitted.stored)
-    return outputs
+    try:
+        return write_demand_outputs(fitted, output_dir)
+    finally:
+        remove_stored(trips.sparkSession, fitted.stored)
 
 
 def write_demand_outputs(fitted: demand.DemandRun, output_dir: str) -> tuple[DataFrame, dict]:

@@ -17,8 +17,9 @@ from tripscope.operators.cleaning import quarantine
 from tripscope.plans.reports import TRIP_MEASURES_SQL
 from tripscope.schema import DISTANCE, DO_ZONE, FARE, PU_ZONE
 
-QUALITY = "quality"
-KEPT = "kept"
+TABLE = "table"
+CLEAN = "clean"
+QUARANTINE = "quarantine"
 
 
 def _trips() -> F.Column:
@@ -62,30 +63,27 @@ def route_profile(trips: DataFrame) -> DataFrame:
 
 
 def write_quarantine(trips: DataFrame, output_dir: str) -> DataFrame:
-    """Write every trip once, split by quality into separate folders.
+    """Write every trip once: usable ones to a clean folder, the others to a quarantine folder.
 
-    One scan and one write: rows are partitioned by ``quality``, so the clean table is the
-    folder ``quality=kept`` and quarantined rows sit in ``quality=incomplete`` and
-    ``quality=unpaid_or_empty``, the folder naming the reason. Returns every row with its
-    ``reason``, NULL for kept rows, read back from what was written.
+    One scan and one write fill both folders, ``table=clean`` and ``table=quarantine``. The
+    quarantined rows carry their ``reason``, which is NULL for clean rows. Returns every row
+    with its reason, read back from what was written.
     """
     tagged = quarantine(trips)
-    (
-        tagged.withColumn(QUALITY, F.coalesce(F.col("reason"), F.lit(KEPT)))
-        .drop("reason")
-        .write.mode("overwrite")
-        .partitionBy(QUALITY)
-        .parquet(output_dir)
-    )
-    schema = T.StructType(trips.schema.fields + [T.StructField(QUALITY, T.StringType())])
-    stored = trips.sparkSession.read.schema(schema).parquet(output_dir)
-    reason = F.when(F.col(QUALITY) != KEPT, F.col(QUALITY)).cast("string").alias("reason")
-    return stored.select(*trips.columns, reason)
+    table = F.when(F.col("reason").isNull(), CLEAN).otherwise(QUARANTINE)
+    tagged.withColumn(TABLE, table).write.mode("overwrite").partitionBy(TABLE).parquet(output_dir)
+    schema = T.StructType([*trips.schema.fields, T.StructField("reason", T.StringType())])
+    return trips.sparkSession.read.schema(schema).parquet(output_dir).select(*trips.columns, "reason")
 
 
 def clean_table_path(output_dir: str) -> str:
-    """Folder of the kept rows written by ``write_quarantine``."""
-    return f"{output_dir.rstrip('/')}/{QUALITY}={KEPT}"
+    """Folder of the usable trips written by ``write_quarantine``."""
+    return f"{output_dir.rstrip('/')}/{TABLE}={CLEAN}"
+
+
+def quarantine_path(output_dir: str) -> str:
+    """Folder of the quarantined trips, with their reasons, written by ``write_quarantine``."""
+    return f"{output_dir.rstrip('/')}/{TABLE}={QUARANTINE}"
 
 
 # DuckDB statements of the profiles, over a view ``trips``.

@@ -40,9 +40,11 @@ def row_digest(df: DataFrame) -> Column:
     """A 128-bit digest of every column of a row: two independent 64-bit hashes.
 
     Identical rows (NULLs included) share a digest; distinct rows collide with probability
-    about n**2 / 2**129, below 1e-13 for ten trillion rows.
+    about n**2 / 2**129, below 1e-13 for ten trillion rows. A hash skips NULLs, so the
+    digest also covers which columns are NULL.
     """
-    columns = [F.col(c) for c in df.columns]
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])
+    columns = [nulls, *[F.col(c) for c in df.columns]]
     return F.struct(
         F.xxhash64(*columns).alias("h1"),
         F.xxhash64(F.lit("second digest"), *columns).alias("h2"),
@@ -58,7 +60,7 @@ def quality_profile(
     Each row is reduced to its table name, a digest of the whole row and its check flags;
     one ``groupBy`` on (table, digest) over all tables then counts copies. Failing rows are
     the summed copies of failing distinct rows, and repeated rows are rows minus distinct
-    rows. The single shuffle moves a digest and a few flags per row, not the row.
+    rows. The single shuffle moves a digest and one integer of flags per row, not the row.
     """
     checks = quality_checks(span_start, span_end)
     flagged = None
@@ -66,16 +68,19 @@ def quality_profile(
         flags = df.select(
             F.lit(table).alias("table"),
             row_digest(df).alias("_digest"),
-            *[F.coalesce(test, F.lit(False)).alias(name) for name, test in checks.items()],
+            sum(
+                (F.when(test, 1 << bit).otherwise(0) for bit, test in enumerate(checks.values())), F.lit(0)
+            ).alias("_failed"),
         )
         flagged = flags if flagged is None else flagged.unionByName(flags)
     groups = flagged.groupBy("table", "_digest").agg(
-        F.count(F.lit(1)).alias("_copies"), *[F.max(name).alias(name) for name in checks]
+        F.count(F.lit(1)).alias("_copies"), F.max("_failed").alias("_failed")
     )
+    failed = {name: F.col("_failed").bitwiseAND(F.lit(1 << bit)) != 0 for bit, name in enumerate(checks)}
     totals = groups.groupBy("table").agg(
         F.sum("_copies").alias("_rows"),
         F.count(F.lit(1)).alias("_distinct"),
-        *[F.coalesce(F.sum(F.when(F.col(name), F.col("_copies"))), F.lit(0)).alias(name) for name in checks],
+        *[F.coalesce(F.sum(F.when(test, F.col("_copies"))), F.lit(0)).alias(name) for name, test in failed.items()],
     )
     # An empty table has no group; it still reports every check with zero rows.
     present = flagged.sparkSession.createDataFrame([(t,) for t in tables], "table string")

@@ -64,6 +64,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder, such as a table written in several parts."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return file_system.exists(hadoop_path) and file_system.getFileStatus(hadoop_path).isDirectory()
+
+
 def remove_stored(spark: SparkSession, path: str) -> None:
     """Delete a folder this library stored earlier in the same run, such as a base table.
 

@@ -8,9 +8,10 @@ the same ``work_dir`` it resumes from the checkpoint and picks up only new files
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripscope.plans.ingest import partition_counts
-from tripscope.schema import DO_ZONE, PU_ZONE
+from tripscope.schema import DO_ZONE, PICKUP, PU_ZONE
 from tripscope.sources.sinks import path_exists, shared_work_dir
 from tripscope.streaming import streams
 
@@ -48,18 +49,23 @@ def _snapshot(spark, trips, name, work_dir, build, shape=None):
 def _changelog(spark, trips, name, work_dir, build, keys, bounded=False):
     folders = StreamFolders(spark, name, work_dir)
     result = build(trips)
-    streams.run_changelog(result, folders.output, folders.checkpoint, bounded=bounded).awaitTermination()
-    values = [c for c in result.columns if c not in keys]
+    streams.run_changelog(result, folders.output, folders.checkpoint, keys, bounded=bounded).awaitTermination()
     if not path_exists(spark, folders.output):
         return spark.createDataFrame([], result.schema)
-    return streams.latest(spark, folders.output, keys, values)
+    return streams.latest(spark, folders.output, keys)
 
 
-def _files(spark, trips, name, work_dir, build, partition_by=()):
+def _files(spark, trips, name, work_dir, build):
     folders = StreamFolders(spark, name, work_dir)
     result = build(trips)
-    streams.run_append_files(result, folders.output, folders.checkpoint, partition_by).awaitTermination()
-    return folders, _stored(spark, folders.output, result.schema)
+    streams.run_append_files(result, folders.output, folders.checkpoint).awaitTermination()
+    return _stored(spark, folders.output, result.schema)
+
+
+def _deliveries(spark, trips, name, work_dir):
+    folders = StreamFolders(spark, name, work_dir)
+    streams.run_deliveries(trips, folders.output, folders.checkpoint).awaitTermination()
+    return partition_counts(spark, folders.output)
 
 
 def trip_profile_by_hour(spark, source_dir, file_glob=None, work_dir=None):
@@ -94,13 +100,27 @@ def hourly_pickup_windows(spark, source_dir, file_glob=None, work_dir=None):
     )
 
 
-def watermarked_windows(spark, source_dir, file_glob=None, work_dir=None, lateness="2 hours"):
+def watermarked_windows(
+    spark, source_dir, file_glob=None, work_dir=None, lateness="2 hours", latest_pickup=None
+):
+    """Windows closed after a lateness bound.
+
+    One stray clock value from the far future would move the watermark past every window to
+    come. Pickups from ``latest_pickup`` on are therefore kept from the windows and stored in
+    the folder ``stray`` under ``work_dir``.
+    """
+    folders = StreamFolders(spark, "watermarked-windows", work_dir)
     trips = streams.trip_stream(spark, source_dir, file_glob, FILES_PER_BATCH)
-    _, stored = _files(
-        spark, trips, "watermarked-windows", work_dir,
+    if latest_pickup is not None:
+        is_stray = F.col(PICKUP) >= F.lit(str(latest_pickup)).cast("timestamp_ntz")
+        streams.run_append_files(
+            trips.where(is_stray), f"{folders.root}/stray", f"{folders.root}/stray-checkpoint"
+        ).awaitTermination()
+        trips = trips.where(~is_stray)
+    return _files(
+        spark, trips, "watermarked-windows", folders.root,
         lambda t: streams.hourly_pickup_windows(t, lateness=lateness),
     )
-    return stored
 
 
 def demand_cells(spark, source_dir, file_glob=None, work_dir=None):
@@ -110,17 +130,12 @@ def demand_cells(spark, source_dir, file_glob=None, work_dir=None):
 
 def dedup_trips(spark, source_dir, file_glob=None, work_dir=None):
     trips = streams.trip_stream(spark, source_dir, file_glob, FILES_PER_BATCH)
-    _, stored = _files(spark, trips, "dedup", work_dir, streams.first_seen_rows)
-    return stored
+    return _files(spark, trips, "dedup", work_dir, streams.first_seen_rows)
 
 
 def ingest_trips(spark, source_dir, file_glob=None, work_dir=None):
     trips = streams.trip_stream(spark, source_dir, file_glob, FILES_PER_BATCH)
-    folders, _ = _files(
-        spark, trips, "ingest", work_dir, streams.for_ingest, streams.INGEST_PARTITIONS
-    )
-    return partition_counts(spark, folders.output)
-
+    return _deliveries(spark, trips, "ingest", work_dir)
 
 
 def ingest_layouts(spark, sources, work_dir=None):
@@ -129,7 +144,4 @@ def ingest_layouts(spark, sources, work_dir=None):
     ``sources`` lists (folder, file glob, layout schema) for each layout.
     """
     trips = streams.layouts_stream(spark, sources, FILES_PER_BATCH)
-    folders, _ = _files(
-        spark, trips, "ingest-layouts", work_dir, streams.for_ingest, streams.INGEST_PARTITIONS
-    )
-    return partition_counts(spark, folders.output)
+    return _deliveries(spark, trips, "ingest-layouts", work_dir)

@@ -5,13 +5,17 @@ and keeps its progress and state in a checkpoint folder, so a restart resumes af
 last committed batch without reading a file twice or skipping one. Results go to sinks
 that stay correct when a batch is replayed after a failure:
 
-* snapshot sinks (complete mode) write the whole, small report of each batch under its
-  batch id, committed atomically; the current report is the latest batch;
-* changelog sinks (update mode) write the rows that changed, partitioned by batch id with
-  dynamic overwrite, so a replayed batch replaces its own rows; the current report is
-  the latest row per key;
+* snapshot sinks (complete mode) write the whole, small report of each batch, taking turns
+  between two folders; the current report is the latest batch;
+* changelog sinks (update mode) write the rows that changed, taking turns between a fixed
+  number of folders; the first of each turn also gathers the latest row of every key, so the
+  others can be overwritten without losing one. The current report is the latest row per key;
+* delivery sinks store each batch in the month-partitioned trip table as its own delivery;
 * file sinks (append mode) use Spark's exactly-once file commit log.
 
+A batch always writes to the same folder, which Spark replaces as a whole at commit, so a
+replayed batch replaces its own rows.
+
 No watermark bounds the state of the report streams: rows that arrive late, even years
 out of order, still count, as the batch reports count them. The state therefore grows
 with the number of keys (zones, routes, hours, cells); at scale give the session a
@@ -30,12 +34,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tripscope.operators.cleaning import dedup_rows
 from tripscope.plans.demand import FEATURES
 from tripscope.plans.demand import demand_cells as cells_of
-from tripscope.plans.ingest import PARTITION_COLUMNS, with_partition_columns
+from tripscope.plans.ingest import write_delivery
 from tripscope.plans.reports import report
 from tripscope.schema import FARE, PICKUP, PU_ZONE, TRIP_SCHEMA
 from tripscope.sources.readers import conform_trips
 
 BATCH_ID = "batch_id"
+SLOT = "slot"
+SNAPSHOT_SLOTS = 2
+CHANGE_SLOTS = 16
 
 
 def trip_stream(
@@ -81,6 +88,17 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
+def _write_slot(rows: DataFrame, batch_id: int, slots: int, output_dir: str) -> None:
+    """Store a batch's rows in the folder whose turn it is, replacing what that held."""
+    (
+        rows.withColumn(SLOT, F.lit(batch_id % slots))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(SLOT)
+        .parquet(output_dir)
+    )
+
+
 def run_snapshot(
     result: DataFrame,
     output_dir: str,
@@ -88,22 +106,13 @@ def run_snapshot(
     shape: Callable[[DataFrame], DataFrame] | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Complete mode: store each batch's whole report under its batch id.
-
-    Dynamic partition overwrite publishes a batch's folder only when its write commits,
-    and a replayed batch replaces its own folder.
-    """
+    """Complete mode: store each batch's whole report; the last two batches stay."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = shape(batch) if shape else batch
-        (
-            out.coalesce(1)
-            .withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_ID)
-            .parquet(output_dir)
-        )
+        out = (shape(batch) if shape else batch).withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+        # A shuffle moves the finished rows into one file; merging partitions would pull the
+        # whole aggregation into one task.
+        _write_slot(out.repartition(1), batch_id, SNAPSHOT_SLOTS, output_dir)
 
     writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
     return _trigger(writer.foreachBatch(write), available_now).start()
@@ -113,50 +122,62 @@ def latest_snapshot(spark: SparkSession, output_dir: str) -> DataFrame:
     """The report of the latest committed batch of a snapshot sink."""
     stored = spark.read.parquet(output_dir)
     newest = stored.agg(F.max(BATCH_ID)).first()[0]
-    return stored.where(F.col(BATCH_ID) == newest).drop(BATCH_ID)
+    return stored.where(F.col(BATCH_ID) == newest).drop(BATCH_ID, SLOT)
 
 
 def run_changelog(
     result: DataFrame,
     changes_dir: str,
     checkpoint_dir: str,
+    keys: Sequence[str],
     available_now: bool = True,
     bounded: bool = False,
 ) -> StreamingQuery:
-    """Update mode: write each batch's changed rows under its batch id.
+    """Update mode: write each batch's changed rows, and every so often all current rows.
 
     ``bounded`` marks a result whose size has a fixed bound (routes, hours): each batch is
     then written as one file instead of one per state partition.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.coalesce(1) if bounded else batch
-        (
-            out.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_ID)
-            .parquet(changes_dir)
-        )
+        out = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+        if batch_id and batch_id % CHANGE_SLOTS == 0:
+            earlier = batch.sparkSession.read.schema(out.schema).parquet(changes_dir)
+            out = newest_rows(earlier.unionByName(out), keys)
+        _write_slot(out.repartition(1) if bounded else out, batch_id, CHANGE_SLOTS, changes_dir)
 
     writer = result.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
     return _trigger(writer.foreachBatch(write), available_now).start()
 
 
-def latest(spark: SparkSession, changes_dir: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def newest_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the row of the latest batch, with its batch id."""
+    values = [c for c in changes.columns if c not in (*keys, SLOT)]
+    newest = F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_newest")
+    return changes.groupBy(*keys).agg(newest).select(*keys, "_newest.*")
+
+
+def latest(spark: SparkSession, changes_dir: str, keys: Sequence[str]) -> DataFrame:
     """The current report from a changelog: per key, the row of the latest batch."""
-    changes = spark.read.parquet(changes_dir)
-    newest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_ID))
-    return changes.groupBy(*keys).agg(newest.alias("_v")).select(
-        *keys, *[F.col(f"_v.{v}").alias(v) for v in values]
-    )
+    return newest_rows(spark.read.parquet(changes_dir), keys).drop(BATCH_ID)
+
+
+def run_deliveries(
+    trips: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
+    """Store each batch of trips in the month-partitioned table as a delivery of its own."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_delivery(batch, table_dir, f"batch-{batch_id}")
+
+    writer = trips.writeStream.option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer.foreachBatch(write), available_now).start()
 
 
 def run_append_files(
     result: DataFrame,
     output_dir: str,
     checkpoint_dir: str,
-    partition_by: Sequence[str] = (),
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append mode into Parquet files, committed exactly once through the sink's log."""
@@ -165,8 +186,6 @@ def run_append_files(
         .format("parquet")
         .option("checkpointLocation", checkpoint_dir)
     )
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
     return _trigger(writer, available_now).start(output_dir)
 
 
@@ -231,12 +250,7 @@ def first_seen_rows(trips: DataFrame) -> DataFrame:
     return dedup_rows(trips)
 
 
-def for_ingest(trips: DataFrame) -> DataFrame:
-    return with_partition_columns(trips)
-
-
 DEMAND_KEYS = list(FEATURES)
-INGEST_PARTITIONS = list(PARTITION_COLUMNS)
 
 
 # DuckDB statements of the final results that have no batch twin, over a view ``trips``.
