@@ -142,7 +142,7 @@ def run_changelog(
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
         if batch_id and batch_id % CHANGE_SLOTS == 0:
-            earlier = batch.sparkSession.read.schema(out.schema).parquet(changes_dir)
+            earlier = batch.sparkSession.read.schema(out.schema).parquet(changes_dir).drop(SLOT)
             out = newest_rows(earlier.unionByName(out), keys)
         _write_slot(out.repartition(1) if bounded else out, batch_id, CHANGE_SLOTS, changes_dir)
 
