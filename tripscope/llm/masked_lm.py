@@ -156,7 +156,7 @@ def score(docs: DataFrame, frequent: np.ndarray, flat: np.ndarray) -> DataFrame:
                 part = own[a : a + 4_096]
                 likely[a : a + 4_096] = network.predict(context[a : a + 4_096])[1][np.arange(len(part)), part]
             sizes.append(np.bincount(text, minlength=len(column)))
-            sums.append(np.bincount(text, likely, len(column)))
+            sums.append(np.bincount(text, likely, len(column)).astype(np.float64))
         return pa.RecordBatch.from_arrays(
             [batch["doc_id"].cast(pa.int64()), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sums))],
             names=["doc_id", "n_tokens", "log_likelihood"],

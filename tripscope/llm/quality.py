@@ -107,7 +107,7 @@ def log_weights(docs: DataFrame, ratios: np.ndarray, bits: int = BUCKET_BITS) ->
             first, second, text = gram_buckets(*text_bytes(part["text"]), bits)
             one, other = shared.value[first], shared.value[second]
             ratio = np.where(np.abs(one) < np.abs(other), one, other)
-            weights.append(np.bincount(text, ratio, part.num_rows))
+            weights.append(np.bincount(text, ratio, part.num_rows).astype(np.float64))
             sizes.append(np.bincount(text, minlength=part.num_rows))
         return pa.RecordBatch.from_arrays(
             [batch["doc_id"].cast(pa.int64()), pa.array(np.concatenate(weights)), pa.array(np.concatenate(sizes))],
