@@ -7,7 +7,7 @@ import pytest
 from tests.conftest import assert_matches_sql, data_dir, duck
 from tripscope import catalog
 from tripscope.operators import cleaning
-from tripscope.plans import demand, ingest, jobs, profiles, quality, reports, zones
+from tripscope.plans import charges, demand, forecast, ingest, jobs, profiles, quality, reports, zones
 from tripscope.sources import checks, readers
 from tripscope.streaming import streams
 
@@ -38,6 +38,12 @@ CASES = {
     "unmatched_zone_trips": (catalog.unmatched_zone_trips, zones.UNMATCHED_ZONE_TRIPS_SQL),
     "tip_by_borough_pair": (catalog.tip_by_borough_pair, zones.TIP_BY_BOROUGH_PAIR_SQL),
     "pickups_by_borough_hour": (catalog.pickups_by_borough_hour, zones.PICKUPS_BY_BOROUGH_HOUR_SQL),
+    "speed_by_route_named": (catalog.speed_by_route_named, zones.SPEED_BY_ROUTE_NAMED_SQL),
+    "airport_trip_profile": (catalog.airport_trip_profile, zones.AIRPORT_TRIP_PROFILE_SQL),
+    "fare_per_mile_by_route": (catalog.fare_per_mile_by_route, profiles.FARE_PER_MILE_BY_ROUTE_SQL),
+    "zone_balance_by_hour": (catalog.zone_balance_by_hour, profiles.ZONE_BALANCE_BY_HOUR_SQL),
+    "charge_audit": (catalog.charge_audit, charges.CHARGE_AUDIT_SQL),
+    "zone_demand_forecast": (catalog.zone_demand_forecast, forecast.ZONE_DEMAND_FORECAST_SQL),
     "trip_analysis": (catalog.trip_analysis, jobs.TRIP_ANALYSIS_SQL),
     "tip_analysis": (catalog.tip_analysis, jobs.TIP_ANALYSIS_SQL),
     "fare_analysis": (catalog.fare_analysis, jobs.FARE_ANALYSIS_SQL),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripscope.functions.measures import with_trip_measures
 from tripscope.operators import cleaning
-from tripscope.plans import approx, demand, jobs, quality, zones
+from tripscope.plans import approx, charges, demand, forecast, jobs, quality, zones
 from tripscope.plans.ingest import load_by_month
 from tripscope.plans import profiles
 from tripscope.plans.reports import distance_fare_correlation_pairwise as _pairwise
@@ -267,6 +267,39 @@ def pickups_by_borough_hour(spark: SparkSession, folder: str) -> DataFrame:
     return zones.pickups_by_borough_hour(read_trips(spark, folder), read_zones(spark, folder))
 
 
+def speed_by_route_named(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and mean speed (mph) per directed route, with both zone names."""
+    return zones.speed_by_route_named(read_trips(spark, folder), read_zones(spark, folder))
+
+
+def airport_trip_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, mean fare, tip percentage and duration per hour, airport pickups against others."""
+    return zones.airport_trip_profile(read_trips(spark, folder), read_zones(spark, folder))
+
+
+# Balances, audits and forecasts.
+
+
+def fare_per_mile_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Median fare per mile per directed route."""
+    return profiles.fare_per_mile_by_route(read_trips(spark, folder))
+
+
+def zone_balance_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickups against drop-offs per zone and hour of day."""
+    return profiles.zone_balance_by_hour(read_trips(spark, folder))
+
+
+def charge_audit(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
+    """Totals against the sum of their parts, for both layouts; faulty trips are written apart."""
+    return charges.audit_charges(read_all_trips(spark, folder), _out(spark, output_dir, "faulty-charges"))
+
+
+def zone_demand_forecast(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
+    """Next week's hourly pickups per zone with the rule's past error; also written."""
+    return forecast.write_forecast(read_all_trips(spark, folder), _out(spark, output_dir, "forecast"))
+
+
 # Approximate statistics.
 
 

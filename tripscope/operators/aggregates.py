@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -62,3 +62,23 @@ def correlation_expr(xs: Column, ys: Column) -> Column:
 def mean_of_sums(total: Column, count: Column) -> Column:
     """Mean from a pre-aggregated sum and count; NULL when the count is zero."""
     return F.try_divide(total, count)
+
+
+def group_medians(df: DataFrame, keys: Sequence[str], value: Column, name: str, mean: str | None = None) -> DataFrame:
+    """The exact median of ``value`` per group, NULLs skipped; a group without values has NULL.
+
+    Equal values are counted first. Running counts over each group's distinct values, which
+    Spark sorts on disk if need be, then find the middle one or two. Unlike with an exact
+    percentile aggregate, no group's values have to fit in memory. ``mean`` adds the mean.
+    """
+    counted = df.groupBy(*keys, value.alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+    known = F.when(F.col("_value").isNotNull(), F.col("_rows")).otherwise(0)
+    group = Window.partitionBy(*keys)
+    rising = group.orderBy(F.col("_value").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    placed = counted.withColumns({"_known": known, "_upto": F.sum(known).over(rising), "_total": F.sum(known).over(group)})
+    middle = [
+        F.max(F.expr(f"IF(_upto - _known < (_total + {k}) DIV 2 AND (_total + {k}) DIV 2 <= _upto, _value, NULL)"))
+        for k in (1, 2)
+    ]
+    means = [mean_of_sums(F.sum(F.col("_value") * F.col("_known")), F.sum("_known")).alias(mean)] if mean else []
+    return placed.groupBy(*keys).agg(((middle[0] + middle[1]) / 2).alias(name), *means)

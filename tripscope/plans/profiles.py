@@ -13,9 +13,10 @@ from tripscope.functions.measures import (
     speed_mph,
     tip_percentage,
 )
+from tripscope.operators.aggregates import group_medians
 from tripscope.operators.cleaning import quarantine
 from tripscope.plans.reports import TRIP_MEASURES_SQL
-from tripscope.schema import DISTANCE, DO_ZONE, FARE, PU_ZONE
+from tripscope.schema import DISTANCE, DO_ZONE, DROPOFF, FARE, PU_ZONE
 
 TABLE = "table"
 CLEAN = "clean"
@@ -62,6 +63,28 @@ def route_profile(trips: DataFrame) -> DataFrame:
     )
 
 
+def fare_per_mile_by_route(trips: DataFrame) -> DataFrame:
+    """Median fare per mile per directed route; trips of no distance have none."""
+    per_mile = F.try_divide(F.col(FARE), F.col(DISTANCE))
+    return group_medians(trips, [PU_ZONE, DO_ZONE], per_mile, "median_fare_per_mile")
+
+
+def zone_balance_by_hour(trips: DataFrame) -> DataFrame:
+    """Pickups, drop-offs and their difference per zone and hour of day.
+
+    Each trip counts at its pickup and at its drop-off, in one pass over the trips.
+    """
+    def end(zone: str, hour: F.Column, pickups: int) -> F.Column:
+        return F.struct(
+            F.col(zone).alias("LocationID"), hour.alias("hour"), F.lit(pickups).alias("_pickup")
+        )
+
+    ends = trips.select(F.inline(F.array(end(PU_ZONE, hour_of_day(), 1), end(DO_ZONE, F.hour(DROPOFF), 0))))
+    return ends.groupBy("LocationID", "hour").agg(
+        F.sum("_pickup").alias("pickups"), F.sum(1 - F.col("_pickup")).alias("dropoffs")
+    ).withColumn("net_arrivals", F.col("dropoffs") - F.col("pickups"))
+
+
 def write_quarantine(trips: DataFrame, output_dir: str) -> DataFrame:
     """Write every trip once: usable ones to a clean folder, the others to a quarantine folder.
 
@@ -108,3 +131,14 @@ SELECT * EXCLUDE (k_hour, k_dayofweek, k_month, k_weekofyear, dur_s, m_tip, m_mi
   m_tip AS tip_percentage, k_hour AS hour, k_dayofweek AS dayofweek, k_month AS month,
   k_weekofyear AS weekofyear
 FROM measured"""
+FARE_PER_MILE_BY_ROUTE_SQL = """
+SELECT PULocationID, DOLocationID, median(fare_amount / nullif(trip_distance, 0)) AS median_fare_per_mile
+FROM trips GROUP BY 1, 2"""
+ZONE_BALANCE_BY_HOUR_SQL = """
+WITH ends AS (
+  SELECT PULocationID AS LocationID, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour, 1 AS p, 0 AS d FROM trips
+  UNION ALL SELECT DOLocationID, CAST(hour(tpep_dropoff_datetime) AS INTEGER), 0, 1 FROM trips
+)
+SELECT LocationID, hour, CAST(sum(p) AS BIGINT) AS pickups, CAST(sum(d) AS BIGINT) AS dropoffs,
+  CAST(sum(d) - sum(p) AS BIGINT) AS net_arrivals
+FROM ends GROUP BY 1, 2"""

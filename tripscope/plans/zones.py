@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripscope.functions.measures import duration_minutes, hour_of_day, tip_percentage
-from tripscope.operators.aggregates import top_k_counts
+from tripscope.functions.measures import duration_minutes, hour_of_day, speed_mph, tip_percentage
+from tripscope.operators.aggregates import group_medians, mean_of_sums, top_k_counts
 from tripscope.operators.lookup import bounded_broadcast
 from tripscope.schema import DO_ZONE, FARE, PU_ZONE
 
 UNKNOWN_BOROUGH = "Unknown"
+AIRPORTS = "Airports"
 
 
 def top_pickup_zones_named(trips: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
@@ -111,6 +112,34 @@ def pickups_by_borough_hour(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def speed_by_route_named(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Median and mean speed (mph) per directed route, with both zone names as stored."""
+    routes = group_medians(trips, [PU_ZONE, DO_ZONE], speed_mph(), "median_speed", mean="average_speed")
+    names = bounded_broadcast(zones.select("LocationID", "Zone"))
+    pu = names.select(F.col("LocationID").alias("_pu"), F.col("Zone").alias("pickup_zone"))
+    do = names.select(F.col("LocationID").alias("_do"), F.col("Zone").alias("dropoff_zone"))
+    named = routes.join(pu, routes[PU_ZONE] == pu["_pu"], "left").join(do, routes[DO_ZONE] == do["_do"], "left")
+    return named.select(PU_ZONE, DO_ZONE, "pickup_zone", "dropoff_zone", "median_speed", "average_speed")
+
+
+def airport_trip_profile(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and mean fare, tip percentage and duration per hour, airport pickups apart."""
+    measures = {
+        "average_fare": F.col(FARE), "average_tip_percentage": tip_percentage(),
+        "average_trip_time_in_minutes": duration_minutes(),
+    }
+    parts = [part for name, m in measures.items() for part in (F.sum(m).alias(f"{name}_sum"), F.count(m).alias(f"{name}_n"))]
+    per_zone = trips.groupBy(PU_ZONE, hour_of_day().alias("hour")).agg(F.count(F.lit(1)).alias("n"), *parts)
+    airports = bounded_broadcast(
+        zones.where(F.col("service_zone") == AIRPORTS).select(F.col("LocationID").alias("_airport")).distinct()
+    )
+    sided = per_zone.join(airports, per_zone[PU_ZONE] == airports["_airport"], "left")
+    return sided.groupBy(F.col("_airport").isNotNull().alias("airport_pickup"), "hour").agg(
+        F.sum("n").alias("trips"),
+        *[mean_of_sums(F.sum(f"{name}_sum"), F.sum(f"{name}_n")).alias(name) for name in measures],
+    )
+
+
 # DuckDB statements of the zone reports, over views ``trips`` and ``zones``.
 TOP_PICKUP_ZONES_NAMED_SQL = """
 WITH top AS (SELECT PULocationID, count(*) AS count FROM trips GROUP BY 1
@@ -144,3 +173,22 @@ SELECT z.Borough AS pickup_borough, CAST(hour(t.tpep_pickup_datetime) AS INTEGER
     AS average_trip_time_in_minutes
 FROM trips t LEFT JOIN zones z ON z.LocationID = t.PULocationID
 GROUP BY 1, 2"""
+SPEED_BY_ROUTE_NAMED_SQL = """
+WITH speeds AS (
+  SELECT PULocationID, DOLocationID, trip_distance / nullif(CAST(epoch_us(tpep_dropoff_datetime) // 1000000
+    - epoch_us(tpep_pickup_datetime) // 1000000 AS DOUBLE) / 3600, 0) AS speed
+  FROM trips
+), routes AS (
+  SELECT PULocationID, DOLocationID, median(speed) AS median_speed, avg(speed) AS average_speed
+  FROM speeds GROUP BY 1, 2
+)
+SELECT r.PULocationID, r.DOLocationID, pz.Zone AS pickup_zone, dz.Zone AS dropoff_zone, median_speed, average_speed
+FROM routes r LEFT JOIN zones pz ON pz.LocationID = r.PULocationID
+LEFT JOIN zones dz ON dz.LocationID = r.DOLocationID"""
+AIRPORT_TRIP_PROFILE_SQL = """
+SELECT coalesce(z.service_zone = 'Airports', false) AS airport_pickup,
+  CAST(hour(t.tpep_pickup_datetime) AS INTEGER) AS hour, count(*) AS trips, avg(t.fare_amount) AS average_fare,
+  avg(t.tip_amount / nullif(t.fare_amount, 0) * 100) AS average_tip_percentage,
+  avg(CAST(epoch_us(t.tpep_dropoff_datetime) // 1000000 - epoch_us(t.tpep_pickup_datetime) // 1000000 AS DOUBLE) / 60)
+    AS average_trip_time_in_minutes
+FROM trips t LEFT JOIN zones z ON z.LocationID = t.PULocationID GROUP BY 1, 2"""
