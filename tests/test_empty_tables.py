@@ -12,6 +12,7 @@ from tripscope.sources.readers import read_table, table_path
 RAISES = {
     "demand_fit", "demand_predictions", "demand_metrics", "demand_fit_repeatable",
     "demand_metrics_repeatable", "demand_prediction", "score_with_saved_model", "run_all_jobs",
+    "trip_duration_model",
 }
 SINGLE_ROW = {"distance_fare_correlation", "distance_fare_correlation_pairwise"}
 FIXED_ROWS = {"check_trip_columns": 18, "trip_quality_profile": 20, "run_named_job": 5,

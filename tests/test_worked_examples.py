@@ -5,13 +5,16 @@ The trips are made up for the tests.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tripscope import catalog
-from tripscope.plans import demand, profiles, quality, zones
+from tripscope.plans import demand, durations, profiles, quality, zones
+from tripscope.plans.charges import audit_charges
+from tripscope.plans.forecast import zone_demand_forecast
 from tripscope.plans.quality import quality_profile
 from tripscope.plans.reports import REPORTS
 from tripscope.schema import DISTANCE, DO_ZONE, DROPOFF, FARE, PASSENGERS, PICKUP, PU_ZONE, TOTAL, TRIP_SCHEMA
@@ -122,3 +125,43 @@ def test_fits_leave_no_cells_behind(spark):
     for name in ("demand_fit", "demand_metrics", "demand_fit_repeatable", "demand_metrics_repeatable"):
         assert getattr(catalog, name)(spark, data_dir("sf0.001")).count() > 0
     assert stored() == before
+
+
+def test_medians_balance_and_airports(trips, lookup):
+    named = rows(zones.speed_by_route_named(trips, lookup), PU_ZONE, DO_ZONE)
+    assert named == [(1, 2, "Airport", "Old Town", 30.0, 30.0), (1, 3, "Airport", None, 10.0, 10.0), (3, 1, None, "Airport", None, None)]
+    assert rows(profiles.fare_per_mile_by_route(trips), PU_ZONE, DO_ZONE) == [(1, 2, 3.0), (1, 3, 2.0), (3, 1, 0.0)]
+    assert rows(profiles.zone_balance_by_hour(trips), "LocationID", "hour") == [
+        (1, 8, 3, 0, -3), (1, 9, 0, 1, 1), (2, 8, 0, 2, 2), (3, 8, 0, 1, 1), (3, 9, 1, 0, -1)]
+    airports = lookup.replace({"A": "Airports"}, subset="service_zone")
+    assert rows(zones.airport_trip_profile(trips, airports), "airport_pickup") == [
+        (False, 9, 1, 0.0, None, 0.0), (True, 8, 3, pytest.approx(70 / 3), 10.0, 25.0)]
+
+
+def test_charges(trips, scratch):
+    whole = trips.fillna(0.0).withColumn(TOTAL, F.expr(f"{TOTAL} + IF({PU_ZONE} = 3, 0.25, 0)"))
+    counts = audit_charges(whole.withColumn("extra", F.expr(f"IF({DO_ZONE} = 3, NULL, extra)")), scratch)
+    assert rows(counts, "difference_cents") == [(0, None, 1), (0, 0, 2), (0, 25, 1)]
+    assert [r.difference_cents for r in trips.sparkSession.read.parquet(scratch).collect()] == [25]
+
+
+def test_forecast(spark):
+    # Ten weeks of history; zone 1 has as many trips each Tuesday at 8 as the week's number.
+    first, start = datetime(2022, 1, 1), datetime(2022, 3, 12)
+    pickups = [(datetime(2022, 1, 4, 8, 30) + timedelta(weeks=week), 1) for week in range(10) for _ in range(week + 1)]
+    found = zone_demand_forecast(spark.createDataFrame(pickups, f"{PICKUP} TIMESTAMP_NTZ, {PU_ZONE} BIGINT"), first, start)
+    assert found.count() == 168 and found.where("forecast > 0").count() == 1
+    # Weeks 3 to 10 average 6.5; the rule was 4.5 too low for weeks 9 and 10.
+    assert tuple(found.where("forecast > 0").first()) == (1, datetime(2022, 3, 15, 8), 6.5, 4.5)
+
+
+def test_saved_durations_predict_again(spark, scratch):
+    found = catalog.trip_duration_model(spark, data_dir("sf0.01"), model_dir=scratch)
+    assert found.where("prediction IS NULL").count() == 0
+    assert found.groupBy(PU_ZONE, DO_ZONE).agg(F.count_distinct("prediction").alias("n")).where("n > 1").count() == 0
+    again = durations.predict(durations.load(spark, scratch), found.drop("prediction"))
+    assert again.exceptAll(found).count() == 0
+    overall = durations.load(spark, scratch).where("level = 3").first().minutes
+    error = lambda guess: F.avg((F.col(durations.MINUTES) - guess) ** 2)
+    model, mean = found.agg(error(F.col("prediction")), error(F.lit(overall))).first()
+    assert model < 0.9 * mean

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripscope.functions.measures import with_trip_measures
 from tripscope.operators import cleaning
-from tripscope.plans import approx, charges, demand, forecast, jobs, quality, zones
+from tripscope.plans import approx, charges, demand, durations, forecast, jobs, quality, zones
 from tripscope.plans.ingest import load_by_month
 from tripscope.plans import profiles
 from tripscope.plans.reports import distance_fare_correlation_pairwise as _pairwise
@@ -300,6 +300,11 @@ def zone_demand_forecast(spark: SparkSession, folder: str, output_dir=None) -> D
     return forecast.write_forecast(read_all_trips(spark, folder), _out(spark, output_dir, "forecast"))
 
 
+def trip_duration_model(spark: SparkSession, folder: str, model_dir=None, cutoff=durations.CUTOFF) -> DataFrame:
+    """Durations of later trips, predicted by a saved model of the trips before ``cutoff``."""
+    return durations.held_out_predictions(read_trips(spark, folder), _out(spark, model_dir, "durations"), cutoff)
+
+
 # Approximate statistics.
 
 
