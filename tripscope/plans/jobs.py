@@ -22,7 +22,7 @@ from tripscope.plans.reports import JOB_REPORTS, REPORT_SQL, REPORTS, long_form_
 from tripscope.schema import PICKUP
 from tripscope.sources.checks import require_trip_columns
 from tripscope.sources.readers import READ_TRIP_FILES_SQL, read_trip_input
-from tripscope.sources.sinks import remove_stored, save_model, write_csv, write_single_csv
+from tripscope.sources.sinks import materialize, remove_stored, save_model, write_csv, write_single_csv
 
 METRICS_OUTPUT = "5_metrics.csv"
 MODEL_OUTPUT = "5_lr_model"
@@ -34,12 +34,12 @@ WRITTEN_SCHEMA = T.StructType(
 
 
 def write_report(trips: DataFrame, name: str, output_dir: str) -> DataFrame:
-    """Compute one report, write it to its folder as one ordered CSV part, and read that back."""
+    """Compute one report, write it to its folder as one ordered CSV part, and return its rows."""
     spec = next(spec for spec in REPORTS if spec.name == name)
-    rows = report(trips, name)
-    path = f"{output_dir.rstrip('/')}/{spec.output}"
-    write_single_csv(rows, path, spec.order_columns())
-    return trips.sparkSession.read.schema(rows.schema).option("header", "true").csv(path)
+    order = spec.order_columns()
+    rows = materialize(report(trips, name), "report")
+    write_single_csv(rows, f"{output_dir.rstrip('/')}/{spec.output}", order)
+    return rows.orderBy(*order) if order else rows
 
 
 def run_report_job(trips: DataFrame, job: str, output_dir: str) -> tuple[DataFrame, dict]:

@@ -41,9 +41,10 @@ def _snapshot(spark, trips, name, work_dir, build, shape=None):
     folders = StreamFolders(spark, name, work_dir)
     result = build(trips)
     streams.run_snapshot(result, folders.output, folders.checkpoint, shape=shape).awaitTermination()
+    schema = (shape(result) if shape else result).schema
     if not path_exists(spark, folders.output):
-        return spark.createDataFrame([], (shape(result) if shape else result).schema)
-    return streams.latest_snapshot(spark, folders.output)
+        return spark.createDataFrame([], schema)
+    return streams.latest_snapshot(spark, folders.output, schema)
 
 
 def _changelog(spark, trips, name, work_dir, build, keys, bounded=False):
@@ -52,7 +53,7 @@ def _changelog(spark, trips, name, work_dir, build, keys, bounded=False):
     streams.run_changelog(result, folders.output, folders.checkpoint, keys, bounded=bounded).awaitTermination()
     if not path_exists(spark, folders.output):
         return spark.createDataFrame([], result.schema)
-    return streams.latest(spark, folders.output, keys)
+    return streams.latest(spark, folders.output, keys, result.schema)
 
 
 def _files(spark, trips, name, work_dir, build):

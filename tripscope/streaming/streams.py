@@ -118,11 +118,17 @@ def run_snapshot(
     return _trigger(writer.foreachBatch(write), available_now).start()
 
 
-def latest_snapshot(spark: SparkSession, output_dir: str) -> DataFrame:
+def stored_batches(spark: SparkSession, output_dir: str, schema: T.StructType) -> DataFrame:
+    """Rows of a sink with their batch id; ``schema`` is given, as batches may hold no rows."""
+    stored = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
+    return spark.read.schema(stored).parquet(output_dir).drop(SLOT)
+
+
+def latest_snapshot(spark: SparkSession, output_dir: str, schema: T.StructType) -> DataFrame:
     """The report of the latest committed batch of a snapshot sink."""
-    stored = spark.read.parquet(output_dir)
+    stored = stored_batches(spark, output_dir, schema)
     newest = stored.agg(F.max(BATCH_ID)).first()[0]
-    return stored.where(F.col(BATCH_ID) == newest).drop(BATCH_ID, SLOT)
+    return stored.where(F.col(BATCH_ID) == newest).drop(BATCH_ID)
 
 
 def run_changelog(
@@ -142,7 +148,7 @@ def run_changelog(
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
         if batch_id and batch_id % CHANGE_SLOTS == 0:
-            earlier = batch.sparkSession.read.schema(out.schema).parquet(changes_dir).drop(SLOT)
+            earlier = stored_batches(batch.sparkSession, changes_dir, batch.schema)
             out = newest_rows(earlier.unionByName(out), keys)
         _write_slot(out.repartition(1) if bounded else out, batch_id, CHANGE_SLOTS, changes_dir)
 
@@ -152,14 +158,14 @@ def run_changelog(
 
 def newest_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the row of the latest batch, with its batch id."""
-    values = [c for c in changes.columns if c not in (*keys, SLOT)]
+    values = [c for c in changes.columns if c not in keys]
     newest = F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_newest")
     return changes.groupBy(*keys).agg(newest).select(*keys, "_newest.*")
 
 
-def latest(spark: SparkSession, changes_dir: str, keys: Sequence[str]) -> DataFrame:
+def latest(spark: SparkSession, changes_dir: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
     """The current report from a changelog: per key, the row of the latest batch."""
-    return newest_rows(spark.read.parquet(changes_dir), keys).drop(BATCH_ID)
+    return newest_rows(stored_batches(spark, changes_dir, schema), keys).drop(BATCH_ID)
 
 
 def run_deliveries(
