@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripscope.llm.common import read_documents
+from tripscope.operators.lookup import bounded_broadcast
 from tripscope.sources.sinks import shared_work_dir
 
 BLOCK = 1024
@@ -223,7 +224,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         files.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
         .select("shard", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("shard_start"))
     )
-    return decoded.join(shards, "shard").select(
+    return decoded.join(bounded_broadcast(shards), "shard").select(
         "doc_id", (F.col("shard_start") + F.col("start_in_shard")).alias("start"), "n_tokens", "ids"
     )
 
