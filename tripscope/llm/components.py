@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripscope.sources.sinks import materialize_at, remove_stored, shared_work_dir
+from tripscope.sources.sinks import materialize, materialize_at, remove_stored, shared_work_dir
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     digest = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "lower"))).first()
     while digest[0]:
         both = edges.union(edges.select("lower", "node"))
-        roots = both.groupBy("node").agg(F.least(F.min("lower"), "node").alias("root"))
+        # Roots are stored before they meet the links, so that Spark can split a hub's links.
+        roots = materialize(both.groupBy("node").agg(F.least(F.min("lower"), "node").alias("root")), "roots")
         up = (
             both.join(roots, "node").where("lower > node")
             .select(F.col("lower").alias("node"), F.col("root").alias("lower")).distinct()

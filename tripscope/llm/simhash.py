@@ -122,9 +122,9 @@ def near_duplicate_groups(
         "classes",
     )
     ids = members.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    return prints.join(members.join(ids, "group").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
-    )
+    # Stored before the join, so that Spark can split the rows of a frequent fingerprint there.
+    found = materialize(members.join(ids, "group").select("fingerprint", "component_id"), "groups")
+    return prints.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_duplicates(
