@@ -83,9 +83,9 @@ def gram_counts(docs: DataFrame, bits: int = BUCKET_BITS) -> DataFrame:
 
 def log_ratios(counts: DataFrame, bits: int = BUCKET_BITS) -> np.ndarray:
     """Log ratio of the target and raw models per bucket: ``2 ** bits`` numbers for each table."""
-    rows = counts.toPandas()
+    buckets, *found = (column.to_numpy() for column in counts.toArrow().columns)
     raw, target = np.zeros(2 << bits), np.zeros(2 << bits)
-    raw[rows["bucket"]], target[rows["bucket"]] = rows["raw"], rows["target"]
+    raw[buckets], target[buckets] = found
     expected = raw * (target.sum() / max(raw.sum(), 1))
     ratio = np.log((target + SMOOTHING) / (expected + SMOOTHING))
     error = np.sqrt(1 / (target + SMOOTHING) + 1 / (expected + SMOOTHING))
