@@ -27,8 +27,6 @@ GRAM_BYTES = 128
 DOCUMENTS_AT_ONCE = 256
 # Most different surroundings of one anchor that are compared in one piece.
 PIECE = 4_096
-# Most documents whose findings are sent to all tasks for another look at their texts.
-BROADCAST_DOCUMENTS = 200_000
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 POSITION_BITS = np.uint64(28)
 NONE = np.uint64(2**64 - 1)
@@ -194,7 +192,7 @@ def surroundings(rows: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     per_text = materialize(wanted.groupBy("key", "content").agg(places), "anchor-places")
     text = F.encode("text", "UTF-8")
     return (
-        rows.join(bounded_broadcast(per_text, BROADCAST_DOCUMENTS), ["key", "content"])
+        rows.join(per_text, ["key", "content"])
         .select("key", "content", text.alias("bytes"), F.explode("places").alias("p"))
         .select(
             "key", "content", "p.gram", "p.large", "p.first", (F.col("p.anchor") - F.col("p.first")).alias("before"),
@@ -206,9 +204,13 @@ def surroundings(rows: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 def repeated_spans(rows: DataFrame, length: int = PASSAGE_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
     """Spans (``start``, ``end``) of ``rows`` that repeated passages cover; spans may overlap."""
     found = materialize(anchors(rows, length, gram), "anchors")
-    grams = found.groupBy("gram").agg(
-        F.count("*").alias("places"), (F.min("around") != F.max("around")).alias("mixed")
-    ).where("places > 1")
+    # Stored before the join, so that Spark can split the rows of a frequent gram there.
+    grams = materialize(
+        found.groupBy("gram").agg(
+            F.count("*").alias("places"), (F.min("around") != F.max("around")).alias("mixed")
+        ).where("places > 1"),
+        "grams",
+    )
     shared = materialize(found.join(grams.drop("places"), "gram"), "shared-anchors")
     mixed = shared.where("mixed")
     kinds = materialize(
@@ -267,7 +269,7 @@ def without_repeats(docs: DataFrame, length: int = PASSAGE_BYTES, gram: int = GR
 
     joined = docs.select(
         "doc_id", text.alias("text"), row_key("doc_id").alias("key"), F.xxhash64(text).alias("content")
-    ).join(bounded_broadcast(per_text, BROADCAST_DOCUMENTS), ["key", "content"], "left")
+    ).join(per_text, ["key", "content"], "left")
     return per_batch(
         joined.select("doc_id", "text", "spans"), cut,
         "doc_id BIGINT, n_bytes BIGINT, removed ARRAY<STRUCT<start: INT, end: INT>>, kept BINARY",
