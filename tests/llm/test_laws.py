@@ -115,6 +115,20 @@ def test_network_predicts_held_out_text_better_than_frequencies(spark):
     assert mean > (shares[shares > 0] * np.log(shares[shares > 0])).sum() + 0.5
 
 
+def test_rare_words_score_lower_than_common_ones_of_their_class(spark):
+    rng = random.Random(12)
+    frequent = [f"w{n}" for n in range(masked_lm.FREQUENT_TOKENS)]
+    known = np.sort(masked_lm.token_hashes(*masked_lm.text_bytes(pa.array([" ".join(frequent)])))[0])
+    tokens = masked_lm.token_hashes(*masked_lm.text_bytes(pa.array(["common " + " ".join(f"x{n}" for n in range(999))])))[0]
+    classes = masked_lm.token_classes(tokens, known)
+    rare = f"x{np.flatnonzero(classes[1:] == classes[0])[0]}"
+    texts = [" ".join(rng.sample(frequent, len(frequent))) for _ in range(30)]
+    texts += [f"w1 {word} w2 {word}" for word in ["common"] * 10 + [rare]]
+    found = {r.doc_id: r.log_likelihood for r in masked_lm.score_documents(table(spark, texts)).collect()}
+    assert found[30] == found[39]
+    assert found[39] - found[40] == pytest.approx(2 * np.log(20 / 2), abs=1e-4)
+
+
 @pytest.mark.parametrize("expression,names,score", [
     ("MIT OR (Apache-2.0 WITH LLVM-exception AND GPL-2.0)", {"mit", "apache-2.0", "gpl-2.0"}, 1.0),
     ("MIT AND GPL-3.0-only */", {"mit", "gpl-3.0-only"}, 0.4),

@@ -3,9 +3,10 @@
 A small network predicts each token from the two tokens before and the two after it. The sum
 of the logarithms of these conditional probabilities, the pseudo-likelihood, scores a text.
 Tokens are words and runs of punctuation: frequent ones have classes of their own, found by
-counting all tokens of the corpus, and the rest share classes by their hash. The network is
-trained in numpy by every task on its own part of the corpus; after each round the tasks'
-parameters are averaged.
+counting all tokens of the corpus, and the rest share classes by their hash. The probability of
+a token is that of its class times the token's share of the class in the whole corpus, so a rare
+word scores lower than a common one. The network is trained in numpy by every task on its own
+part of the corpus; after each round the tasks' parameters are averaged.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ TARGETS_AT_ONCE = 1_024
 LEARNING_RATE = 0.1
 DOCUMENTS_AT_ONCE = 256
 SEED = 11
+# Shares of tokens are summed as whole numbers of this unit, so that the order of rows does not matter.
+LOG_UNIT = 2.0**-26
 
 
 class WindowNetwork:
@@ -85,17 +88,22 @@ def windows(column: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndar
     """Neighbours' classes, own class and text of every token; an edge of a text has the last class."""
     tokens, text = token_hashes(*text_bytes(column))
     own = token_classes(tokens, frequent)
+    return neighbour_classes(own, text, frequent), own, text
+
+
+def neighbour_classes(own: np.ndarray, text: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The classes of every token's neighbours, from the classes and texts of all tokens."""
     context = np.full((len(own), len(NEIGHBOURS)), len(frequent) + SHARED_CLASSES)
     for k, step in enumerate(NEIGHBOURS):
         here = slice(max(0, -step), len(own) - max(0, step))
         there = slice(max(0, step), len(own) - max(0, -step))
         same = text[here] == text[there]
         context[here, k][same] = own[there][same]
-    return context, own, text
+    return context
 
 
-def frequent_tokens(docs: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent tokens of all texts, sorted."""
+def token_counts(docs: DataFrame) -> DataFrame:
+    """(``token``, ``count``): how often each token hash comes in all texts."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [
@@ -105,8 +113,14 @@ def frequent_tokens(docs: DataFrame) -> np.ndarray:
         tokens, counts = np.unique(np.concatenate(found), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(counts)], names=["token", "count"])
 
-    counted = per_batch(docs.select("text"), run, "token BIGINT, count BIGINT").groupBy("token").agg(F.sum("count").alias("count"))
-    rows = counted.orderBy(F.desc("count"), "token").limit(FREQUENT_TOKENS).collect()
+    counted = per_batch(docs.select("text"), run, "token BIGINT, count BIGINT")
+    return counted.groupBy("token").agg(F.sum("count").alias("count"))
+
+
+def frequent_tokens(docs: DataFrame, counts: DataFrame | None = None) -> np.ndarray:
+    """Hashes of the most frequent tokens of all texts, sorted; ``counts`` are their counts, if known."""
+    counts = token_counts(docs) if counts is None else counts
+    rows = counts.orderBy(F.desc("count"), "token").limit(FREQUENT_TOKENS).collect()
     return np.sort(np.array([row["token"] for row in rows], np.int64).view(np.uint64))
 
 
@@ -141,28 +155,66 @@ def train(docs: DataFrame, frequent: np.ndarray, rounds: int = ROUNDS) -> np.nda
     return flat
 
 
+def rare_tokens(tokens: np.ndarray, text: np.ndarray, rare: np.ndarray, texts: int) -> pa.Array:
+    """For each text, its distinct tokens among the ``rare`` ones and how often each comes."""
+    tokens, text = tokens[rare], text[rare]
+    order = np.lexsort((tokens, text))
+    tokens, text = tokens[order], text[order]
+    first = np.flatnonzero(np.diff(tokens, prepend=0).astype(bool) | (np.diff(text, prepend=-1) > 0))
+    times = np.diff(first, append=len(tokens))
+    pairs = pa.StructArray.from_arrays([pa.array(tokens[first].view(np.int64)), pa.array(times)], names=["token", "times"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text[first], np.arange(texts + 1)).astype(np.int32)), pairs)
+
+
 def score(docs: DataFrame, frequent: np.ndarray, flat: np.ndarray) -> DataFrame:
-    """(``doc_id``, ``n_tokens``, ``log_likelihood``) of each document under a trained network."""
+    """(``doc_id``, ``n_tokens``, ``log_likelihood``, ``rare``) of each document under a trained network.
+
+    The likelihood is that of the tokens' classes. ``rare`` has the tokens that share a class.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(flat)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         network = WindowNetwork(len(frequent) + SHARED_CLASSES, shared.value)
-        sizes, sums = [], []
+        sizes, sums, rare = [], [], []
         for k in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
             column = batch["text"][k : k + DOCUMENTS_AT_ONCE]
-            context, own, text = windows(column, frequent)
+            tokens, text = token_hashes(*text_bytes(column))
+            own = token_classes(tokens, frequent)
+            context = neighbour_classes(own, text, frequent)
             likely = np.zeros(len(own))
             for a in range(0, len(own), 4_096):
                 part = own[a : a + 4_096]
                 likely[a : a + 4_096] = network.predict(context[a : a + 4_096])[1][np.arange(len(part)), part]
             sizes.append(np.bincount(text, minlength=len(column)))
             sums.append(np.bincount(text, likely, len(column)).astype(np.float64))
+            rare.append(rare_tokens(tokens, text, own >= len(frequent), len(column)))
         return pa.RecordBatch.from_arrays(
-            [batch["doc_id"].cast(pa.int64()), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sums))],
-            names=["doc_id", "n_tokens", "log_likelihood"],
+            [batch["doc_id"].cast(pa.int64()), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sums)), pa.concat_arrays(rare)],
+            names=["doc_id", "n_tokens", "log_likelihood", "rare"],
         )
 
-    return per_batch(docs.select("doc_id", "text"), run, "doc_id BIGINT, n_tokens BIGINT, log_likelihood DOUBLE")
+    schema = "doc_id BIGINT, n_tokens BIGINT, log_likelihood DOUBLE, rare ARRAY<STRUCT<token: BIGINT, times: BIGINT>>"
+    return per_batch(docs.select("doc_id", "text"), run, schema)
+
+
+def with_token_shares(scored: DataFrame, counts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """Add to each ``log_likelihood`` the log of every token's share of its class.
+
+    Each class keeps one count for tokens that ``counts`` lacks, which is the share of such a token.
+    """
+    shared_class = (F.shiftrightunsigned("token", 40) % SHARED_CLASSES).alias("class")
+    rare = counts.where(~F.col("token").isin(frequent.view(np.int64).tolist()))
+    totals = dict(rare.groupBy(shared_class).agg(F.sum("count") + 1).collect())
+    total = F.element_at(F.array(*[F.lit(totals.get(k, 1)) for k in range(SHARED_CLASSES)]), shared_class.cast("int") + 1)
+    # Stored, so that the numbers of the rows stay the same in both uses.
+    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
+    share = F.log(F.coalesce("count", F.lit(1)) / total)
+    shares = (
+        scored.select("row", F.inline("rare")).join(rare, "token", "left")
+        .groupBy("row").agg(F.sum(F.round(F.col("times") * share / LOG_UNIT).cast("long")).alias("shares"))
+    )
+    likelihood = F.col("log_likelihood") + F.coalesce("shares", F.lit(0)) * LOG_UNIT
+    return scored.join(shares, "row", "left").select("doc_id", "n_tokens", likelihood.alias("log_likelihood"))
 
 
 def score_documents(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -171,8 +223,9 @@ def score_documents(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     NULL, empty and blank texts have no tokens, log likelihood 0 and no mean. Equal texts
     have equal scores. An empty table gives no rows.
     """
-    frequent = frequent_tokens(docs)
-    scored = score(docs, frequent, train(docs, frequent, rounds))
+    counts = materialize(token_counts(docs), "token-counts")
+    frequent = frequent_tokens(docs, counts)
+    scored = with_token_shares(score(docs, frequent, train(docs, frequent, rounds)), counts, frequent)
     mean = F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens"))
     return scored.withColumn("mean_log_likelihood", mean)
 
