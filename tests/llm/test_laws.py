@@ -115,6 +115,15 @@ def test_network_predicts_held_out_text_better_than_frequencies(spark):
     assert mean > (shares[shares > 0] * np.log(shares[shares > 0])).sum() + 0.5
 
 
+def test_every_token_is_a_training_target(spark):
+    text = "a b c d e f g h"
+    frequent = np.sort(masked_lm.token_hashes(*masked_lm.text_bytes(pa.array([text])))[0])
+    flat = masked_lm.train(table(spark, [text] * 2_000), frequent)
+    bias = masked_lm.WindowNetwork(len(frequent) + masked_lm.SHARED_CLASSES, flat).bias
+    # A class gains only as a target.
+    assert bias[: len(frequent)].min() > 0 > bias[len(frequent) :].max()
+
+
 def test_rare_words_score_lower_than_common_ones_of_their_class(spark):
     rng = random.Random(12)
     frequent = [f"w{n}" for n in range(masked_lm.FREQUENT_TOKENS)]

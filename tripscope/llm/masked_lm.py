@@ -6,7 +6,8 @@ Tokens are words and runs of punctuation: frequent ones have classes of their ow
 counting all tokens of the corpus, and the rest share classes by their hash. The probability of
 a token is that of its class times the token's share of the class in the whole corpus, so a rare
 word scores lower than a common one. The network is trained in numpy by every task on its own
-part of the corpus; after each round the tasks' parameters are averaged.
+part of the corpus, with every token as a target in every round; after each round the tasks'
+parameters are averaged.
 """
 
 from __future__ import annotations
@@ -26,8 +27,6 @@ SHARED_CLASSES = 64
 HIDDEN = 16
 NEIGHBOURS = (-2, -1, 1, 2)
 ROUNDS = 2
-# Of each text, every so many-th token is a training target; all of its tokens are context.
-TRAIN_EVERY = 8
 TARGETS_AT_ONCE = 1_024
 LEARNING_RATE = 0.1
 DOCUMENTS_AT_ONCE = 256
@@ -50,26 +49,33 @@ class WindowNetwork:
         )
         self.squares = np.full(len(self.flat), 1e-4, np.float32)
 
-    def predict(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values, and the log probability of every class, for each row of neighbours."""
-        summed = self.shift + sum(self.embeddings[k][context[:, k]] for k in range(len(NEIGHBOURS)))
-        hidden = np.tanh(summed)
-        scores = hidden @ self.output + self.bias
+    def forward(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hidden values, and the scores of all classes, at most 0, for each row of neighbours."""
+        hidden = np.tanh(self.shift + sum(self.embeddings[k].take(context[:, k], axis=0) for k in range(len(NEIGHBOURS))))
+        scores = hidden @ self.output
+        scores += self.bias
         scores -= scores.max(axis=1, keepdims=True)
-        return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        return hidden, scores
+
+    def log_probability(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Log probability of each row's ``target`` class."""
+        scores = self.forward(context)[1]
+        chosen = scores[np.arange(len(target)), target]
+        return chosen - np.log(np.exp(scores, out=scores).sum(axis=1))
 
     def learn(self, context: np.ndarray, target: np.ndarray) -> None:
         """One step of gradient descent with a rate per parameter (Adagrad)."""
-        hidden, scores = self.predict(context)
-        error = np.exp(scores)
-        error[np.arange(len(target)), target] -= 1
-        error /= len(target)
+        hidden, error = self.forward(context)
+        np.exp(error, out=error)
+        error /= error.sum(axis=1, keepdims=True) * np.float32(len(target))
+        error[np.arange(len(target)), target] -= np.float32(1 / len(target))
         back = (error @ self.output.T) * (1 - hidden * hidden)
-        embeddings = np.zeros(self.shapes[0], np.float32)
-        for k in range(len(NEIGHBOURS)):
-            np.add.at(embeddings[k], context[:, k], back)
+        added, size = back.astype(np.float64).ravel(), self.embeddings[0].size
+        embeddings = [
+            np.bincount((context[:, k, None] * HIDDEN + np.arange(HIDDEN)).ravel(), added, size) for k in range(len(NEIGHBOURS))
+        ]
         gradient = np.concatenate(
-            [embeddings.ravel(), back.sum(axis=0), (hidden.T @ error).ravel(), error.sum(axis=0)]
+            [*embeddings, back.sum(axis=0), (hidden.T @ error).ravel(), error.sum(axis=0)], dtype=np.float32
         )
         self.squares += gradient * gradient
         self.flat -= LEARNING_RATE * gradient / np.sqrt(self.squares)
@@ -136,7 +142,6 @@ def train(docs: DataFrame, frequent: np.ndarray, rounds: int = ROUNDS) -> np.nda
             for batch in batches:
                 for k in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
                     context, own, _ = windows(batch["text"][k : k + DOCUMENTS_AT_ONCE], frequent)
-                    context, own = context[seen % TRAIN_EVERY :: TRAIN_EVERY], own[seen % TRAIN_EVERY :: TRAIN_EVERY]
                     for a in range(0, len(own), TARGETS_AT_ONCE):
                         network.learn(context[a : a + TARGETS_AT_ONCE], own[a : a + TARGETS_AT_ONCE])
                     seen += len(own)
@@ -183,8 +188,7 @@ def score(docs: DataFrame, frequent: np.ndarray, flat: np.ndarray) -> DataFrame:
             context = neighbour_classes(own, text, frequent)
             likely = np.zeros(len(own))
             for a in range(0, len(own), 4_096):
-                part = own[a : a + 4_096]
-                likely[a : a + 4_096] = network.predict(context[a : a + 4_096])[1][np.arange(len(part)), part]
+                likely[a : a + 4_096] = network.log_probability(context[a : a + 4_096], own[a : a + 4_096])
             sizes.append(np.bincount(text, minlength=len(column)))
             sums.append(np.bincount(text, likely, len(column)).astype(np.float64))
             rare.append(rare_tokens(tokens, text, own >= len(frequent), len(column)))
