@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import invented_text, table
-from tripscope.llm import licenses, masked_lm, mixing, quality, token_files
+from tripscope.llm import decontaminate, licenses, masked_lm, mixing, quality, simhash, token_files
 
 
 @pytest.mark.parametrize("largest", [1, 2**5, 2**16, 2**32 - 1])
@@ -87,6 +87,29 @@ def test_quality_on_held_out_labels(spark):
     assert all(found[n] == (n % 5 > 0) for n in range(1, 3_000, 2))
 
 
+@pytest.mark.parametrize("number", [None, 7])
+def test_texts_with_null_or_equal_ids_are_decided_on_their_own(spark, number):
+    rng = random.Random(13)
+    texts = [invented_text(rng, 60) for _ in range(6)]
+    docs = table(spark, [*texts, texts[0]], [number] * 7)
+    assert sorted(r.text for r in simhash.without_near_duplicates(docs).collect()) == sorted(texts)
+    benchmark = spark.createDataFrame([(1, texts[2])], "item_id BIGINT, text STRING")
+    clean = decontaminate.without_benchmark_documents(docs, benchmark).collect()
+    assert sorted(r.text for r in clean) == sorted([*texts[:2], *texts[3:], texts[0]])
+    assert sorted(r.n_hit for r in decontaminate.benchmark_overlap(docs, benchmark).collect()) == [0] * 5 + [60]
+
+
+def test_quality_rejects_only_the_bad_texts_without_an_id(spark):
+    rng = random.Random(14)
+    common = invented_text(rng, 400).split()
+    good = [" ".join(rng.choices(common, k=60)) for _ in range(2_400)]
+    bad = [" ".join(rng.choices(common, k=60)).upper().replace(" ", "!! ") for _ in range(600)]
+    docs = table(spark, good + bad, [n if n % 2 else None for n in range(3_000)])
+    labels = spark.createDataFrame([(n, int(n < 2_400), 0) for n in range(1, 3_000, 2)], "doc_id INT, quality INT, toxic INT")
+    kept = {r.text for r in quality.keep_quality_documents(docs, labels).where("doc_id IS NULL").collect()}
+    assert kept == set(good[::2])
+
+
 def test_kth_largest(spark):
     values = [round(random.Random(n).gauss(0, 9), 1) for n in range(500)]
     frame = spark.createDataFrame([(v,) for v in values], "value DOUBLE")

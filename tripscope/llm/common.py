@@ -74,6 +74,26 @@ def row_key(column: str) -> Column:
     return F.coalesce(F.col(column).cast("long"), F.lit(-(1 << 63)))
 
 
+DOCUMENT_KEY = "STRUCT<no_id: BOOLEAN, id: BIGINT, hash: BIGINT, other_hash: BIGINT>"
+
+
+def document_key() -> Column:
+    """A key of ``doc_id`` and ``text`` that only rows equal in both share, without any NULL.
+
+    Ids may be NULL or repeat, so an id alone does not tell different texts apart. Texts count
+    by two hashes, together 128 bits. Keys sort by id, those without one last.
+    """
+    return F.struct(
+        F.isnull("doc_id").alias("no_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
+        F.xxhash64("text").alias("hash"), F.xxhash64(F.lit("other"), "text").alias("other_hash"),
+    )
+
+
+def key_id(key: str) -> Column:
+    """The ``doc_id`` in a document key."""
+    return F.when(~F.col(key)["no_id"], F.col(key)["id"])
+
+
 def per_batch(
     rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.llm.common import LOWER, UPPER, read_documents, row_key
+from tripscope.llm.common import LOWER, UPPER, document_key, read_documents
 from tripscope.operators.lookup import bounded_broadcast
 from tripscope.sources.sinks import materialize
 
@@ -87,11 +87,16 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int =
     ``docs`` has ``doc_id`` and ``text``; ``benchmark`` has ``item_id`` and ``text``. Returns
     doc_id, n_words, n_hit (words inside any hit) and items (the ids, sorted as strings).
     NULL and blank texts have no words and no hits; so has everything when the benchmark is
-    empty. Rows that share a ``doc_id`` count as one document, whose hits are joined.
+    empty. Rows equal in ``doc_id`` and ``text`` count as one document.
     """
+    return keyed_overlap(docs, benchmark, window_words).drop("key")
+
+
+def keyed_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """``benchmark_overlap`` with the ``key`` of each document."""
     grams = benchmark_grams(benchmark, window_words)
     lengths = sorted(row[0] for row in grams.select("length").distinct().collect())
-    words = docs.select(row_key("doc_id").alias("key"), "doc_id", normalised_words(F.col("text")).alias("words"))
+    words = docs.select(document_key().alias("key"), "doc_id", normalised_words(F.col("text")).alias("words"))
     hashed = words
     for length in lengths:
         hashed = with_window_hashes(hashed, length, f"_windows{length}")
@@ -125,17 +130,17 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int =
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
     return found.join(overlap, "key", "left").select(
-        "doc_id", F.col("n_words").cast("long"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        "key", "doc_id", F.col("n_words").cast("long"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
     )
 
 
 def without_benchmark_documents(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without the documents that hold a benchmark n-gram; all columns are kept."""
-    hit = benchmark_overlap(docs, benchmark, window_words).where("n_hit > 0")
-    keys = materialize(hit.select(row_key("doc_id").alias("_row_key")), "contaminated")
+    hit = keyed_overlap(docs, benchmark, window_words).where("n_hit > 0")
+    keys = materialize(hit.select(F.col("key").alias("_row_key")), "contaminated")
     return (
-        docs.withColumn("_row_key", row_key("doc_id"))
+        docs.withColumn("_row_key", document_key())
         .join(bounded_broadcast(keys), "_row_key", "left_anti").select(docs.columns)
     )
 

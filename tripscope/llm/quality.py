@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.llm.common import FACTOR, INVERSE, per_batch, read_documents, row_key, text_bytes, token_hashes
+from tripscope.llm.common import DOCUMENT_KEY, FACTOR, INVERSE, document_key, key_id, per_batch, read_documents, text_bytes, token_hashes
 from tripscope.operators.lookup import bounded_broadcast
 from tripscope.sources.sinks import materialize
 
@@ -93,7 +93,7 @@ def log_ratios(counts: DataFrame, bits: int = BUCKET_BITS) -> np.ndarray:
 
 
 def log_weights(docs: DataFrame, ratios: np.ndarray, bits: int = BUCKET_BITS) -> DataFrame:
-    """(``doc_id``, ``log_weight``, ``n_grams``) of each document; without tokens both are 0.
+    """(``document``, ``log_weight``, ``n_grams``) of each row, by its key; without tokens both are 0.
 
     Of an n-gram's ratios in the two tables, the one nearer 0 counts: the other may come from
     n-grams that share its bucket.
@@ -110,11 +110,12 @@ def log_weights(docs: DataFrame, ratios: np.ndarray, bits: int = BUCKET_BITS) ->
             weights.append(np.bincount(text, ratio, part.num_rows).astype(np.float64))
             sizes.append(np.bincount(text, minlength=part.num_rows))
         return pa.RecordBatch.from_arrays(
-            [batch["doc_id"].cast(pa.int64()), pa.array(np.concatenate(weights)), pa.array(np.concatenate(sizes))],
-            names=["doc_id", "log_weight", "n_grams"],
+            [batch["document"], pa.array(np.concatenate(weights)), pa.array(np.concatenate(sizes))],
+            names=["document", "log_weight", "n_grams"],
         )
 
-    return per_batch(docs.select("doc_id", "text"), run, "doc_id BIGINT, log_weight DOUBLE, n_grams BIGINT")
+    keyed = docs.select(document_key().alias("document"), "text")
+    return per_batch(keyed, run, f"document {DOCUMENT_KEY}, log_weight DOUBLE, n_grams BIGINT")
 
 
 def kth_largest(values: DataFrame, k: int, bins: int = 1_000, few: int = 10_000) -> float:
@@ -144,9 +145,14 @@ def select_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id``, ``quality`` and ``toxic``
     for some documents. Counts and weights cover every whole text. Equal texts have equal
-    weights, but noise of their own by ``doc_id``. NULL, empty and blank texts have weight 1
+    weights, but noise of their own by ``doc_id``, or by text where that is NULL. NULL, empty and blank texts have weight 1
     and count as raw text. Without usable labels, or without documents, nothing is rejected.
     """
+    return keyed_selection(docs, labels).select(key_id("document").alias("doc_id"), "log_weight", "kept")
+
+
+def keyed_selection(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``select_documents`` with the key of each ``document`` in place of its id."""
     good = F.coalesce((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), F.lit(False))
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
     share = known.agg(F.avg(good.cast("double"))).first()[0]
@@ -157,23 +163,23 @@ def select_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
     ratios = log_ratios(gram_counts(flagged))
     weight = F.col("log_weight")
-    uniform = (F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    uniform = (F.pmod(F.xxhash64(F.coalesce(key_id("document"), "document.hash"), F.lit(SEED)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     weighted = materialize(
         log_weights(docs, ratios).withColumn("key", weight - F.log(-F.log(uniform))), "weights"
     )
     if not share:
-        return weighted.select("doc_id", "log_weight", F.lit(True).alias("kept"))
+        return weighted.select("document", "log_weight", F.lit(True).alias("kept"))
     # The share of target text times the weight is the chance that a document is target text.
     k = weighted.where(share * F.exp(F.least(weight, F.lit(50.0))) >= LEAST_CHANCE).count()
     threshold = kth_largest(weighted.select(F.col("key").alias("value")), k) if k else float("inf")
-    return weighted.select("doc_id", "log_weight", (F.col("key") >= threshold).alias("kept"))
+    return weighted.select("document", "log_weight", (F.col("key") >= threshold).alias("kept"))
 
 
 def keep_quality_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rejected documents; all columns are kept."""
-    rejected = select_documents(docs, labels).where("NOT kept").select(row_key("doc_id").alias("_row_key"))
+    rejected = keyed_selection(docs, labels).where("NOT kept").select(F.col("document").alias("_row_key"))
     return (
-        docs.withColumn("_row_key", row_key("doc_id"))
+        docs.withColumn("_row_key", document_key())
         .join(bounded_broadcast(materialize(rejected, "rejected")), "_row_key", "left_anti").select(docs.columns)
     )
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.llm.common import per_batch, read_documents, row_key
+from tripscope.llm.common import DOCUMENT_KEY, document_key, key_id, per_batch, read_documents
 from tripscope.llm.components import connected_components
 from tripscope.sources.sinks import materialize
 
@@ -61,7 +61,7 @@ def majority_bits(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(``doc_id``, ``fingerprint``) of each document; one without words has fingerprint 0."""
+    """(``document``, ``fingerprint``) of each row, by its key; one without words has fingerprint 0."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         prints = []
@@ -70,11 +70,10 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             flat = np.array([h for each in hashes for h in each], np.uint64)
             prints.append(majority_bits(flat, np.array([len(each) for each in hashes])))
         return pa.RecordBatch.from_arrays(
-            [batch["doc_id"].cast(pa.int64()), pa.array(np.concatenate(prints).view(np.int64))],
-            names=["doc_id", "fingerprint"],
+            [batch["document"], pa.array(np.concatenate(prints).view(np.int64))], names=["document", "fingerprint"]
         )
 
-    return per_batch(docs.select("doc_id", "text"), run, "doc_id BIGINT, fingerprint BIGINT")
+    return per_batch(docs.select(document_key().alias("document"), "text"), run, f"document {DOCUMENT_KEY}, fingerprint BIGINT")
 
 
 def close_fingerprints(prints: DataFrame, most_bits: int = MOST_BITS, segments: int = SEGMENTS) -> DataFrame:
@@ -103,6 +102,20 @@ def close_fingerprints(prints: DataFrame, most_bits: int = MOST_BITS, segments:
     return probe.join(table, ["segment", "value"]).where((F.col("a") != F.col("b")) & (distance <= most_bits)).select("a", "b")
 
 
+def first_documents(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
+    """(``fingerprint``, ``first``): the smallest document key in the group of each fingerprint."""
+    groups = connected_components(close_fingerprints(prints, most_bits))
+    classes = prints.groupBy("fingerprint").agg(F.min("document").alias("first"))
+    group = F.coalesce("component", "fingerprint").alias("group")
+    members = materialize(
+        classes.join(groups, classes["fingerprint"] == groups["node"], "left").select("fingerprint", "first", group),
+        "classes",
+    )
+    firsts = members.groupBy("group").agg(F.min("first").alias("first"))
+    # Stored before the join, so that Spark can split the rows of a frequent fingerprint there.
+    return materialize(members.drop("first").join(firsts, "group").select("fingerprint", "first"), "groups")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS
 ) -> DataFrame:
@@ -114,17 +127,9 @@ def near_duplicate_groups(
     empty table gives no rows.
     """
     prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
-    groups = connected_components(close_fingerprints(prints, most_bits))
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    group = F.coalesce("component", "fingerprint").alias("group")
-    members = materialize(
-        classes.join(groups, classes["fingerprint"] == groups["node"], "left").select("fingerprint", "first_id", group),
-        "classes",
+    return prints.join(first_documents(prints, most_bits), "fingerprint").select(
+        key_id("document").alias("doc_id"), "fingerprint", key_id("first").alias("component_id")
     )
-    ids = members.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    # Stored before the join, so that Spark can split the rows of a frequent fingerprint there.
-    found = materialize(members.join(ids, "group").select("fingerprint", "component_id"), "groups")
-    return prints.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_duplicates(
@@ -132,11 +137,11 @@ def without_near_duplicates(
 ) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, that of the smallest ``doc_id``.
 
-    Of rows that share this ``doc_id``, one stays. All columns are kept.
+    Ids may be NULL or repeat: different texts are documents of their own. All columns are kept.
     """
-    groups = near_duplicate_groups(docs, shingle_words, most_bits)
-    kept = groups.select(row_key("component_id").alias("_row_key")).distinct()
-    staying = docs.withColumn("_row_key", row_key("doc_id")).join(kept, "_row_key")
+    prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
+    kept = first_documents(prints, most_bits).select(F.col("first").alias("_row_key")).distinct()
+    staying = docs.withColumn("_row_key", document_key()).join(kept, "_row_key")
     return staying.dropDuplicates(["_row_key"]).select(docs.columns)
 
 
