@@ -170,6 +170,13 @@ def test_license_expressions(expression, names, score):
     assert licenses.evaluate(expression) == (names, score)
 
 
+def test_long_license_expressions_are_read_whole(spark):
+    names = [f"mit-{n}" for n in range(100)] + ["gpl-3.0-only"]
+    text = f"SPDX-License-Identifier: {' AND '.join(names)}\nx"
+    (found,) = licenses.scan_licenses(table(spark, [text])).collect()
+    assert set(names) == set(found.labels.split(",")) and found.score == 0.4
+
+
 def test_license_places(spark):
     texts = ["The MIT License, and the mit-license; mit license", "permit license", "SPDX-License-Identifier: GPL-2.0-or-later\nx", None]
     found = {r.doc_id: r for r in licenses.scan_licenses(table(spark, texts)).collect()}

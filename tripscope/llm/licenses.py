@@ -41,7 +41,8 @@ PERMISSIONS = {
 }
 UNKNOWN_PERMISSION = 0.5
 
-TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([^\r\n]{1,300})", re.IGNORECASE)
+# The expression runs to the end of the line; looking ahead leaves later tags of the line to be found.
+TAG = re.compile(r"SPDX-License-Identifier:[ \t]*(?=([^\r\n]+))", re.IGNORECASE)
 EXPRESSION_TOKEN = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+-]*")
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 
@@ -55,8 +56,8 @@ def permission(label: str) -> float:
 def postfix(expression: str) -> list[str]:
     """A licence expression in postfix order; it ends where it stops making sense."""
     output, waiting, operand_next = [], [], True
-    for token in EXPRESSION_TOKEN.findall(expression):
-        word = token.lower()
+    for token in EXPRESSION_TOKEN.finditer(expression):
+        word = token[0].lower()
         if word == "(" and operand_next:
             waiting.append(word)
         elif word == ")" and not operand_next and "(" in waiting:
