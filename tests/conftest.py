@@ -45,7 +45,7 @@ def scratch():
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the folder's tables registered as views under their names."""
     con = duckdb.connect()
-    for table in ("trips", "trips_newfmt", "zones"):
+    for table in ("trips", "trips_newfmt", "trip_messages", "zones"):
         path = os.path.join(folder, f"{table}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")

@@ -7,9 +7,22 @@ import pytest
 from tests.conftest import assert_matches_sql, data_dir, duck
 from tripscope import catalog
 from tripscope.operators import cleaning
-from tripscope.plans import charges, demand, forecast, ingest, jobs, profiles, quality, reports, zones
+from tripscope.plans import (
+    availability,
+    charges,
+    demand,
+    forecast,
+    ingest,
+    jobs,
+    messages,
+    periods,
+    profiles,
+    quality,
+    reports,
+    zones,
+)
 from tripscope.sources import checks, readers
-from tripscope.streaming import streams
+from tripscope.streaming import publications, streams
 
 CASES = {
     **{name: (getattr(catalog, name), sql) for name, sql in reports.REPORT_SQL.items()},
@@ -44,6 +57,14 @@ CASES = {
     "zone_balance_by_hour": (catalog.zone_balance_by_hour, profiles.ZONE_BALANCE_BY_HOUR_SQL),
     "charge_audit": (catalog.charge_audit, charges.CHARGE_AUDIT_SQL),
     "zone_demand_forecast": (catalog.zone_demand_forecast, forecast.ZONE_DEMAND_FORECAST_SQL),
+    "next_pickup_wait": (catalog.next_pickup_wait, availability.NEXT_PICKUP_WAIT_SQL),
+    "zone_busy_spells": (catalog.zone_busy_spells, availability.ZONE_BUSY_SPELLS_SQL),
+    "shared_ride_potential": (catalog.shared_ride_potential, availability.SHARED_RIDE_POTENTIAL_SQL),
+    "occupied_taxis_by_hour": (catalog.occupied_taxis_by_hour, availability.OCCUPIED_TAXIS_BY_HOUR_SQL),
+    "fare_shift_by_month": (catalog.fare_shift_by_month, periods.FARE_SHIFT_BY_MONTH_SQL),
+    "message_delay_profile": (catalog.message_delay_profile, messages.MESSAGE_DELAY_PROFILE_SQL),
+    "stream_message_corrections": (catalog.stream_message_corrections, publications.STREAM_MESSAGE_CORRECTIONS_SQL),
+    "stream_pickups_by_borough": (catalog.stream_pickups_by_borough, zones.PICKUPS_BY_BOROUGH_HOUR_SQL),
     "trip_analysis": (catalog.trip_analysis, jobs.TRIP_ANALYSIS_SQL),
     "tip_analysis": (catalog.tip_analysis, jobs.TIP_ANALYSIS_SQL),
     "fare_analysis": (catalog.fare_analysis, jobs.FARE_ANALYSIS_SQL),

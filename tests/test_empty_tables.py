@@ -27,7 +27,7 @@ NAMES = sorted(
 def empty_folder(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("empty"))
     source = data_dir("sf0.001")
-    for table in ("trips", "trips_newfmt", "zones"):
+    for table in ("trips", "trips_newfmt", "trip_messages", "zones"):
         read_table(spark, table_path(source, table)).limit(0).write.parquet(table_path(folder, table))
     return folder
 

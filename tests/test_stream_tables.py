@@ -33,6 +33,7 @@ def parts(spark):
 
 
 def run_in_two_deliveries(spark, parts, folder, name):
+    read_table(spark, table_path(data_dir("sf0.001"), "zones")).write.parquet(table_path(folder, "zones"))
     for k in range(2):
         for table, pieces in parts.items():
             pieces[k].repartition(2).write.mode("append").parquet(table_path(folder, table))
@@ -48,6 +49,14 @@ def test_stream_over_a_folder_table_equals_batch(spark, parts, scratch, name):
     assert normalized(map(tuple, got.collect())) == normalized(map(tuple, want.select(got.columns).collect()))
 
 
+def test_stream_joined_with_the_zone_lookup_equals_batch(spark, parts, scratch):
+    got = run_in_two_deliveries(spark, parts, scratch, "stream_pickups_by_borough")
+    want = catalog.pickups_by_borough_hour(spark, scratch)
+    values = [{(r[0], r[1]): (r[2], r[3]) for r in frame.collect()} for frame in (got, want)]
+    assert values[0].keys() == values[1].keys()
+    assert all(values[0][key] == pytest.approx(values[1][key]) for key in values[1])
+
+
 @pytest.mark.parametrize("name,column", [
     ("stream_hourly_pickup_windows", "pickups"), ("stream_ingest_trips", "rows"),
 ])

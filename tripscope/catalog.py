@@ -1,7 +1,8 @@
 """Every named analysis as a function of ``(spark, folder)``.
 
 ``folder`` holds the tables as ``<folder>/<table>.parquet``: ``trips`` (older layout),
-``trips_newfmt`` (newer layout) and ``zones`` (the zone lookup). Each function reads what
+``trips_newfmt`` (newer layout), ``trip_messages`` (trips with their time of receipt) and
+``zones`` (the zone lookup). Each function reads what
 it needs, builds the plan with the DataFrame operators of this package and returns a lazy
 DataFrame. Jobs that write files take an ``output_dir``; without one they write to a fresh
 folder under the session's shared ``spark.checkpoint.dir``.
@@ -15,13 +16,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripscope.functions.measures import with_trip_measures
 from tripscope.operators import cleaning
-from tripscope.plans import approx, charges, demand, durations, forecast, jobs, quality, zones
+from tripscope.plans import (
+    approx,
+    availability,
+    charges,
+    demand,
+    double_charges,
+    durations,
+    forecast,
+    jobs,
+    messages,
+    periods,
+    quality,
+    zone_patterns,
+    zones,
+)
 from tripscope.plans.ingest import load_by_month
 from tripscope.plans import profiles
 from tripscope.plans.reports import distance_fare_correlation_pairwise as _pairwise
 from tripscope.schema import NEWER_TRIP_SCHEMA, TRIP_SCHEMA
 from tripscope.sources import checks
 from tripscope.sources.readers import (
+    MESSAGES,
     TRIPS,
     TRIPS_NEWER,
     read_all_trips,
@@ -305,6 +321,71 @@ def trip_duration_model(spark: SparkSession, folder: str, model_dir=None, cutoff
     return durations.held_out_predictions(read_trips(spark, folder), _out(spark, model_dir, "durations"), cutoff)
 
 
+# Free taxis, busy zones and suspicious charges.
+
+
+def next_pickup_wait(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes from each drop-off to the next pickup in its zone, up to 30."""
+    return availability.next_pickup_wait(read_trips(spark, folder))
+
+
+def zone_busy_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Spells of pickups per zone, each ended by ten minutes without one."""
+    return availability.zone_busy_spells(read_trips(spark, folder))
+
+
+def shared_ride_potential(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per route, and how many pairs of them began within ten minutes."""
+    return availability.shared_ride_potential(read_trips(spark, folder))
+
+
+def occupied_taxis_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Average and peak number of taxis with riders per calendar hour."""
+    return availability.occupied_taxis_by_hour(read_trips(spark, folder))
+
+
+def suspected_double_charges(spark: SparkSession, folder: str, output_dir=None) -> DataFrame:
+    """Groups of nearly equal trips and the amount at stake; their trips are written."""
+    return double_charges.suspected_double_charges(read_trips(spark, folder), _out(spark, output_dir, "double-charges"))
+
+
+def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of time a taxi spends in each zone in the long run."""
+    return zone_patterns.zone_flow_rank(read_trips(spark, folder))
+
+
+def zone_clusters(spark: SparkSession, folder: str, clusters=zone_patterns.CLUSTERS) -> DataFrame:
+    """Pickup zones grouped by the weekly rhythm of their demand."""
+    return zone_patterns.zone_clusters(read_trips(spark, folder), clusters)
+
+
+# Periods compared.
+
+
+def routes_in_any_period(spark: SparkSession, folder: str, summary_dir=None) -> DataFrame:
+    """Trips, mean fare and distinct routes of any span of months, from stored summaries."""
+    summary_dir = _out(spark, summary_dir, "months")
+    periods.write_month_summaries(read_all_trips(spark, folder), summary_dir)
+    return periods.routes_in_any_period(periods.read_month_summaries(spark, summary_dir))
+
+
+def fare_shift_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the distribution of fares moved since the month before, from 0 to 1."""
+    return periods.fare_shift_by_month(read_all_trips(spark, folder))
+
+
+def demand_change_points(
+    spark: SparkSession, folder: str, first_day=periods.FIRST_DAY, end_day=periods.END_DAY
+) -> DataFrame:
+    """Periods of steady daily pickups per zone."""
+    return periods.demand_change_points(read_all_trips(spark, folder), first_day, end_day)
+
+
+def message_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of messages received over 10 minutes, 2 hours and a day late, per provider."""
+    return messages.message_delay_profile(read_table(spark, table_path(folder, MESSAGES)))
+
+
 # Approximate statistics.
 
 
@@ -502,6 +583,16 @@ def stream_fare_by_route(spark: SparkSession, folder: str, work_dir=None) -> Dat
     return stream_jobs.fare_by_route(spark, *_arriving(spark, folder), work_dir)
 
 
+def stream_pickups_by_borough(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
+    """Streamed trips and mean duration per pickup borough and hour; current report."""
+    return stream_jobs.pickups_by_borough_hour(spark, read_zones(spark, folder), *_arriving(spark, folder), work_dir)
+
+
+def stream_message_corrections(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
+    """Streamed pickups per hour: a first count two hours later, then corrections at midnight."""
+    return stream_jobs.message_corrections(spark, *_arriving(spark, folder, MESSAGES), work_dir)
+
+
 def stream_hourly_pickup_windows(spark: SparkSession, folder: str, work_dir=None) -> DataFrame:
     """Streamed pickups and mean fare per hour window, late rows counted."""
     return stream_jobs.hourly_pickup_windows(spark, *_arriving(spark, folder), work_dir)

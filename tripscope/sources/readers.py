@@ -19,6 +19,7 @@ from tripscope.schema import REQUIRED_COLUMNS, TRIP_SCHEMA, find_column
 
 TRIPS = "trips"
 TRIPS_NEWER = "trips_newfmt"
+MESSAGES = "trip_messages"
 ZONES = "zones"
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripscope.plans.ingest import partition_counts
 from tripscope.schema import DO_ZONE, PICKUP, PU_ZONE
 from tripscope.sources.sinks import path_exists, shared_work_dir
-from tripscope.streaming import streams
+from tripscope.streaming import publications, streams
 
 
 # Most files one micro-batch takes: a large backlog is worked off in bounded batches, so a
@@ -93,6 +93,24 @@ def fare_by_route(spark, source_dir, file_glob=None, work_dir=None):
     )
 
 
+def pickups_by_borough_hour(spark, lookup, source_dir, file_glob=None, work_dir=None):
+    trips = streams.trip_stream(spark, source_dir, file_glob, FILES_PER_BATCH)
+    return _snapshot(
+        spark, trips, "borough-hours", work_dir, lambda t: streams.pickups_by_borough_hour(t, lookup)
+    )
+
+
+def message_corrections(spark, source_dir, file_glob=None, work_dir=None, delay=publications.DELAY):
+    """Publish first counts and corrections of the messages in ``source_dir``; returns all of them."""
+    folders = StreamFolders(spark, "message-corrections", work_dir)
+    messages = streams.trip_stream(spark, source_dir, file_glob, FILES_PER_BATCH, schema=publications.MESSAGE_SCHEMA)
+    counts = f"{folders.root}/counts"
+    publications.run_publications(messages, folders.output, counts, folders.checkpoint, delay).awaitTermination()
+    if not path_exists(spark, counts):
+        return spark.createDataFrame([], publications.PUBLISHED)
+    return publications.all_publications(spark, folders.output, counts)
+
+
 def hourly_pickup_windows(spark, source_dir, file_glob=None, work_dir=None):
     trips = streams.trip_stream(spark, source_dir, file_glob, FILES_PER_BATCH)
     return _changelog(

@@ -31,7 +31,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tripscope.functions.measures import duration_minutes, hour_of_day
 from tripscope.operators.cleaning import dedup_rows
+from tripscope.operators.lookup import bounded_broadcast
 from tripscope.plans.demand import FEATURES
 from tripscope.plans.demand import demand_cells as cells_of
 from tripscope.plans.ingest import write_delivery
@@ -88,7 +90,7 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
-def _write_slot(rows: DataFrame, batch_id: int, slots: int, output_dir: str) -> None:
+def write_slot(rows: DataFrame, batch_id: int, slots: int, output_dir: str) -> None:
     """Store a batch's rows in the folder whose turn it is, replacing what that held."""
     (
         rows.withColumn(SLOT, F.lit(batch_id % slots))
@@ -112,7 +114,7 @@ def run_snapshot(
         out = (shape(batch) if shape else batch).withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
         # A shuffle moves the finished rows into one file; merging partitions would pull the
         # whole aggregation into one task.
-        _write_slot(out.repartition(1), batch_id, SNAPSHOT_SLOTS, output_dir)
+        write_slot(out.repartition(1), batch_id, SNAPSHOT_SLOTS, output_dir)
 
     writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
     return _trigger(writer.foreachBatch(write), available_now).start()
@@ -150,7 +152,7 @@ def run_changelog(
         if batch_id and batch_id % CHANGE_SLOTS == 0:
             earlier = stored_batches(batch.sparkSession, changes_dir, batch.schema)
             out = newest_rows(earlier.unionByName(out), keys)
-        _write_slot(out.repartition(1) if bounded else out, batch_id, CHANGE_SLOTS, changes_dir)
+        write_slot(out.repartition(1) if bounded else out, batch_id, CHANGE_SLOTS, changes_dir)
 
     writer = result.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
     return _trigger(writer.foreachBatch(write), available_now).start()
@@ -220,6 +222,18 @@ def fare_by_route(trips: DataFrame) -> DataFrame:
     return report(trips, "fare_by_route")
 
 
+def pickups_by_borough_hour(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Trips and mean duration per pickup borough and hour; every batch meets the whole lookup.
+
+    A stream takes one aggregation only, so the lookup joins before it and not after.
+    """
+    names = bounded_broadcast(lookup.select(F.col("LocationID").alias("_zone"), F.col("Borough").alias("pickup_borough")))
+    named = trips.join(names, trips[PU_ZONE] == names["_zone"], "left")
+    return named.groupBy("pickup_borough", hour_of_day().alias("hour")).agg(
+        F.count(F.lit(1)).alias("trips"), F.avg(duration_minutes()).alias("average_trip_time_in_minutes")
+    )
+
+
 def hourly_pickup_windows(trips: DataFrame, lateness: str | None = None) -> DataFrame:
     """Pickups and mean fare per one-hour window of pickup time.
 
