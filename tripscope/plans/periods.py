@@ -101,14 +101,18 @@ def steady_periods(counts: np.ndarray, least_days: int = LEAST_DAYS) -> list[int
     with np.errstate(divide="ignore", invalid="ignore"):
         cost = squares[end] - squares[begin] - (sums[end] - sums[begin]) ** 2 / days + 3 * np.log(n) * noise
     cost = np.where(days >= least_days, np.maximum(cost, 0), np.inf)
-    # rest[k][i] is the least cost of the days from i on in k + 1 periods.
-    rest = [cost[:, -1]]
-    while len(rest) < n // least_days:
-        rest.append((cost[:, :-1] + rest[-1][1:]).min(axis=1))
     if n < 2 * least_days:
         return [0]
-    most = min(each[0] for each in rest) * (1 + TIE)
-    left = next(k for k, each in enumerate(rest) if each[0] <= most)
+    # The least cost of the days from each one on, in any number of periods.
+    free = np.append(np.full(n, np.inf), 0.0)
+    for day in range(n - least_days, -1, -1):
+        free[day] = (cost[day] + free[1:]).min()
+    most = free[0] * (1 + TIE)
+    # rest[k] is the same in exactly k + 1 periods, up to the first number that is cheap enough.
+    rest = [cost[:, -1]]
+    while rest[-1][0] > most:
+        rest.append((cost[:, :-1] + rest[-1][1:]).min(axis=1))
+    left = len(rest) - 1
     begins, spent = [0], 0.0
     while left:
         left -= 1
@@ -141,7 +145,9 @@ def demand_change_points(trips: DataFrame, first_day: date = FIRST_DAY, end_day:
     daily = trips.where((F.to_date(PICKUP) >= first_day) & (F.to_date(PICKUP) < end_day) & F.col(PU_ZONE).isNotNull()).groupBy(
         F.col(PU_ZONE).cast("bigint").alias(PU_ZONE), day
     ).agg(F.count(F.lit(1)).alias("pickups"))
-    periods = daily.groupBy(PU_ZONE).applyInPandas(run, f"{PU_ZONE} BIGINT, begin INT, end INT, average_pickups DOUBLE")
+    # The counts are few but each zone takes a while, so the zones are spread over all cores.
+    spread = daily.repartition(trips.sparkSession.sparkContext.defaultParallelism, PU_ZONE)
+    periods = spread.groupBy(PU_ZONE).applyInPandas(run, f"{PU_ZONE} BIGINT, begin INT, end INT, average_pickups DOUBLE")
     return periods.select(
         PU_ZONE, F.date_add(F.lit(first_day), F.col("begin")).alias("first_day"), F.date_add(F.lit(first_day), F.col("end")).alias("last_day"), "average_pickups"
     )
