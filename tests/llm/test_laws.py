@@ -28,10 +28,15 @@ def test_encoder_agrees_with_the_tokenizer():
     with open(token_files.default_tokenizer(), encoding="utf-8") as file:
         encoder = token_files.PieceEncoder(file.read())
     rng = random.Random(7)
-    pieces = ["a", "the", " ", "  ", "\n", "\n\n", "\t", ".", "!!", "'s", "é", "12", "<|endoftext|>", "\0", "　", "word"]
-    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(5_000)]
-    plain = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [e.ids for e in plain]
+    pieces = [
+        "a", "the", " ", "  ", "\n", "\n\n", "\t", "\r", ".", "!!", "'s", "'", "'ll", "é", "ñß", "12", "²", "“", "漢", "🙂", "\x85", "\xa0",
+        "\u2009", "<|endoftext|>", "\0", "\x1c", "\u3000", "word", "\u0301",
+    ]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(60_000)]
+    for part in (texts[:5], texts[5:40_000], texts[40_000:]):
+        ids, sizes = encoder.encode(pa.array([*part, None]))
+        plain = encoder.tokenizer.encode_batch(part, add_special_tokens=False)
+        assert [each.tolist() for each in np.split(ids, np.cumsum(sizes)[:-1])] == [*[e.ids for e in plain], []]
 
 
 def test_token_files_round_trip(spark, scratch):

@@ -47,6 +47,15 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def slices_by_bytes(batch: pa.RecordBatch, most_bytes: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices whose texts take about ``most_bytes``; a longer text is alone."""
+    offsets, start = text_bytes(batch[column])[1], 0
+    while start < batch.num_rows:
+        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + most_bytes, side="right")) - 1)
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def token_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words and runs of punctuation of some texts, and the text of each.
 

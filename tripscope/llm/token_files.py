@@ -10,17 +10,19 @@ all blocks at once with array operations.
 
 from __future__ import annotations
 
+import codecs
 import os
-import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripscope.llm.common import read_documents
+from tripscope.llm.common import read_documents, slices_by_bytes, text_bytes
 from tripscope.operators.lookup import bounded_broadcast
 from tripscope.sources.sinks import shared_work_dir
 
@@ -28,10 +30,21 @@ BLOCK = 1024
 END_ID = 2
 # Ids per word by selector; each id gets 60 // count bits. The last one is the escape.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
-CACHED_PIECES = 300_000
+CACHED_PIECES = 600_000
+BYTES_AT_ONCE = 4 << 20
 DOCUMENTS_AT_ONCE = 256
-# White space that may share a token; texts that have it are encoded in one piece.
-BLANK_RUN = re.compile(r"\s\s(?:\s|\Z)")
+
+# Kinds of bytes that tell where pieces begin.
+LETTER, DIGIT, MARK, OTHER, UNCLEAR, BREAK, BLANK = range(7)
+PIECE_KINDS = np.array([
+    BLANK if b == 32 else BREAK if 9 <= b <= 13 else OTHER if b > 127
+    else LETTER if chr(b).isalpha() else DIGIT if chr(b).isdigit() else MARK for b in range(256)
+], np.uint8)
+# White space beyond ASCII in UTF-8.
+RARE_BLANKS = [chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+RARE_BLANK_LEADS = np.isin(np.arange(256), [blank[0] for blank in RARE_BLANKS])
+# One word, number or run of marks, after a blank or none, in letters that every version of Unicode has.
+SINGLE_WORD = r"^ ?(?:[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}]+|[0-9]+|[!-/:-@\[-`{-~]+)$"
 
 FILE_SCHEMA = (
     "doc_id BIGINT, shard INT, start_in_shard BIGINT, n_tokens BIGINT, "
@@ -56,12 +69,16 @@ def pack(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ends = np.append(starts[1:], len(ids))
     room = np.repeat(ends, ends - starts) - np.arange(len(ids))
     selector = np.full(len(ids), len(COUNTS) - 1, np.uint8)
-    widest = width.copy()
-    for count in range(2, min(COUNTS[0], len(ids)) + 1):
-        widest = np.maximum(widest[:-1], width[count - 1 :])
-        if count in COUNTS:
-            fits = (widest <= 60 // count) & (room[: len(widest)] >= count)
-            selector[: len(widest)][fits] = np.flatnonzero(COUNTS == count)[0]
+    # widest[i] is the greatest width among the ids i to i + reach - 1.
+    widest, reach = width, 1
+    for s in range(len(COUNTS) - 2, -1, -1):
+        count = int(COUNTS[s])
+        if count > len(ids):
+            break
+        while 2 * reach <= count:
+            widest, reach = np.maximum(widest[:-reach], widest[reach:]), 2 * reach
+        both = np.maximum(widest[: len(ids) - count + 1], widest[count - reach :])
+        selector[: len(both)][(both <= 60 // count) & (room[: len(both)] >= count)] = s
     # All blocks advance together, one word of each per step.
     at, until, found = starts[starts < ends], ends[starts < ends], []
     while len(at):
@@ -93,11 +110,38 @@ def unpack(words: np.ndarray) -> np.ndarray:
     return ids
 
 
+def piece_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Where the pieces of some texts begin, given where each text begins and the last one ends.
+
+    A byte-level tokenizer first cuts a text into words, numbers, runs of marks and white space. The
+    places found here are among those cuts, so pieces encode independently. Next to characters
+    that the bytes alone do not tell apart there is no cut, which leaves longer pieces.
+    """
+    kinds = np.append(PIECE_KINDS[data], BLANK).astype(np.uint8)
+    # White space beyond ASCII takes two or three bytes, all of which become UNCLEAR.
+    for lead in np.flatnonzero(RARE_BLANK_LEADS[data]):
+        for blank in RARE_BLANKS:
+            if data[lead : lead + len(blank)].tobytes() == blank:
+                kinds[lead : lead + len(blank)] = UNCLEAR
+    before, here, after = kinds[:-2], kinds[1:-1], kinds[2:]
+    blank = [each >= BREAK for each in (before, here, after)]
+    solid = [each <= OTHER for each in (before, here, after)]
+    cut = blank[1] & solid[0] | blank[0] & blank[1] & solid[2] | (before == BREAK) & solid[1]
+    plain = (before < OTHER) & (here < OTHER) & (before != here)
+    cut |= plain & ~((data[:-1] == ord("'")) & (here == LETTER))
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = cut
+    # The last blank of a text belongs to the blanks before it.
+    last = texts[1:][texts[1:] > 1] - 1
+    starts[last] &= ~((kinds[last] >= BREAK) & (kinds[last - 1] >= BREAK))
+    starts[texts] = True
+    return np.flatnonzero(starts)
+
+
 class PieceEncoder:
-    """Encodes texts with a byte-level tokenizer, remembering the ids of frequent pieces.
+    """Encodes texts with a byte-level tokenizer, each distinct piece once.
 
-    Such a tokenizer starts a token at a blank or line break that stands alone, and another
-    after a line break, so the pieces between those places encode independently.
+    The ids of up to ``CACHED_PIECES`` pieces are kept from one call to the next.
     """
 
     def __init__(self, definition: str):
@@ -106,44 +150,53 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab()
-        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for token, number in vocabulary.items():
-            self.n_bytes[number] = len(token)
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        pieces = [
-            [text] if "\0" in text or BLANK_RUN.search(text)
-            else text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-            for text in texts
-        ]
+        # The vocabulary writes each byte as a printable character, the others from 256 on.
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in printable]
+        self.characters = "".join(chr(b) if b in printable else chr(256 + others.index(b)) for b in range(256))
+        self.known = pa.array([], pa.large_string())
+        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a column, one after another, and the number of each text's."""
+        data, texts = text_bytes(column)
+        if not len(data):
+            return np.zeros(0, np.uint32), np.zeros(len(column), np.int64)
+        starts = piece_starts(data, texts)
+        pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(np.ascontiguousarray(data)))
+        pieces = pieces.dictionary_encode()
+        place = self._places(pieces.dictionary)[pieces.indices.to_numpy()]
+        firsts, sizes = np.cumsum(self.sizes) - self.sizes, self.sizes[place]
+        ends = np.cumsum(sizes)
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(firsts[place] - ends + sizes, sizes)]
+        return ids, np.diff(np.append(0, ends)[np.searchsorted(starts, texts)])
+
+    def _places(self, pieces: pa.Array) -> np.ndarray:
+        """The place of each distinct piece among the known ones; new ones are encoded first."""
         if len(self.known) > CACHED_PIECES:
-            self.known, self.older = {}, self.known
-        new = set().union(*pieces) - self.known.keys()
-        for piece in new & self.older.keys():
-            self.known[piece] = self.older[piece]
-        new -= self.older.keys()
-        lines = [piece for piece in new if len(piece.split()) == 1 and piece.lstrip(" ") == piece.strip()]
-        self._learn_lines([piece for piece in lines if piece[:2] != "  "])
-        rest = list(new - self.known.keys())
-        for piece, coded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self.known[piece] = np.array(coded.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, each)) for each in pieces]
-
-    def _learn_lines(self, pieces: list[str], at_once: int = 500) -> None:
-        """Encode many single words as the lines of one text and cut its ids at the lines."""
-        for k in range(0, len(pieces), at_once):
-            group = pieces[k : k + at_once]
-            coded = self.tokenizer.encode_batch_fast(["\n".join(group)], add_special_tokens=False)[0]
-            ids = np.array(coded.ids, "<u4")
-            ends = np.cumsum([len(piece.encode()) + 1 for piece in group]) - 1
-            cuts = ((np.searchsorted(np.cumsum(self.n_bytes[ids]), ends) + 1) * 4).tolist()
-            data = ids.tobytes()
-            starts = [0, *(cut + 4 for cut in cuts)]  # The line break is one id.
-            self.known.update((piece, data[a:b]) for piece, a, b in zip(group, starts, cuts))
+            self.known, self.ids, self.sizes = self.known[:0], self.ids[:0], self.sizes[:0]
+        found = pc.index_in(pieces, self.known)
+        new = pieces.filter(found.is_null())
+        if len(new):
+            coded = self._encode_pieces(new)
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(coded), np.uint32)])
+            self.sizes = np.append(self.sizes, np.fromiter(map(len, coded), np.int64, len(coded)))
+            places = found.fill_null(-1).to_numpy().astype(np.int64)
+            places[places < 0] = len(self.known) + np.arange(len(new))
+            self.known = pa.concat_arrays([self.known, new])
+            return places
+        return found.to_numpy()
+
+    def _encode_pieces(self, pieces: pa.Array) -> list[list[int]]:
+        """The ids of each piece. Single words go straight to the tokenizer's model."""
+        single = pc.match_substring_regex(pieces, SINGLE_WORD)
+        words = b"\n".join(pieces.filter(single).cast(pa.large_binary()).to_pylist())
+        words = codecs.charmap_decode(words, "strict", self.characters)[0].split(self.characters[10]) if words else []
+        tokenize = self.tokenizer.model.tokenize
+        coded = iter([[token.id for token in tokenize(word)] for word in words])
+        rest = self.tokenizer.encode_batch_fast(pieces.filter(pc.invert(single)).to_pylist(), add_special_tokens=False)
+        others = iter([each.ids for each in rest])
+        return [next(coded if is_single else others) for is_single in single.to_pylist()]
 
 
 def encode_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int = END_ID) -> DataFrame:
@@ -155,20 +208,19 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int
     """
     with open(tokenizer or default_tokenizer(), encoding="utf-8") as file:
         definition = file.read()
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, start = PieceEncoder(definition), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for k in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
-                part = batch.slice(k, DOCUMENTS_AT_ONCE)
-                coded = [ids + end for ids in encoder.encode([t or "" for t in part["text"].to_pylist()])]
-                sizes = np.array([len(ids) // 4 for ids in coded])
+            for part in slices_by_bytes(batch, BYTES_AT_ONCE):
+                ids, sizes = encoder.encode(part["text"])
+                ids = np.insert(ids, np.cumsum(sizes), end_id)
+                sizes = sizes + 1
                 firsts = np.cumsum(sizes) - sizes
                 per_doc = -(-sizes // BLOCK)
                 nth = np.arange(per_doc.sum()) - np.repeat(np.cumsum(per_doc) - per_doc, per_doc)
                 begins = np.repeat(firsts, per_doc) + nth * BLOCK
-                words, at = pack(np.frombuffer(b"".join(coded), "<u4"), begins)
+                words, at = pack(ids, begins)
                 doc_words = np.append(np.searchsorted(at, firsts), len(words))
                 offsets = np.searchsorted(at, begins) - np.repeat(doc_words[:-1], per_doc)
                 data = words.astype("<u8").tobytes()
