@@ -147,9 +147,33 @@ def test_every_token_is_a_training_target(spark):
     text = "a b c d e f g h"
     frequent = np.sort(masked_lm.token_hashes(*masked_lm.text_bytes(pa.array([text])))[0])
     flat = masked_lm.train(table(spark, [text] * 2_000), frequent)
-    bias = masked_lm.WindowNetwork(len(frequent) + masked_lm.SHARED_CLASSES, flat).bias
-    # A class gains only as a target.
-    assert bias[: len(frequent)].min() > 0 > bias[len(frequent) :].max()
+    network = masked_lm.WindowNetwork(len(frequent) + masked_lm.SHARED_CLASSES, flat)
+    # A class gains only as a target, and so does a group of classes.
+    first = network.bias[0]
+    assert first[: len(frequent)].min() > 0 > first[len(frequent) :].max()
+    assert network.group_bias[0] > 0 > network.group_bias[1:].max()
+
+
+def test_gradient_and_probabilities():
+    rng = np.random.default_rng(1)
+    network = masked_lm.WindowNetwork(40)
+    context = rng.integers(0, 41, (1, len(masked_lm.NEIGHBOURS)))
+    chances = [np.exp(network.log_probability(context, np.array([k]))[0]) for k in range(48)]
+    assert sum(chances) == pytest.approx(1, abs=1e-5)
+    context, target = rng.integers(0, 41, (50, len(masked_lm.NEIGHBOURS))), rng.integers(0, 40, 50)
+    before, squares = network.flat.astype(np.float64), network.squares.copy()
+    places = rng.integers(0, len(before), 300)
+    slopes = []
+    for place in places:
+        ends = []
+        for step in (0.01, -0.01):
+            moved = before.copy()
+            moved[place] += step
+            ends.append(-masked_lm.WindowNetwork(40, moved).log_probability(context, target).mean())
+        slopes.append((ends[0] - ends[1]) / 0.02)
+    network.learn(context, target)
+    gradient = np.sign(before - network.flat) * np.sqrt(network.squares - squares)
+    assert gradient[places] == pytest.approx(np.array(slopes), abs=1e-3)
 
 
 def test_rare_words_score_lower_than_common_ones_of_their_class(spark):

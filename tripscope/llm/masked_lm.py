@@ -24,6 +24,7 @@ from tripscope.sources.sinks import materialize
 
 FREQUENT_TOKENS = 192
 SHARED_CLASSES = 64
+GROUP_CLASSES = 16
 HIDDEN = 16
 NEIGHBOURS = (-2, -1, 1, 2)
 ROUNDS = 2
@@ -36,51 +37,89 @@ LOG_UNIT = 2.0**-26
 
 
 class WindowNetwork:
-    """Embeddings of the neighbours, summed, one hidden layer, and a softmax over classes."""
+    """Embeddings of the neighbours, summed, one hidden layer, and a softmax in two levels.
+
+    The first level gives the probability of each group of classes, the second that of each class
+    within one group. A token so needs the outputs of all groups and of its own group's classes.
+    """
 
     def __init__(self, classes: int, flat: np.ndarray | None = None):
-        self.shapes = [(len(NEIGHBOURS), classes + 1, HIDDEN), (HIDDEN,), (HIDDEN, classes), (classes,)]
+        groups = -(-classes // GROUP_CLASSES)
+        self.shapes = [
+            (len(NEIGHBOURS), classes + 1, HIDDEN), (HIDDEN,), (HIDDEN, groups), (groups,),
+            (groups, HIDDEN, GROUP_CLASSES), (groups, GROUP_CLASSES),
+        ]
         sizes = [int(np.prod(shape)) for shape in self.shapes]
         if flat is None:
             flat = np.random.default_rng(SEED).normal(0, 0.1, sum(sizes))
         self.flat = flat.astype(np.float32)
-        self.embeddings, self.shift, self.output, self.bias = (
+        self.embeddings, self.shift, self.group_output, self.group_bias, self.output, self.bias = (
             part.reshape(shape) for part, shape in zip(np.split(self.flat, np.cumsum(sizes)[:-1]), self.shapes)
         )
         self.squares = np.full(len(self.flat), 1e-4, np.float32)
 
-    def forward(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values, and the scores of all classes, at most 0, for each row of neighbours."""
-        hidden = np.tanh(self.shift + sum(self.embeddings[k].take(context[:, k], axis=0) for k in range(len(NEIGHBOURS))))
-        scores = hidden @ self.output
-        scores += self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        return hidden, scores
+    def hidden(self, context: np.ndarray) -> np.ndarray:
+        """Values of the hidden layer for each row of neighbours."""
+        return np.tanh(self.shift + sum(self.embeddings[k].take(context[:, k], axis=0) for k in range(len(NEIGHBOURS))))
+
+    def chances(self, hidden: np.ndarray, bounds: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+        """Probabilities of all groups, and of the classes of each token's own group; a column per token.
+
+        ``bounds`` has each group with the tokens of its classes, which lie together.
+        """
+        groups = self.group_output.T @ hidden.T
+        groups += self.group_bias[:, None]
+        members = np.empty((GROUP_CLASSES, len(hidden)), np.float32)
+        for group, a, b in bounds:
+            members[:, a:b] = self.output[group].T @ hidden[a:b].T + self.bias[group][:, None]
+        for scores in (groups, members):
+            scores -= scores.max(axis=0)
+            np.exp(scores, out=scores)
+            scores /= scores.sum(axis=0)
+        return groups, members
 
     def log_probability(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Log probability of each row's ``target`` class."""
-        scores = self.forward(context)[1]
-        chosen = scores[np.arange(len(target)), target]
-        return chosen - np.log(np.exp(scores, out=scores).sum(axis=1))
+        order, group, member, bounds = by_group(target)
+        groups, members = self.chances(self.hidden(context[order]), bounds)
+        tokens, likely = np.arange(len(target)), np.empty(len(target))
+        likely[order] = np.log(groups[group, tokens]) + np.log(members[member, tokens])
+        return likely
 
     def learn(self, context: np.ndarray, target: np.ndarray) -> None:
         """One step of gradient descent with a rate per parameter (Adagrad)."""
-        hidden, error = self.forward(context)
-        np.exp(error, out=error)
-        error /= error.sum(axis=1, keepdims=True) * np.float32(len(target))
-        error[np.arange(len(target)), target] -= np.float32(1 / len(target))
-        back = (error @ self.output.T) * (1 - hidden * hidden)
+        order, group, member, bounds = by_group(target)
+        context, tokens = context[order], np.arange(len(target))
+        hidden = self.hidden(context)
+        of_group, of_member = self.chances(hidden, bounds)
+        for error, chosen in ((of_group, group), (of_member, member)):
+            error[chosen, tokens] -= 1
+            error *= np.float32(1 / len(target))
+        back = self.group_output @ of_group
+        output, bias = np.zeros_like(self.output), np.zeros_like(self.bias)
+        for k, a, b in bounds:
+            error = of_member[:, a:b]
+            back[:, a:b] += self.output[k] @ error
+            output[k], bias[k] = (error @ hidden[a:b]).T, error.sum(axis=1)
+        back = back.T * (1 - hidden * hidden)
         added, size = back.astype(np.float64).ravel(), self.embeddings[0].size
-        embeddings = [
-            np.bincount((context[:, k, None] * HIDDEN + np.arange(HIDDEN)).ravel(), added, size) for k in range(len(NEIGHBOURS))
-        ]
-        gradient = np.concatenate(
-            [*embeddings, back.sum(axis=0), (hidden.T @ error).ravel(), error.sum(axis=0)], dtype=np.float32
-        )
+        places = context[:, :, None] * HIDDEN + np.arange(HIDDEN)
+        embeddings = [np.bincount(places[:, k].ravel(), added, size) for k in range(len(NEIGHBOURS))]
+        gradient = np.concatenate([
+            *embeddings, back.sum(axis=0), (of_group @ hidden).T.ravel(), of_group.sum(axis=1), output.ravel(), bias.ravel(),
+        ], dtype=np.float32)
         self.squares += gradient * gradient
         self.flat -= LEARNING_RATE * gradient / np.sqrt(self.squares)
 
 
+def by_group(target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[int, int, int]]]:
+    """An order of some classes by group, their groups and places in it in that order, and each group's rows."""
+    order = np.argsort(target // GROUP_CLASSES, kind="stable")
+    group, member = np.divmod(target[order], GROUP_CLASSES)
+    begins = np.flatnonzero(np.diff(group, prepend=-1))
+    return order, group, member, list(zip(group[begins].tolist(), begins.tolist(), [*begins[1:].tolist(), len(group)]))
+
+
 def token_classes(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """Classes of token hashes; ``frequent`` holds those with a class of their own, sorted."""
     shared = len(frequent) + (tokens >> np.uint64(40)).astype(np.int64) % SHARED_CLASSES
