@@ -1,7 +1,7 @@
 """License scan: phrases and identifier tags of licences in documents.
 
-One Aho-Corasick automaton finds licence phrases among a document's normalised words. Tags of
-the form ``SPDX-License-Identifier: MIT OR (Apache-2.0 WITH LLVM-exception)`` carry a licence
+One Aho-Corasick automaton finds licence phrases among a document's normalised words, another one
+finds identifier tags in its text. Tags of the form ``SPDX-License-Identifier: MIT OR (Apache-2.0 WITH LLVM-exception)`` carry a licence
 expression, which a shunting-yard parser turns into postfix order and evaluates.
 """
 
@@ -41,9 +41,9 @@ PERMISSIONS = {
 }
 UNKNOWN_PERMISSION = 0.5
 
-# The expression runs to the end of the line; looking ahead leaves later tags of the line to be found.
-TAG = re.compile(r"SPDX-License-Identifier:[ \t]*(?=([^\r\n]+))", re.IGNORECASE)
-EXPRESSION_TOKEN = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+-]*")
+# What follows such a tag, up to the end of the line, is a licence expression.
+TAGS = ("SPDX-License-Identifier:",)
+EXPRESSION_TOKEN = re.compile(r"[()\r\n]|[A-Za-z0-9][A-Za-z0-9.+-]*")
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 
 
@@ -53,10 +53,10 @@ def permission(label: str) -> float:
     return PERMISSIONS[max(names, key=len)] if names else UNKNOWN_PERMISSION
 
 
-def postfix(expression: str) -> list[str]:
-    """A licence expression in postfix order; it ends where it stops making sense."""
+def postfix(text: str, start: int = 0) -> list[str]:
+    """The licence expression at ``start`` in postfix order; it ends where it stops making sense."""
     output, waiting, operand_next = [], [], True
-    for token in EXPRESSION_TOKEN.finditer(expression):
+    for token in EXPRESSION_TOKEN.finditer(text, start):
         word = token[0].lower()
         if word == "(" and operand_next:
             waiting.append(word)
@@ -68,24 +68,25 @@ def postfix(expression: str) -> list[str]:
                 output.append(waiting.pop())
             waiting.append(word)
             operand_next = True
-        elif word not in PRECEDENCE and word not in "()" and operand_next:
+        elif word not in PRECEDENCE and word not in "()\r\n" and operand_next:
             output.append(word)
             operand_next = False
         else:
             break
-    if operand_next and waiting and waiting[-1] != "(":
-        waiting.pop()  # An operator that nothing follows.
+    while operand_next and waiting:
+        # Brackets that nothing follows go, and then the operator before them.
+        operand_next = waiting.pop() == "("
     return output + [operator for operator in reversed(waiting) if operator != "("]
 
 
-def evaluate(expression: str) -> tuple[set[str], float]:
-    """Identifiers in a licence expression, and how freely text under it may be used.
+def evaluate(text: str, start: int = 0) -> tuple[set[str], float]:
+    """Identifiers in the licence expression at ``start``, and how freely text under it may be used.
 
     Under ``or`` the freer side applies and under ``and`` the stricter one. An exception
     after ``with`` changes neither the licence's name nor its freedom.
     """
     stack: list[tuple[set[str], float]] = []
-    for token in postfix(expression):
+    for token in postfix(text, start):
         if token in PRECEDENCE:
             right, left = stack.pop(), stack.pop()
             if token == "with":
@@ -108,10 +109,20 @@ def phrase_automaton() -> ahocorasick.Automaton:
     return automaton
 
 
-def scan_text(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
+def tag_automaton() -> ahocorasick.Automaton:
+    """Finds the tags before licence expressions in text in lower case."""
+    automaton = ahocorasick.Automaton()
+    for tag in TAGS:
+        automaton.add_word(tag.lower(), tag)
+    automaton.make_automaton()
+    return automaton
+
+
+def scan_text(text: str | None, automaton: ahocorasick.Automaton, tags: ahocorasick.Automaton) -> tuple:
     """n_words, n_base, first_word, last_word, base_labels, labels and score of one text."""
     text = text or ""
-    words = text.encode().translate(WORD_BYTES).split()
+    data = text.encode()
+    words = data.translate(WORD_BYTES).split()
     # Latin-1 gives every byte one character, so that offsets in both forms agree.
     line = b" ".join([b"", *words, b""]).decode("latin-1")
     base_starts, base, others, scores = [], set(), set(), []
@@ -120,8 +131,9 @@ def scan_text(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
         if is_base:
             base_starts.append(end - length)
         scores.append(permission(label))
-    for tag in TAG.findall(text) if "icense-" in text or "ICENSE-" in text else ():
-        names, free = evaluate(tag)
+    plain = data.decode("latin-1")
+    for end, _ in tags.iter(data.lower().decode("latin-1")):
+        names, free = evaluate(plain, end + 1)
         others |= names
         scores += [free] if names else []
     places = (line.count(" ", 0, min(base_starts)), line.count(" ", 0, max(base_starts))) if base_starts else (None, None)
@@ -144,11 +156,11 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     where none is known. NULL and empty texts have no words and no labels. Repeated rows are
     scanned each; an empty table gives no rows.
     """
-    automaton = phrase_automaton()
+    automata = phrase_automaton(), tag_automaton()
     types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [scan_text(text.as_py(), automaton) for text in batch["text"]]
+        found = [scan_text(text.as_py(), *automata) for text in batch["text"]]
         columns = [pa.array(values, kind) for values, kind in zip(zip(*found), types)]
         names = [field.split()[0] for field in SCAN_SCHEMA.split(", ")]
         return pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), *columns], names=names)
