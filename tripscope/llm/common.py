@@ -98,6 +98,11 @@ def document_key() -> Column:
     )
 
 
+def with_document_key(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` whole, as ``row``, beside its ``key``; so no column's name is in the way."""
+    return docs.select(F.struct("*").alias("row"), document_key().alias("key"))
+
+
 def key_id(key: str) -> Column:
     """The ``doc_id`` in a document key."""
     return F.when(~F.col(key)["no_id"], F.col(key)["id"])

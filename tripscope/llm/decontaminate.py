@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.llm.common import LOWER, UPPER, document_key, read_documents
+from tripscope.llm.common import LOWER, UPPER, document_key, read_documents, with_document_key
 from tripscope.operators.lookup import bounded_broadcast
 from tripscope.sources.sinks import materialize
 
 WINDOW_WORDS = 10
 NOT_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# Most documents with hits that are sent to all tasks for the second look at their texts.
-BROADCAST_HITS = 200_000
+# Most places with hits, of eight bytes each, that are sent to all tasks for the second look at their texts.
+BROADCAST_HITS = 2_000_000
 
 
 def normalised_words(text: Column) -> Column:
@@ -113,7 +113,10 @@ def keyed_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
         ),
         "windows",
     )
-    hits = bounded_broadcast(found.where("size(entries) > 0").select("key", "entries"), BROADCAST_HITS)
+    hits = found.where("size(entries) > 0").select("key", "entries")
+    # A document's key takes as much room as a few places.
+    if (hits.agg(F.sum(F.size("entries") + 5)).first()[0] or 0) <= BROADCAST_HITS:
+        hits = F.broadcast(hits)
     length = F.element_at(F.array(*map(F.lit, lengths or [1])), (F.col("entry") / F.size("words")).cast("int") + 1)
     places = (
         words.join(hits, "key").select("key", "words", F.explode("entries").alias("entry"))
@@ -138,11 +141,8 @@ def keyed_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
 def without_benchmark_documents(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without the documents that hold a benchmark n-gram; all columns are kept."""
     hit = keyed_overlap(docs, benchmark, window_words).where("n_hit > 0")
-    keys = materialize(hit.select(F.col("key").alias("_row_key")), "contaminated")
-    return (
-        docs.withColumn("_row_key", document_key())
-        .join(bounded_broadcast(keys), "_row_key", "left_anti").select(docs.columns)
-    )
+    keys = materialize(hit.select("key"), "contaminated")
+    return with_document_key(docs).join(bounded_broadcast(keys), "key", "left_anti").select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

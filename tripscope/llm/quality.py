@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.llm.common import DOCUMENT_KEY, FACTOR, INVERSE, document_key, key_id, per_batch, read_documents, text_bytes, token_hashes
+from tripscope.llm.common import DOCUMENT_KEY, FACTOR, INVERSE, document_key, key_id, per_batch, read_documents, text_bytes, token_hashes, with_document_key
 from tripscope.operators.lookup import bounded_broadcast
 from tripscope.sources.sinks import materialize
 
@@ -177,11 +177,8 @@ def keyed_selection(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_quality_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rejected documents; all columns are kept."""
-    rejected = keyed_selection(docs, labels).where("NOT kept").select(F.col("document").alias("_row_key"))
-    return (
-        docs.withColumn("_row_key", document_key())
-        .join(bounded_broadcast(materialize(rejected, "rejected")), "_row_key", "left_anti").select(docs.columns)
-    )
+    rejected = keyed_selection(docs, labels).where("NOT kept").select(F.col("document").alias("key"))
+    return with_document_key(docs).join(bounded_broadcast(materialize(rejected, "rejected")), "key", "left_anti").select("row.*")
 
 
 def quality_selection(spark: SparkSession, folder: str) -> DataFrame:

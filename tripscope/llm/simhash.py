@@ -17,8 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.llm.common import DOCUMENT_KEY, document_key, key_id, per_batch, read_documents
-from tripscope.llm.components import connected_components
+from tripscope.llm.common import DOCUMENT_KEY, document_key, key_id, per_batch, read_documents, with_document_key
+from tripscope.operators.components import connected_components
 from tripscope.sources.sinks import materialize
 
 SHINGLE_WORDS = 3
@@ -140,9 +140,8 @@ def without_near_duplicates(
     Ids may be NULL or repeat: different texts are documents of their own. All columns are kept.
     """
     prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
-    kept = first_documents(prints, most_bits).select(F.col("first").alias("_row_key")).distinct()
-    staying = docs.withColumn("_row_key", document_key()).join(kept, "_row_key")
-    return staying.dropDuplicates(["_row_key"]).select(docs.columns)
+    kept = first_documents(prints, most_bits).select(F.col("first").alias("key")).distinct()
+    return with_document_key(docs).join(kept, "key").dropDuplicates(["key"]).select("row.*")
 
 
 def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
