@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import random
 
-SCHEMA = "doc_id BIGINT, text STRING, source STRING, _row_key STRING, key INT, spans STRING, kept STRING"
+SCHEMA = "doc_id BIGINT, text STRING, source STRING, _row_key STRING, key INT, spans STRING, kept STRING, row INT, copy INT, _copies INT"
 ODD_TEXTS = [None, "", " \n ", "one", "one", "é ß 漢字 🙂 \x00 end", "word " * 30_000, "MIT License", "x" * 5_000]
 
 
 def table(spark, texts, ids=None):
     """Documents with extra columns whose names the operators also use."""
     ids = range(len(texts)) if ids is None else ids
-    rows = [(i, t, None if k % 3 == 0 else f"s{k % 3}", "r", 1, "s", "k") for k, (i, t) in enumerate(zip(ids, texts))]
+    rows = [(i, t, None if k % 3 == 0 else f"s{k % 3}", "r", 1, "s", "k", 2, 3, 4) for k, (i, t) in enumerate(zip(ids, texts))]
     return spark.createDataFrame(rows, SCHEMA)
 
 

@@ -10,7 +10,8 @@ import pytest
 import xxhash
 
 from tests.llm.corpora import invented_text, table
-from tripscope.llm import components, decontaminate, embeddings, repeats, secrets, simhash
+from tripscope.llm import decontaminate, embeddings, repeats, secrets, simhash
+from tripscope.operators import components
 
 
 def groups_of(nodes, links):

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import invented_text, table
 from tripscope.llm import decontaminate, licenses, masked_lm, mixing, quality, simhash, token_files
@@ -72,6 +74,28 @@ def test_mix_reaches_its_targets_again_and_again(spark):
         assert row["sum(words)"] == pytest.approx(row["first(target)"], rel=0.02)
 
 
+def test_mix_reaches_its_targets_without_ids(spark):
+    rng = random.Random(15)
+    texts = [invented_text(rng, rng.choice([1, 5, 30, 200])) for _ in range(900)] + ["the same text"] * 300
+    docs = table(spark, texts, [n if n % 3 else None for n in range(900)] + [None] * 300)
+    targets = mixing.document_copies(docs).select("source", "target").distinct().collect()
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    words = {r.source: r.words for r in mixed.groupBy("source").agg(F.sum(F.size(F.split("text", " "))).alias("words")).collect()}
+    for row in targets:
+        assert words[row.source] == pytest.approx(row.target, rel=0.02)
+
+
+def test_newton_steps_lead_to_the_rates(spark, monkeypatch):
+    rng = random.Random(16)
+    docs = table(spark, [invented_text(rng, 50) for _ in range(300)])
+    monkeypatch.setattr(mixing, "MOST_STEPS", 0)
+    assert {r.rate for r in mixing.document_copies(docs).collect()} == {1.0}
+    monkeypatch.undo()
+    rows = mixing.document_copies(docs).collect()
+    assert all(r.rate == pytest.approx(r.target / r.source_size, rel=1e-5) for r in rows) and len({r.rate for r in rows}) > 1
+
+
 def test_prior_rates_need_newton_steps(spark):
     docs = spark.createDataFrame([(n, "s", 100 + n, 0.1 if n % 2 else 1.0) for n in range(100)], "doc_id INT, source STRING, size INT, prior DOUBLE")
     targets = spark.createDataFrame([("s", 14_950, 20_000.0)], "source STRING, source_size INT, target DOUBLE")
@@ -193,12 +217,24 @@ def test_rare_words_score_lower_than_common_ones_of_their_class(spark):
 @pytest.mark.parametrize("expression,names,score", [
     ("MIT OR (Apache-2.0 WITH LLVM-exception AND GPL-2.0)", {"mit", "apache-2.0", "gpl-2.0"}, 1.0),
     ("MIT AND GPL-3.0-only */", {"mit", "gpl-3.0-only"}, 0.4),
+    ("MIT OR (", {"mit"}, 1.0), ("MIT AND ()", {"mit"}, 1.0), ("GPL-2.0 WITH (", {"gpl-2.0"}, 0.4), ("A OR (B AND (", {"a", "b"}, 0.5),
     ("(MIT", {"mit"}, 1.0), ("MIT OR", {"mit"}, 1.0), (") x", set(), 0.5), ("AND", set(), 0.5),
 ])
 def test_license_expressions(expression, names, score):
     assert licenses.evaluate(expression) == (names, score)
 
 
+def test_no_text_stops_the_license_scan(spark):
+    rng = random.Random(17)
+    parts = ["MIT", "GPL-2.0", "(", ")", "OR", "and", "With", "SPDX-License-Identifier:", "spdx-license-identifier: ", "\n", "\r", "é", ",", ""]
+    texts = ["SPDX-License-Identifier: " + " ".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(8_000)]
+    found = licenses.scan_licenses(table(spark, texts)).collect()
+    assert len(found) == len(texts) and all(0 <= r.score <= 1 for r in found)
+    for row in found:
+        named = {w for w in re.split(r"[^a-z0-9.-]+", texts[row.doc_id].lower()) if w in ("mit", "gpl-2.0")}
+        assert set(filter(None, row.labels.split(","))) <= named | {"spdx-license-identifier"}
+
+
 def test_long_license_expressions_are_read_whole(spark):
     names = [f"mit-{n}" for n in range(100)] + ["gpl-3.0-only"]
     text = f"SPDX-License-Identifier: {' AND '.join(names)}\nx"

@@ -62,6 +62,9 @@ def test_stages(spark, folder, name, stage):
         found = stage(spark, docs, folder)
         if name != "token files":
             assert found.columns == docs.columns
+            # Columns that the operator does not use come through as they were.
+            extra = docs.drop("doc_id", "text", "source")
+            assert found.select(extra.columns).exceptAll(extra.crossJoin(spark.range(2)).drop("id")).count() == 0
         assert (found.count() > 0) == (docs.count() > 0)
 
 

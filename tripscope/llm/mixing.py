@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripscope.llm.common import read_documents, row_key
+from tripscope.llm.common import document_key, read_documents, with_document_key
 from tripscope.operators.lookup import bounded_broadcast
 from tripscope.sources.sinks import materialize
 
@@ -25,6 +25,9 @@ TOTAL_SHARE = 1.5
 MOST_COPIES = 2
 GROUP_DOCUMENTS = 5_000
 TOLERANCE = 1e-6
+# The fields of a document's key.
+KEY = ["no_id", "id", "hash", "other_hash"]
+SEED = 17
 MOST_STEPS = 50
 
 
@@ -63,39 +66,45 @@ def source_targets(
 def balance(docs: DataFrame, targets: DataFrame, most: float = MOST_COPIES) -> DataFrame:
     """Add the balanced ``rate`` to ``docs`` (``source``, ``size``, ``prior``).
 
-    ``targets`` has one row per source with ``source``, ``source_size`` and ``target``.
+    ``targets`` has one row per source with ``source``, ``source_size`` and ``target``. Each source's
+    tilt begins at 0. A Newton step that would leave the range known to hold the solution, as may
+    happen near the maximum rate, goes to the middle of that range.
     """
     same_source = F.col("source").eqNullSafe(F.col("_source"))
     positive = (F.col("target") > 0) & (F.col("source_size") > 0)
-    tilts = targets.withColumnRenamed("source", "_source").withColumn(
-        "tilt", F.when(positive, F.log(F.col("target") / F.col("source_size")))
+    no_bound = F.lit(None).cast("double")
+    tilts = targets.withColumnRenamed("source", "_source").withColumns(
+        {"tilt": F.when(positive, F.lit(0.0)), "low": no_bound, "high": no_bound}
     )
+    # Documents of one source and prior rate have one rate, so the steps need only their sums.
+    sums = materialize(docs.groupBy("source", "prior").agg(F.sum("size").alias("size")), "words-by-rate")
 
-    def with_rates(tilts: DataFrame) -> DataFrame:
+    def with_rates(rows: DataFrame) -> DataFrame:
         # Rounding keeps the last digits of sums, which depend on task order, out of the result.
         rate = F.coalesce(F.round(F.col("prior") * F.exp("tilt"), 9), F.lit(0.0))
-        return docs.join(bounded_broadcast(tilts), same_source, "left").withColumn(
-            "rate", F.least(rate, F.lit(float(most)))
-        )
+        return rows.join(bounded_broadcast(tilts), same_source, "left").withColumn("rate", F.least(rate, F.lit(float(most))))
 
+    gap, slope, tilt = F.col("target") - F.col("_mass"), F.col("_slope"), F.col("tilt")
     for _ in range(MOST_STEPS):
         words = F.col("size") * F.col("rate")
-        sums = with_rates(tilts).groupBy("_source").agg(
-            F.sum(words).alias("_mass"),
-            F.sum(F.when(F.col("rate") < float(most), words).otherwise(0.0)).alias("_slope"),
-        ).withColumnRenamed("_source", "_summed")
-        gap = F.col("target") - F.col("_mass")
         found = materialize(
-            tilts.join(sums, F.col("_source").eqNullSafe(F.col("_summed")), "left").drop("_summed"), "tilts"
+            with_rates(sums).groupBy(tilts.columns).agg(
+                F.sum(words).alias("_mass"), F.sum(F.when(F.col("rate") < float(most), words).otherwise(0.0)).alias("_slope")
+            ),
+            "tilts",
         )
-        open_gap = F.when(F.col("_slope") > 0, F.abs(gap) / F.col("target"))
-        if (found.agg(F.max(open_gap)).first()[0] or 0.0) <= TOLERANCE:
+        # A source whose documents all have the maximum rate cannot take more words.
+        error = F.when((slope > 0) | (gap < 0), F.abs(gap) / F.col("target"))
+        if (found.agg(F.max(error)).first()[0] or 0.0) <= TOLERANCE:
             break
-        step = F.greatest(F.lit(-2.0), F.least(F.lit(2.0), gap / F.col("_slope")))
-        tilts = found.withColumn(
-            "tilt", F.when(F.col("_slope") > 0, F.col("tilt") + step).otherwise(F.col("tilt"))
-        ).drop("_mass", "_slope")
-    return with_rates(tilts).drop("_source", "tilt")
+        bounds = {"low": F.when(gap > 0, tilt).otherwise(F.col("low")), "high": F.when(gap < 0, tilt).otherwise(F.col("high"))}
+        step = F.coalesce(F.greatest(F.lit(-2.0), F.least(F.lit(2.0), F.try_divide(gap, slope))), F.signum(gap) * 2)
+        inside = (F.col("low").isNull() | (F.col("next") > F.col("low"))) & (F.col("high").isNull() | (F.col("next") < F.col("high")))
+        tilts = (
+            found.withColumns(bounds).withColumn("next", tilt + step)
+            .withColumn("tilt", F.when(inside, F.col("next")).otherwise((F.col("low") + F.col("high")) / 2)).drop("next", "_mass", "_slope")
+        )
+    return with_rates(docs).drop("_source", "tilt", "low", "high")
 
 
 def whole_copies(rated: DataFrame, most: int = MOST_COPIES) -> DataFrame:
@@ -105,7 +114,7 @@ def whole_copies(rated: DataFrame, most: int = MOST_COPIES) -> DataFrame:
     """
 
     def round_group(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["size", "doc_id"], ascending=False, kind="stable")
+        group = group.sort_values(["size", *KEY], ascending=False, kind="stable")
         copies, carried = [], 0.0
         for size, rate in zip(group["size"].tolist(), group["rate"].tolist()):
             wanted = size * rate + carried
@@ -114,8 +123,8 @@ def whole_copies(rated: DataFrame, most: int = MOST_COPIES) -> DataFrame:
             copies.append(taken)
         return group.assign(copies=copies)
 
-    groups = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.ceil(F.col("source_rows") / GROUP_DOCUMENTS))
-    columns = ["doc_id", "source", "size", "source_size", "target", "rate"]
+    groups = F.pmod(F.xxhash64(*KEY, F.lit("mix")), F.ceil(F.col("source_rows") / GROUP_DOCUMENTS))
+    columns = [*KEY, "source", "size", "source_size", "target", "rate"]
     rows = rated.select(*columns, groups.alias("_group"))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema[:-1])
     return (
@@ -131,14 +140,26 @@ def document_copies(
     """How many copies of each document the mix takes.
 
     ``docs`` has ``doc_id``, ``source`` and ``text``; ``prior`` is an optional preference
-    per document. A NULL or empty text has size 0 and never adds words. Rows with equal ids
-    or texts count as documents of their own. NULL sources form one source. An empty table
+    per document. A NULL or empty text has size 0 and never adds words. Rows with equal or no ids,
+    or equal texts, count as documents of their own. NULL sources form one source. An empty table
     gives no rows. Returns doc_id, source, size, source_size, target, rate and copies.
     """
+    return keyed_copies(docs, weights, total_share, most, prior).withColumn("doc_id", F.when(~F.col("no_id"), F.col("id"))).select(
+        "doc_id", "source", "size", "source_size", "target", "rate", "copies"
+    )
+
+
+def keyed_copies(
+    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = TOTAL_SHARE,
+    most: int = MOST_COPIES, prior: Column | None = None,
+) -> DataFrame:
+    """``document_copies`` with the fields of each document's key in place of its id."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     given = F.coalesce(prior, F.lit(0.0)) if prior is not None else F.lit(1.0)
     sized = materialize(
-        docs.select("doc_id", "source", size.alias("size"), given.cast("double").alias("prior")), "sizes"
+        docs.select(document_key().alias("key"), "source", size.alias("size"), given.cast("double").alias("prior"))
+        .select("key.*", "source", "size", "prior"),
+        "sizes",
     )
     sources = sized.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("source_rows")
@@ -150,15 +171,12 @@ def document_copies(
 def mixed_documents(docs: DataFrame, **parameters) -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it, all columns kept.
 
-    Rows that share a ``doc_id`` share one decision, that of their largest number of copies.
+    Rows equal in ``doc_id`` and ``text`` share their copies evenly; chance decides about the rest.
     """
-    copies = (
-        document_copies(docs, **parameters)
-        .groupBy(row_key("doc_id").alias("_row_key")).agg(F.max("copies").cast("int").alias("_copies"))
-        .where("_copies > 0")
-    )
-    joined = docs.withColumn("_row_key", row_key("doc_id")).join(copies, "_row_key")
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    copies = keyed_copies(docs, **parameters).groupBy(F.struct(*KEY).alias("key")).agg(F.avg("copies").alias("copies"))
+    times = F.floor(F.col("copies") + F.rand(SEED)).cast("int")
+    joined = with_document_key(docs).join(copies.where("copies > 0"), "key").select("row", times.alias("times"))
+    return joined.select("row", F.explode(F.array_repeat(F.lit(1), F.col("times"))).alias("copy")).select("row.*")
 
 
 def mix_of_sources(spark: SparkSession, folder: str) -> DataFrame:
