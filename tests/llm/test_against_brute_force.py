@@ -100,9 +100,10 @@ def test_embeddings(spark, monkeypatch, piece):
     assert len(links) > 200
 
 
-@pytest.mark.parametrize("piece", [1, 4_096])
-def test_repeated_passages(spark, monkeypatch, piece):
+@pytest.mark.parametrize("piece,at_once", [(1, 1 << 20), (4_096, 1 << 20), (4_096, 70)])
+def test_repeated_passages(spark, monkeypatch, piece, at_once):
     monkeypatch.setattr(repeats, "PIECE", piece)
+    monkeypatch.setattr(repeats, "BYTES_AT_ONCE", at_once)
     rng = random.Random(4)
     shared = [invented_text(rng, n) for n in (12, 20, 40)] + ["é漢" * 15]
     texts = [None, "", "ab " * 60, shared[2], shared[2], shared[1] * 3]

@@ -18,13 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.llm.common import per_batch, read_documents, row_key, text_bytes
+from tripscope.llm.common import per_batch, read_documents, row_key, slices_by_bytes, text_bytes
 from tripscope.operators.lookup import bounded_broadcast
 from tripscope.sources.sinks import materialize
 
 PASSAGE_BYTES = 400
 GRAM_BYTES = 128
-DOCUMENTS_AT_ONCE = 256
+# Bytes of text whose anchors are found at once; their places must fit in POSITION_BITS.
+BYTES_AT_ONCE = 1 << 20
 # Most different surroundings of one anchor that are compared in one piece.
 PIECE = 4_096
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -91,11 +92,16 @@ def anchors(rows: DataFrame, length: int, gram: int) -> DataFrame:
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = []
-        for k in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
-            part = batch.slice(k, DOCUMENTS_AT_ONCE)
-            text, *places, grams, around = find_anchors(*text_bytes(part["text"]), length, gram)
-            ids = [part[c].to_numpy()[text] for c in ("key", "content")]
-            found.append([*ids, *(p.astype(np.int32) for p in places), grams, around])
+        for part in slices_by_bytes(batch, BYTES_AT_ONCE):
+            data, offsets = text_bytes(part["text"])
+            # Only a text that is alone can be longer. It is read in parts that share the bytes of a passage
+            # but one, so that each passage lies whole in one part.
+            for begin in range(0, max(len(data) - length + 1, 1), BYTES_AT_ONCE) if part.num_rows == 1 else (0,):
+                piece = data[begin : begin + BYTES_AT_ONCE + length - 1] if part.num_rows == 1 else data
+                bounds = np.array([0, len(piece)]) if part.num_rows == 1 else offsets
+                text, *places, grams, around = find_anchors(piece, bounds, length, gram)
+                ids = [part[c].to_numpy()[text] for c in ("key", "content")]
+                found.append([*ids, *((p + begin).astype(np.int32) for p in places), grams, around])
         names = [field.split()[0] for field in ANCHOR_SCHEMA.split(", ")]
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=names)
 
@@ -234,7 +240,7 @@ def repeated_spans(rows: DataFrame, length: int = PASSAGE_BYTES, gram: int = GRA
 def without_repeats(docs: DataFrame, length: int = PASSAGE_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
     """Each document without the bytes that repeated passages cover.
 
-    ``docs`` has ``doc_id`` and ``text`` (up to 256 MiB). A passage repeats when it starts
+    ``docs`` has ``doc_id`` and ``text``. A passage repeats when it starts
     anywhere else too, in the same text or another; all its places go, the first included.
     Returns doc_id, n_bytes, ``removed`` (the maximal runs, start and end in bytes) and
     ``kept`` (the remaining bytes). NULL and empty texts have none, and texts shorter than a
