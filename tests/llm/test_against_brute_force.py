@@ -100,9 +100,10 @@ def test_embeddings(spark, monkeypatch, piece):
     assert len(links) > 200
 
 
-@pytest.mark.parametrize("piece,at_once", [(1, 1 << 20), (4_096, 1 << 20), (4_096, 70)])
-def test_repeated_passages(spark, monkeypatch, piece, at_once):
+@pytest.mark.parametrize("piece,at_once,frequent", [(1, 1 << 20, 1_000), (4_096, 1 << 20, 3), (4_096, 70, 1_000)])
+def test_repeated_passages(spark, monkeypatch, piece, at_once, frequent):
     monkeypatch.setattr(repeats, "PIECE", piece)
+    monkeypatch.setattr(repeats, "FREQUENT", frequent)
     monkeypatch.setattr(repeats, "BYTES_AT_ONCE", at_once)
     rng = random.Random(4)
     shared = [invented_text(rng, n) for n in (12, 20, 40)] + ["é漢" * 15]

@@ -28,6 +28,8 @@ GRAM_BYTES = 128
 BYTES_AT_ONCE = 1 << 20
 # Most different surroundings of one anchor that are compared in one piece.
 PIECE = 4_096
+# Places from which on equal surroundings count as frequent; their rows stay where they are.
+FREQUENT = 1_000
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 POSITION_BITS = np.uint64(28)
 NONE = np.uint64(2**64 - 1)
@@ -207,6 +209,20 @@ def surroundings(rows: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     )
 
 
+def in_repeated_surroundings(found: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The anchors of ``found`` whose surroundings occur at more than one place.
+
+    Frequent surroundings are few, at most one for every ``FREQUENT`` anchors. They are looked up
+    where the anchors lie, so that no task gets all places of one; only the others are dealt.
+    """
+    frequent = kinds.where(F.col("places") >= FREQUENT).select("gram", "around", F.lit(True).alias("frequent"))
+    marked = found.join(bounded_broadcast(frequent), ["gram", "around"], "left")
+    others = kinds.where((F.col("places") > 1) & (F.col("places") < FREQUENT)).select("gram", "around")
+    return marked.where("frequent").unionByName(
+        marked.where("frequent IS NULL").join(others, ["gram", "around"], "left_semi")
+    ).drop("frequent")
+
+
 def repeated_spans(rows: DataFrame, length: int = PASSAGE_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
     """Spans (``start``, ``end``) of ``rows`` that repeated passages cover; spans may overlap."""
     found = materialize(anchors(rows, length, gram), "anchors")
@@ -226,7 +242,7 @@ def repeated_spans(rows: DataFrame, length: int = PASSAGE_BYTES, gram: int = GRA
         "surroundings",
     )
     whole = shared.where("NOT mixed").drop("around", "mixed").unionByName(
-        mixed.join(kinds.where("places > 1").select("gram", "around"), ["gram", "around"], "left_semi").drop("around", "mixed")
+        in_repeated_surroundings(mixed, kinds).drop("around", "mixed")
     ).select("key", "content", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     large = kinds.groupBy("gram").count().where(F.col("count") > PIECE).select("gram", F.lit(True).alias("large"))
     wanted = kinds.select("gram", "one.*").join(bounded_broadcast(large), "gram", "left").withColumn(
