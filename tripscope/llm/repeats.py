@@ -299,10 +299,13 @@ def without_repeats(docs: DataFrame, length: int = PASSAGE_BYTES, gram: int = GR
 
 
 def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """What the removal of repeated passages takes from each document of a corpus."""
+    """What the removal of repeated passages takes from each document of a corpus.
+
+    ``repeated`` tells whether the document had any such passage.
+    """
     cut = without_repeats(read_documents(spark, folder))
     gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
     return cut.select(
         "doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
+        F.sha2("kept", 256).alias("kept_sha256"), (F.size("removed") > 0).alias("repeated"),
     )
