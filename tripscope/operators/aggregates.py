@@ -64,21 +64,45 @@ def mean_of_sums(total: Column, count: Column) -> Column:
     return F.try_divide(total, count)
 
 
+def value_band(value: Column) -> Column:
+    """A number that rises with ``value`` and is equal for values within about one per cent."""
+    octave = F.least(F.log2(F.abs(value)), F.lit(2_000.0))
+    return F.when(value == 0, 0.0).otherwise(F.signum(value) * (F.floor(octave * 64) + 100_000))
+
+
 def group_medians(df: DataFrame, keys: Sequence[str], value: Column, name: str, mean: str | None = None) -> DataFrame:
     """The exact median of ``value`` per group, NULLs skipped; a group without values has NULL.
 
-    Equal values are counted first. Running counts over each group's distinct values, which
-    Spark sorts on disk if need be, then find the middle one or two. Unlike with an exact
-    percentile aggregate, no group's values have to fit in memory. ``mean`` adds the mean.
+    Equal values are counted first, then summed up in narrow bands. Running counts over a
+    group's bands, of which there are a few thousand at most in practice, tell which hold the
+    middle one or two values. Only the values of those bands are sorted, so a group with a large
+    share of all rows spreads over many tasks. ``mean`` adds the mean.
     """
-    counted = df.groupBy(*keys, value.alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
-    known = F.when(F.col("_value").isNotNull(), F.col("_rows")).otherwise(0)
+    value = value.cast("double")
+    counted = df.groupBy(*keys, value.alias("_value")).agg(F.count(F.lit(1)).alias("_rows")).select(
+        *keys, "_value", value_band(F.col("_value")).alias("_band"),
+        F.when(F.col("_value").isNotNull(), F.col("_rows")).otherwise(0).alias("_known"),
+    )
+    bands = counted.groupBy(*keys, "_band").agg(
+        F.sum("_known").alias("_in_band"), F.sum(F.col("_value") * F.col("_known")).alias("_sum")
+    )
     group = Window.partitionBy(*keys)
-    rising = group.orderBy(F.col("_value").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    placed = counted.withColumns({"_known": known, "_upto": F.sum(known).over(rising), "_total": F.sum(known).over(group)})
-    middle = [
-        F.max(F.expr(f"IF(_upto - _known < (_total + {k}) DIV 2 AND (_total + {k}) DIV 2 <= _upto, _value, NULL)"))
-        for k in (1, 2)
+    rising = group.orderBy(F.col("_band").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum("_in_band").over(group)
+    low, high = F.expr("(_total + 1) DIV 2"), F.expr("(_total + 2) DIV 2")
+    middle = bands.select(
+        *[F.col(key).alias(f"_key_{n}") for n, key in enumerate(keys)], F.col("_band").alias("_middle"),
+        (F.sum("_in_band").over(rising) - F.col("_in_band")).alias("_before"), "_in_band", total.alias("_total"),
+        mean_of_sums(F.sum("_sum").over(group), total).alias("_mean"),
+    ).where((F.col("_before") < high) & (low <= F.col("_before") + F.col("_in_band")))
+    same = F.col("_band").eqNullSafe(F.col("_middle"))
+    for n, key in enumerate(keys):
+        same &= counted[key].eqNullSafe(F.col(f"_key_{n}"))
+    in_band = Window.partitionBy(*keys, "_band").orderBy(F.col("_value")).rowsBetween(Window.unboundedPreceding, 0)
+    placed = counted.join(middle, same).withColumn("_upto", F.col("_before") + F.sum("_known").over(in_band))
+    ends = [
+        F.max(F.when((F.col("_upto") - F.col("_known") < rank) & (rank <= F.col("_upto")), F.col("_value")))
+        for rank in (low, high)
     ]
-    means = [mean_of_sums(F.sum(F.col("_value") * F.col("_known")), F.sum("_known")).alias(mean)] if mean else []
-    return placed.groupBy(*keys).agg(((middle[0] + middle[1]) / 2).alias(name), *means)
+    means = [F.max("_mean").alias(mean)] if mean else []
+    return placed.groupBy(*keys).agg(((ends[0] + ends[1]) / 2).alias(name), *means)

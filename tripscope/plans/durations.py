@@ -43,7 +43,8 @@ def fit(trips: DataFrame, model_dir: str) -> DataFrame:
         F.when(F.col("level") == ALL, F.lit(first[0])).when(F.col("level") == ZONE, F.col("zone_minutes"))
         .otherwise(drawn(F.col("zone_minutes"))).alias("minutes"),
     )
-    model.coalesce(1).write.mode("overwrite").parquet(model_dir)
+    # Only the finished model moves into one file; its sums are added up in many tasks.
+    model.repartition(1).write.mode("overwrite").parquet(model_dir)
     return load(trips.sparkSession, model_dir)
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,46 +22,49 @@ def _wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def week_ahead(counts: np.ndarray, span: int) -> tuple[np.ndarray, np.ma.MaskedArray]:
+    """The forecast of each hour of the week, and the mean absolute error that the rule made before.
+
+    ``counts`` has a row per week back from the forecast one, which is row 0, and a column per hour
+    of the week. Its last ``PAST_WEEKS`` rows are history only. ``span`` is the number of hours known.
+    """
+    sums = np.cumsum(counts, axis=0)
+    ruled = (sums[PAST_WEEKS:] - sums[:-PAST_WEEKS]) / PAST_WEEKS
+    hours_back = np.arange(len(ruled))[:, None] * WEEK_HOURS - np.arange(WEEK_HOURS)
+    untested = hours_back > span - PAST_WEEKS * WEEK_HOURS
+    errors = np.ma.array(np.abs(counts[: len(ruled)] - ruled), mask=untested)
+    return ruled[0], errors[1:].mean(axis=0)
+
+
 def zone_demand_forecast(trips: DataFrame, first_hour: datetime = FIRST_HOUR, start: datetime = START) -> DataFrame:
     """Forecast pickups per zone for the 168 hours from ``start``, with the rule's past error.
 
     An hour's forecast is the mean of the same weekday hour in the eight weeks before. The
     error is the mean absolute one the rule made for all earlier such hours that have eight
-    weeks of history. Trips are counted per zone and hour first; all later steps work on
-    counts, at most one per zone, weekday hour and week.
+    weeks of history, and NULL without any. Trips are counted per zone and hour first, so that a
+    zone's group has at most one row for each hour.
     """
-    weeks = int((start - first_hour).total_seconds()) // 3600 // WEEK_HOURS + 1
+    span = int((start - first_hour).total_seconds()) // 3600
+    weeks = span // WEEK_HOURS + 1
     hours_before = F.ceil((F.unix_timestamp(_wall_clock(start)) - F.unix_timestamp(PICKUP)) / 3600)
     counted = trips.where((F.col(PICKUP) >= _wall_clock(first_hour)) & (F.col(PICKUP) < _wall_clock(start)))
-    week = F.ceil(F.col("_before") / WEEK_HOURS).cast("int")
-    hourly = counted.groupBy(PU_ZONE, hours_before.alias("_before")).agg(F.count(F.lit(1)).alias("_pickups")).select(
-        PU_ZONE, week.alias("_week"), (week * WEEK_HOURS - F.col("_before")).cast("int").alias("_slot"), "_pickups"
-    )
-    by_week = hourly.groupBy(PU_ZONE, "_slot").agg(
-        F.map_from_entries(F.collect_list(F.struct("_week", "_pickups"))).alias("_counts")
-    )
-    grid = hourly.select(PU_ZONE).distinct().withColumn("_slot", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))))
-    same = grid[PU_ZONE].eqNullSafe(by_week[PU_ZONE]) & (grid["_slot"] == by_week["_slot"])
-    past = F.transform(
-        F.sequence(F.lit(1), F.lit(weeks + PAST_WEEKS)), lambda w: F.coalesce(F.element_at("_counts", w), F.lit(0))
-    )
-    # Weeks back in which this hour of the week has a whole history of its own.
-    span = int((start - first_hour).total_seconds()) // 3600
-    tested = F.floor((F.col("_slot") + span) / WEEK_HOURS).cast("int") - PAST_WEEKS
-
-    def mean_after(week: Column) -> Column:
-        total = F.aggregate(F.slice("_past", week + 1, PAST_WEEKS), F.lit(0).cast("bigint"), lambda a, b: a + b)
-        return total / PAST_WEEKS
+    hourly = counted.groupBy(PU_ZONE, hours_before.alias("_before")).agg(F.count(F.lit(1)).alias("_pickups"))
+
+    def forecast(zone: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        before = rows["_before"].to_numpy()
+        week = -(-before // WEEK_HOURS)
+        counts = np.zeros((weeks + PAST_WEEKS + 1, WEEK_HOURS), np.int64)
+        counts[week, week * WEEK_HOURS - before] = rows["_pickups"].to_numpy()
+        ahead, error = week_ahead(counts, span)
+        return pa.table({
+            PU_ZONE: pa.array([zone[0].as_py()] * WEEK_HOURS, pa.int64()), "_slot": pa.array(range(WEEK_HOURS), pa.int32()),
+            "forecast": ahead, "mean_absolute_error": pa.array(error.filled(0), mask=np.ma.getmaskarray(error)),
+        })
 
-    errors = F.transform(
-        F.when(tested > 0, F.sequence(F.lit(1), tested)).otherwise(F.array().cast("array<int>")),
-        lambda w: F.abs(F.element_at("_past", w) - mean_after(w)),
-    )
     hour = _wall_clock(start) + F.make_dt_interval(hours=F.col("_slot"))
-    return grid.join(by_week, same, "left").select(grid[PU_ZONE], grid["_slot"], past.alias("_past")).select(
-        PU_ZONE, hour.alias("hour_start"), mean_after(F.lit(0)).alias("forecast"),
-        F.try_divide(F.aggregate(errors, F.lit(0.0), lambda a, b: a + b), F.size(errors)).alias("mean_absolute_error"),
-    )
+    return hourly.groupBy(PU_ZONE).applyInArrow(
+        forecast, f"{PU_ZONE} BIGINT, _slot INT, forecast DOUBLE, mean_absolute_error DOUBLE"
+    ).select(PU_ZONE, hour.alias("hour_start"), "forecast", "mean_absolute_error")
 
 
 def write_forecast(trips: DataFrame, output_dir: str, first_hour: datetime = FIRST_HOUR, start: datetime = START) -> DataFrame:
