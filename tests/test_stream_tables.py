@@ -6,6 +6,7 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, normalized
 from tripscope import catalog
@@ -98,4 +99,9 @@ def test_changes_keep_every_key_when_old_batches_are_replaced(spark, scratch, mo
     work = os.path.join(scratch, "work")
     windows = catalog.stream_hourly_pickup_windows(spark, scratch, work_dir=work).collect()
     assert {w.window_start.hour: w.pickups for w in windows} == {1: 2, 2: 1, 3: 1, 4: 1, 5: 1, 6: 1}
-    assert len([f for f in os.listdir(os.path.join(work, "output")) if f.startswith("slot=")]) == 2
+    # Two slots hold the changes of one batch each, and two more the newest rows of earlier ones.
+    stored = spark.read.parquet(os.path.join(work, "output")).groupBy("slot").agg(F.collect_list("batch_id").alias("batches")).collect()
+    batches = {r.slot: sorted(r.batches) for r in stored}
+    assert batches.keys() == {0, 1, 2, 3}
+    assert batches[0] == [6] and batches[1] == [5]
+    assert all(len(batches[slot]) > 1 for slot in (2, 3))

@@ -64,7 +64,7 @@ def run_publications(
         summed = every.groupBy("window_start", "published_at").agg(F.sum("added").alias("added"), F.max("clock").alias("clock"))
         # One row per publication to come, so one window over all of them is small.
         clocked = summed.withColumn("clock", F.max("clock").over(Window.partitionBy()))
-        write_slot(clocked.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")), batch_id, SNAPSHOT_SLOTS, counts_dir)
+        write_slot(clocked.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")), batch_id % SNAPSHOT_SLOTS, counts_dir)
         due = stored_batches(spark, counts_dir, COUNTED).where((F.col(BATCH_ID) == batch_id) & (F.col("published_at") <= F.col("clock")))
         due.select(PUBLISHED.names).repartition(1).write.mode("overwrite").parquet(f"{published_dir}/batch={batch_id}")
 

@@ -90,10 +90,10 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
-def write_slot(rows: DataFrame, batch_id: int, slots: int, output_dir: str) -> None:
-    """Store a batch's rows in the folder whose turn it is, replacing what that held."""
+def write_slot(rows: DataFrame, slot: int, output_dir: str) -> None:
+    """Store rows in the folder of a slot, replacing what that held."""
     (
-        rows.withColumn(SLOT, F.lit(batch_id % slots))
+        rows.withColumn(SLOT, F.lit(slot))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(SLOT)
@@ -114,7 +114,7 @@ def run_snapshot(
         out = (shape(batch) if shape else batch).withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
         # A shuffle moves the finished rows into one file; merging partitions would pull the
         # whole aggregation into one task.
-        write_slot(out.repartition(1), batch_id, SNAPSHOT_SLOTS, output_dir)
+        write_slot(out.repartition(1), batch_id % SNAPSHOT_SLOTS, output_dir)
 
     writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
     return _trigger(writer.foreachBatch(write), available_now).start()
@@ -141,18 +141,24 @@ def run_changelog(
     available_now: bool = True,
     bounded: bool = False,
 ) -> StreamingQuery:
-    """Update mode: write each batch's changed rows, and every so often all current rows.
+    """Update mode: store each batch's changed rows, and nothing else, in the slot whose turn it is.
+
+    Before the slots are used again, the newest row of every key moves to one of two slots of
+    their own. These take turns, so a failure while one is replaced loses nothing.
 
     ``bounded`` marks a result whose size has a fixed bound (routes, hours): each batch is
     then written as one file instead of one per state partition.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
-        if batch_id and batch_id % CHANGE_SLOTS == 0:
-            earlier = stored_batches(batch.sparkSession, changes_dir, batch.schema)
-            out = newest_rows(earlier.unionByName(out), keys)
-        write_slot(out.repartition(1) if bounded else out, batch_id, CHANGE_SLOTS, changes_dir)
+        def store(rows: DataFrame, slot: int) -> None:
+            write_slot(rows.repartition(1) if bounded else rows, slot, changes_dir)
+
+        turn, slot = divmod(batch_id, CHANGE_SLOTS)
+        if turn and not slot:
+            earlier = stored_batches(batch.sparkSession, changes_dir, batch.schema).where(F.col(BATCH_ID) < batch_id)
+            store(newest_rows(earlier, keys), CHANGE_SLOTS + turn % 2)
+        store(batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")), slot)
 
     writer = result.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
     return _trigger(writer.foreachBatch(write), available_now).start()
