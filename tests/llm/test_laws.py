@@ -214,6 +214,23 @@ def test_rare_words_score_lower_than_common_ones_of_their_class(spark):
     assert found[39] - found[40] == pytest.approx(2 * np.log(20 / 2), abs=1e-4)
 
 
+def test_only_uncommon_tokens_are_left_to_join(spark, monkeypatch):
+    rng = random.Random(13)
+    docs = table(spark, [" ".join(f"w{int(rng.paretovariate(0.5)) % 900}" for _ in range(300)) for _ in range(40)])
+    counts = masked_lm.token_counts(docs).cache()
+    frequent = masked_lm.frequent_tokens(docs, counts)
+    flat = masked_lm.WindowNetwork(len(frequent) + masked_lm.SHARED_CLASSES).flat
+    rare, share = masked_lm.token_shares(counts, frequent)
+    scores, left = [], []
+    for most in (0, 50, 65_536):
+        monkeypatch.setattr(masked_lm, "COMMON_TOKENS", most)
+        scored = masked_lm.score(docs, frequent, flat, masked_lm.common_tokens(rare, share))
+        left.append(len({pair.token for row in scored.collect() for pair in row.rare}))
+        scores.append([r.log_likelihood for r in masked_lm.with_token_shares(scored, rare, share).orderBy("doc_id").collect()])
+    assert left == [rare.count(), rare.count() - 50, 0]
+    assert scores[1] == pytest.approx(scores[0], abs=1e-4) and scores[2] == pytest.approx(scores[0], abs=1e-4)
+
+
 @pytest.mark.parametrize("expression,names,score", [
     ("MIT OR (Apache-2.0 WITH LLVM-exception AND GPL-2.0)", {"mit", "apache-2.0", "gpl-2.0"}, 1.0),
     ("MIT AND GPL-3.0-only */", {"mit", "gpl-3.0-only"}, 0.4),

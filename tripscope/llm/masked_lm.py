@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.llm.common import per_batch, read_documents, text_bytes, token_hashes
@@ -32,6 +32,8 @@ TARGETS_AT_ONCE = 1_024
 LEARNING_RATE = 0.1
 DOCUMENTS_AT_ONCE = 256
 SEED = 11
+# Most tokens whose shares of their classes go to every task; those of the others are joined.
+COMMON_TOKENS = 65_536
 # Shares of tokens are summed as whole numbers of this unit, so that the order of rows does not matter.
 LOG_UNIT = 2.0**-26
 
@@ -103,8 +105,8 @@ class WindowNetwork:
             output[k], bias[k] = (error @ hidden[a:b]).T, error.sum(axis=1)
         back = back.T * (1 - hidden * hidden)
         added, size = back.astype(np.float64).ravel(), self.embeddings[0].size
-        places = context[:, :, None] * HIDDEN + np.arange(HIDDEN)
-        embeddings = [np.bincount(places[:, k].ravel(), added, size) for k in range(len(NEIGHBOURS))]
+        places = (context[:, k, None] * HIDDEN + np.arange(HIDDEN) for k in range(len(NEIGHBOURS)))
+        embeddings = [np.bincount(place.ravel(), added, size) for place in places]
         gradient = np.concatenate([
             *embeddings, back.sum(axis=0), (of_group @ hidden).T.ravel(), of_group.sum(axis=1), output.ravel(), bias.ravel(),
         ], dtype=np.float32)
@@ -114,8 +116,11 @@ class WindowNetwork:
 
 def by_group(target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[int, int, int]]]:
     """An order of some classes by group, their groups and places in it in that order, and each group's rows."""
-    order = np.argsort(target // GROUP_CLASSES, kind="stable")
-    group, member = np.divmod(target[order], GROUP_CLASSES)
+    group = target // GROUP_CLASSES
+    # Numpy sorts short integers by their digits, which is faster.
+    order = np.argsort(group.astype(np.uint16), kind="stable")
+    group = group[order]
+    member = target[order] - group * GROUP_CLASSES
     begins = np.flatnonzero(np.diff(group, prepend=-1))
     return order, group, member, list(zip(group[begins].tolist(), begins.tolist(), [*begins[1:].tolist(), len(group)]))
 
@@ -210,16 +215,21 @@ def rare_tokens(tokens: np.ndarray, text: np.ndarray, rare: np.ndarray, texts: i
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(text[first], np.arange(texts + 1)).astype(np.int32)), pairs)
 
 
-def score(docs: DataFrame, frequent: np.ndarray, flat: np.ndarray) -> DataFrame:
-    """(``doc_id``, ``n_tokens``, ``log_likelihood``, ``rare``) of each document under a trained network.
+def score(
+    docs: DataFrame, frequent: np.ndarray, flat: np.ndarray, common: tuple[np.ndarray, np.ndarray] | None = None
+) -> DataFrame:
+    """(``doc_id``, ``n_tokens``, ``log_likelihood``, ``shares``, ``rare``) of each document under a trained network.
 
-    The likelihood is that of the tokens' classes. ``rare`` has the tokens that share a class.
+    The likelihood is that of the tokens' classes. ``shares`` sums the log shares of the tokens in
+    ``common``, and ``rare`` has the other tokens that share a class.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(flat)
+    common = common or (np.zeros(0, np.uint64), np.zeros(0))
+    shared = docs.sparkSession.sparkContext.broadcast((flat, *common))
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        network = WindowNetwork(len(frequent) + SHARED_CLASSES, shared.value)
-        sizes, sums, rare = [], [], []
+        flat, common, log_shares = shared.value
+        network = WindowNetwork(len(frequent) + SHARED_CLASSES, flat)
+        sizes, sums, shares, rare = [], [], [], []
         for k in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
             column = batch["text"][k : k + DOCUMENTS_AT_ONCE]
             tokens, text = token_hashes(*text_bytes(column))
@@ -230,18 +240,23 @@ def score(docs: DataFrame, frequent: np.ndarray, flat: np.ndarray) -> DataFrame:
                 likely[a : a + 4_096] = network.log_probability(context[a : a + 4_096], own[a : a + 4_096])
             sizes.append(np.bincount(text, minlength=len(column)))
             sums.append(np.bincount(text, likely, len(column)).astype(np.float64))
-            rare.append(rare_tokens(tokens, text, own >= len(frequent), len(column)))
+            others = np.flatnonzero(own >= len(frequent))
+            place = np.searchsorted(common, tokens[others])
+            known = np.append(common, np.uint64(0))[place] == tokens[others]
+            known &= place < len(common)
+            shares.append(np.bincount(text[others[known]], log_shares[place[known]], len(column)).astype(np.int64))
+            rare.append(rare_tokens(tokens, text, others[~known], len(column)))
         return pa.RecordBatch.from_arrays(
-            [batch["doc_id"].cast(pa.int64()), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sums)), pa.concat_arrays(rare)],
-            names=["doc_id", "n_tokens", "log_likelihood", "rare"],
+            [batch["doc_id"].cast(pa.int64()), *(pa.array(np.concatenate(c)) for c in (sizes, sums, shares)), pa.concat_arrays(rare)],
+            names=["doc_id", "n_tokens", "log_likelihood", "shares", "rare"],
         )
 
-    schema = "doc_id BIGINT, n_tokens BIGINT, log_likelihood DOUBLE, rare ARRAY<STRUCT<token: BIGINT, times: BIGINT>>"
+    schema = "doc_id BIGINT, n_tokens BIGINT, log_likelihood DOUBLE, shares BIGINT, rare ARRAY<STRUCT<token: BIGINT, times: BIGINT>>"
     return per_batch(docs.select("doc_id", "text"), run, schema)
 
 
-def with_token_shares(scored: DataFrame, counts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Add to each ``log_likelihood`` the log of every token's share of its class.
+def token_shares(counts: DataFrame, frequent: np.ndarray) -> tuple[DataFrame, Column]:
+    """The ``counts`` of tokens that share a class, and the log of a token's share of it, in ``LOG_UNIT``.
 
     Each class keeps one count for tokens that ``counts`` lacks, which is the share of such a token.
     """
@@ -249,15 +264,28 @@ def with_token_shares(scored: DataFrame, counts: DataFrame, frequent: np.ndarray
     rare = counts.where(~F.col("token").isin(frequent.view(np.int64).tolist()))
     totals = dict(rare.groupBy(shared_class).agg(F.sum("count") + 1).collect())
     total = F.element_at(F.array(*[F.lit(totals.get(k, 1)) for k in range(SHARED_CLASSES)]), shared_class.cast("int") + 1)
+    return rare, F.log(F.coalesce("count", F.lit(1)) / total) / LOG_UNIT
+
+
+def common_tokens(rare: DataFrame, share: Column) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent tokens of ``rare``, sorted, and their log shares as whole numbers."""
+    most = rare.orderBy(F.desc("count"), "token").limit(COMMON_TOKENS)
+    found = most.select("token", F.round(share).alias("share")).toPandas()
+    tokens = found["token"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(tokens)
+    return tokens[order], found["share"].to_numpy(np.float64)[order]
+
+
+def with_token_shares(scored: DataFrame, rare: DataFrame, share: Column) -> DataFrame:
+    """Add to each ``log_likelihood`` the log of every token's share of its class."""
     # Stored, so that the numbers of the rows stay the same in both uses.
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-    share = F.log(F.coalesce("count", F.lit(1)) / total)
-    shares = (
+    joined = (
         scored.select("row", F.inline("rare")).join(rare, "token", "left")
-        .groupBy("row").agg(F.sum(F.round(F.col("times") * share / LOG_UNIT).cast("long")).alias("shares"))
+        .groupBy("row").agg(F.sum(F.round(F.col("times") * share).cast("long")).alias("joined"))
     )
-    likelihood = F.col("log_likelihood") + F.coalesce("shares", F.lit(0)) * LOG_UNIT
-    return scored.join(shares, "row", "left").select("doc_id", "n_tokens", likelihood.alias("log_likelihood"))
+    likelihood = F.col("log_likelihood") + (F.col("shares") + F.coalesce("joined", F.lit(0))) * LOG_UNIT
+    return scored.join(joined, "row", "left").select("doc_id", "n_tokens", likelihood.alias("log_likelihood"))
 
 
 def score_documents(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -268,7 +296,9 @@ def score_documents(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """
     counts = materialize(token_counts(docs), "token-counts")
     frequent = frequent_tokens(docs, counts)
-    scored = with_token_shares(score(docs, frequent, train(docs, frequent, rounds)), counts, frequent)
+    rare, share = token_shares(counts, frequent)
+    scored = score(docs, frequent, train(docs, frequent, rounds), common_tokens(rare, share))
+    scored = with_token_shares(scored, rare, share)
     mean = F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens"))
     return scored.withColumn("mean_log_likelihood", mean)
 
