@@ -111,6 +111,8 @@ def test_repeated_passages(spark, monkeypatch, piece, at_once, frequent):
     for _ in range(40):
         parts = [invented_text(rng, rng.randint(0, 30)), rng.choice(shared), invented_text(rng, rng.randint(0, 9)), rng.choice(shared)]
         texts.append("".join(parts))
+    rounds = "is so. " * 30
+    texts += [rounds, shared[0] + rounds, rounds * 2 + shared[1], "or " + rounds + "is not. " + rounds, "once more " * 12]
     length = 60
     places = {}
     data = [(t or "").encode() for t in texts]
@@ -124,6 +126,17 @@ def test_repeated_passages(spark, monkeypatch, piece, at_once, frequent):
         assert sum(r.end - r.start for r in result[number].removed) == sum(n == number for n, _ in gone)
 
 
+def test_words_said_over_and_over_are_one_anchor(spark):
+    def found(times):
+        texts = table(spark, ["so it begins. " + "is so. " * times + "so it ends."] * 3)
+        rows = texts.selectExpr("CAST(doc_id AS BIGINT) AS key", "xxhash64(text) AS content", "text")
+        return repeats.anchors(rows, 60, 20).collect()
+
+    few, many = found(50), found(500)
+    assert len(many) == len(few) < 3 * 20
+    assert sum(r.times for r in many) - sum(r.times for r in few) == 3 * 450
+
+
 def test_secrets(spark):
     # All of these credentials are made up.
     texts = [
