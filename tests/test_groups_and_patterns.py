@@ -16,6 +16,7 @@ from tripscope import catalog
 from tripscope.plans import double_charges, periods, zone_patterns
 from tripscope.schema import DO_ZONE, DROPOFF, FARE, PICKUP, PU_ZONE, TOTAL, TRIP_SCHEMA
 from tripscope.sources.readers import read_all_trips, read_trips
+from tripscope.sources.sinks import materialize
 
 START = datetime(2022, 3, 1)
 
@@ -62,6 +63,27 @@ def test_double_charges(spark, scratch, seconds):
     assert written.columns == [*TRIP_SCHEMA.names, double_charges.GROUP] and written.count() == sum(row[4] for row in want)
 
 
+def test_only_trips_with_a_close_pickup_are_compared(spark, scratch, monkeypatch):
+    stored = {}
+
+    def counted(df, purpose):
+        rows = materialize(df, purpose)
+        stored[purpose] = rows.count()
+        return rows
+
+    def trip(minutes, total=10.0, **other):
+        began = START + timedelta(minutes=minutes)
+        return {"VendorID": 1, PU_ZONE: 1, DO_ZONE: 2, PICKUP: began, DROPOFF: began + timedelta(minutes=9), TOTAL: total} | other
+
+    monkeypatch.setattr(double_charges, "materialize", counted)
+    # Two like trips on either side of a full hour, one delivered twice, two without a time, and 20 far from all others.
+    rows = [trip(359), trip(361, 12.0), trip(30), trip(30), trip(90, **{PICKUP: None}), trip(90, **{DROPOFF: None})]
+    rows += [trip(600 + 10 * n) for n in range(20)]
+    found = double_charges.suspected_double_charges(made_up_trips(spark, rows), f"{scratch}/close-charges").collect()
+    assert [tuple(r) for r in found] == [(1, 1, 2, START + timedelta(minutes=359), 2, 10.0)]
+    assert stored["charge-cells"] == 3
+
+
 def test_long_run_shares_stay_as_they_are(spark):
     trips = read_trips(spark, data_dir("sf0.01"))
     shares = {r.LocationID: r.long_run_share for r in zone_patterns.zone_flow_rank(trips).collect()}

suspected_double_charges: compare only trips with another pickup close by

Symptom: suspected_double_charges stored every trip as a cell of its own, read those cells three times and sent each to four neighbouring cells, although few trips have a like one.
Evidence: On 3.5 million trips it read 17.4 million rows and shuffled 654 MB; 3.44 million cells were stored, and the join of neighbours held up to 210 MB in a task.
Fix: Trips of one provider and route are first put in order by pickup, hour by hour, and only those with another pickup within five minutes go on to the cells and their links. The cells are built in the same tasks, without another shuffle.
Effect: at 1 GB of input CPU 1382 -> 603 s, shuffle 7.20 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 1.77 GB, longest task 36 -> 16 s, peak JVM execution memory of a task 311 -> 235 MB; at 6 GB of input CPU 7101 -> 3925 s, shuffle 74.76 -> 40.67 GB, spill 0.00 -> 0.00 GB, read 27.11 -> 16.61 GB, longest task 34 -> 18 s, peak JVM execution memory of a task 839 -> 428 MB; with hot keys, at 1 GB of input CPU 1015 -> 1032 s, shuffle 10.10 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.10 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 311 -> 311 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripscope.operators.cleaning import dedup_rows
@@ -15,6 +15,8 @@ MOST_APART = 5 * 60
 GROUP = "charge_group"
 ROUTE = ["VendorID", PU_ZONE, DO_ZONE]
 CELL = [*ROUTE, "_began", "_ended"]
+# Pickup cells whose trips are put in order together: an hour, for cells of five minutes.
+BLOCK = 12
 
 
 def with_cells(trips: DataFrame, apart: int) -> DataFrame:
@@ -25,6 +27,23 @@ def with_cells(trips: DataFrame, apart: int) -> DataFrame:
     })
 
 
+def with_close_pickup(trips: DataFrame, apart: int) -> DataFrame:
+    """The trips of ``with_cells`` whose provider and route have another pickup at most ``apart`` seconds away.
+
+    No other trip can have a like one. Each block of pickup cells is put in order on its own, so a
+    busy route spreads over many tasks; it also sees the cell before it and the one after it.
+    """
+    began = F.col("_began")
+    blocks = F.sequence(F.floor((began - 1) / BLOCK), F.floor((began + 1) / BLOCK))
+    order = Window.partitionBy(*ROUTE, "_block").orderBy("_pickup")
+    pickup = F.col("_pickup")
+    return (
+        trips.select(*CELL, F.unix_timestamp(PICKUP).alias("_pickup"), F.unix_timestamp(DROPOFF).alias("_dropoff"), F.explode(blocks).alias("_block"))
+        .withColumn("_close", (pickup - F.lag(pickup).over(order) <= apart) | (F.lead(pickup).over(order) - pickup <= apart))
+        .where(F.col("_close") & (F.col("_block") == F.floor(began / BLOCK)))
+    )
+
+
 def alike_cells(trips: DataFrame, apart: int) -> DataFrame:
     """The cells whose trips have a like one, each with the number of its group.
 
@@ -32,9 +51,11 @@ def alike_cells(trips: DataFrame, apart: int) -> DataFrame:
     cells next to each other may be, so only such cells meet, each with its distinct pairs of
     times: at most ``apart`` times ``apart``, however many trips there are.
     """
-    times = F.struct(F.unix_timestamp(PICKUP).alias("a"), F.unix_timestamp(DROPOFF).alias("b"))
+    times = F.struct(F.col("_pickup").alias("a"), F.col("_dropoff").alias("b"))
+    # With the block as a key, trips stay in the task that put them in order.
     cells = materialize(
-        with_cells(trips, apart).groupBy(*CELL).agg(F.collect_set(times).alias("times"), F.count(F.lit(1)).alias("rows"))
+        with_close_pickup(with_cells(trips, apart), apart).groupBy("_block", *CELL)
+        .agg(F.collect_set(times).alias("times"), F.count(F.lit(1)).alias("rows")).drop("_block")
         .withColumn("cell", F.monotonically_increasing_id()),
         "charge-cells",
     )
