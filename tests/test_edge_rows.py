@@ -176,3 +176,13 @@ def test_empty_input_gives_empty_reports(spark, trips):
 def test_completeness_on_a_column_subset(trips_with_id):
     kept = complete_rows(trips_with_id, ["trip_distance", "passenger_count"])
     assert sorted(r.id for r in kept.collect()) == [1, 2, 3, 5, 7, 8]
+
+
+def test_demand_cells_are_stored_without_room_for_report_sums(spark, trips):
+    run = ReportRun(trips, REPORTS, with_cells=True)
+    stored = spark.read.parquet(*{path.rpartition("/")[0] for path in run.cells.inputFiles()})
+    assert len(stored.columns) == len(demand.FEATURES) + 2  # the name of the set and the count
+    # A row that lacks a value in a column no report reads is still left out.
+    assert sorted(map(tuple, run.cells.collect())) == sorted(map(tuple, demand.demand_cells(trips).collect()))
+    assert run.cells.count() < trips.count()
+    run.release()

run_all_jobs: aggregate demand cells apart from the reports

Symptom: run_all_jobs spilled to disk while it aggregated the trips, both before and after the shuffle.
Evidence: Nearly every trip is a demand cell of its own, and in the shared aggregate each cell also had room for all report sums. On 3.5 million trips tasks held up to 201 MB; with a heap of 1 GB and files split at 128 MB, 195 MB spilled.
Fix: The one reading of the input stores the nine columns that reports and cells are made of, with a mark for incomplete rows. Cells are then aggregated with their own columns only, and the sort that kept both apart in one table is gone.
Effect: at 1 GB of input CPU 848 -> 759 s, shuffle 0.82 -> 0.77 GB, spill 0.44 -> 0.00 GB, read 1.67 -> 3.21 GB, longest task 43 -> 16 s, peak JVM execution memory of a task 1409 -> 470 MB; at 6 GB of input CPU 3218 -> 2027 s, shuffle 4.71 -> 4.55 GB, spill 3.60 -> 0.00 GB, read 9.04 -> 18.28 GB, longest task 44 -> 21 s, peak JVM execution memory of a task 1107 -> 805 MB; with hot keys, at 1 GB of input CPU 702 -> 568 s, shuffle 0.80 -> 0.75 GB, spill 0.41 -> 0.00 GB, read 1.66 -> 3.20 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 1409 -> 470 MB.

@@ -151,8 +151,8 @@ def run_all(
 ) -> dict:
     """All five jobs in turn on one input, writing all nineteen outputs.
 
-    The input is read once: one aggregate yields the report base sets and the demand
-    cells. Each job's outputs are complete before the next job starts.
+    The input is read once, for the report base sets and the demand cells alike. Each job's
+    outputs are complete before the next job starts.
     """
     trips = read_trip_input(spark, input_path, format)
     require_trip_columns({input_path: trips})

@@ -36,7 +36,7 @@ from tripscope.plans.reports import (
     ReportSpec,
     measure_expr,
 )
-from tripscope.schema import DISTANCE, DO_ZONE, FARE, PASSENGERS, PAYMENT, PICKUP, PU_ZONE
+from tripscope.schema import DISTANCE, DO_ZONE, DROPOFF, FARE, PASSENGERS, PAYMENT, PICKUP, PU_ZONE, TIP
 from tripscope.sources.sinks import (
     materialize,
     materialize_at,
@@ -76,6 +76,8 @@ _BASE_KEYS = {
 }
 _REPORT_KEYS = [_DATE, _HOUR, PU_ZONE, DO_ZONE, PAYMENT, PASSENGERS]
 BASE_SET = "base_set"
+# The trip columns that the base sets are made of.
+_USED = (PICKUP, DROPOFF, PU_ZONE, DO_ZONE, PAYMENT, PASSENGERS, DISTANCE, FARE, TIP)
 
 
 def base_set_of(spec: ReportSpec) -> str:
@@ -104,7 +106,8 @@ def base_aggregates(
     sums them. Unlike ``GROUPING SETS``, where every set carries every aggregate, a set
     here pays only for its own measures, and only the whole-table set computes the
     correlation moments. ``with_cells`` adds the demand cells as one more set, emitted
-    only for rows the demand cleaning keeps, so the demand model needs no second scan.
+    only for rows the demand cleaning keeps, so the demand model needs no second scan;
+    without ``specs`` the cells are the only set and have only their own columns.
     """
     bases = sorted({base_set_of(s) for s in specs}, key=list(_BASE_KEYS).index)
     kinds_of = {
@@ -113,7 +116,7 @@ def base_aggregates(
     }
     kinds = [k for k in MEASURE_KINDS if any(k in v for v in kinds_of.values())]
     with_corr = "all" in bases
-    keys = _REPORT_KEYS + (list(_CELL_ONLY.values()) if with_cells else [])
+    keys = _REPORT_KEYS + (list(_CELL_ONLY.values()) if with_cells else []) if specs else list(_CELL_KEYS)
     columns = [
         F.to_date(F.col(PICKUP)).alias(_DATE),
         CALENDAR_KEYS["hour"]().alias(_HOUR),
@@ -163,6 +166,15 @@ def base_aggregates(
     return rows.groupBy(BASE_SET, *keys).agg(*aggs)
 
 
+def used_columns(trips: DataFrame) -> DataFrame:
+    """The columns of ``trips`` that ``base_aggregates`` needs, which gives the same result from them.
+
+    ``complete`` is NULL for a row that lacks a value in any other column, so such a row still
+    counts as incomplete.
+    """
+    return trips.select(*_USED, F.when(~incomplete_expr(trips), True).alias("complete"))
+
+
 def cells_from_base(base: DataFrame) -> DataFrame:
     """The demand cells stored in a base aggregate built ``with_cells``."""
     part = base.where(F.col(BASE_SET) == CELLS)
@@ -263,29 +275,31 @@ class ReportRun:
 
     The trips are read once into the base aggregate; the long form of every report is
     computed from it in one small plan and stored. Report files and row counts are read
-    from that stored table, so the trips are never read again.
+    from that stored table, so the trips are never read again. ``with_cells`` also makes the
+    demand cells; the one reading then stores the few columns that both are made of.
     """
 
     def __init__(self, trips: DataFrame, specs: Sequence[ReportSpec], with_cells: bool = False):
         self.specs = tuple(specs)
         spark = trips.sparkSession
         self.base_path = shared_work_dir(spark, "report-base")
-        # One file per task with report-set rows first: readers of either part skip the
-        # other's row groups by their statistics, and no task writes one file per set.
-        grouped = base_aggregates(trips, self.specs, with_cells)
-        base = materialize_at(
-            grouped.sortWithinPartitions(F.col(BASE_SET) == CELLS, BASE_SET), self.base_path
-        )
-        self.cells = cells_from_base(base) if with_cells else None
-        reports_base = base.where(F.col(BASE_SET) != CELLS)
+        self.cells = None
+        if with_cells:
+            # Nearly every trip is a cell of its own. Aggregated apart from the reports, cells
+            # take no room for report sums, so their tasks hold less than half as much.
+            trips_path = f"{self.base_path}/trips"
+            trips = materialize_at(used_columns(trips), trips_path)
+            self.cells = cells_from_base(
+                materialize_at(base_aggregates(trips, (), with_cells=True), f"{self.base_path}/cells")
+            )
+        base = materialize_at(base_aggregates(trips, self.specs), f"{self.base_path}/reports")
         # The long form is bounded by calendar days and zone pairs: each report's file is
         # then written from one partition, with no shuffle.
-        self.long = materialize(long_from_base(reports_base, self.specs), "report-long").coalesce(1)
-        if not with_cells:
-            remove_stored(spark, self.base_path)
+        self.long = materialize(long_from_base(base, self.specs), "report-long").coalesce(1)
+        remove_stored(spark, trips_path if with_cells else self.base_path)
 
     def release(self) -> None:
-        """Delete the stored base once the demand cells in it are no longer needed."""
+        """Delete the stored tables once the demand cells in them are no longer needed."""
         remove_stored(self.long.sparkSession, self.base_path)
 
     def report(self, spec: ReportSpec) -> DataFrame:
